@@ -26,7 +26,7 @@ def top_level_text(text: Column, name: str) -> Column:
 
 def top_level_int(text: Column, name: str) -> Column:
     """Top-level member ``name`` as an int when it is a JSON integer or a string of digits."""
-    v = F.try_variant_get(parsed(text), f"$.{name}")
+    v = F.try_variant_get(parsed(text), f"$.{name}", "variant")
     kind = F.schema_of_variant(v)
     as_text = F.try_variant_get(v, "$", "string")
     return (F.when(kind == "BIGINT", F.try_variant_get(v, "$", "int"))
