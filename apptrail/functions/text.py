@@ -14,11 +14,12 @@ def md5_hex(c: Column) -> Column:
 def uuid_of(*cols: Column) -> Column:
     """A UUID-shaped id determined by the given columns.
 
-    The columns are serialised as a JSON array, which is unambiguous for any text including
-    separators and nulls, then hashed. Equal inputs always give the same id, so rewriting a row
-    is harmless where the id is the sink key.
+    Each column's UTF-8 bytes are written as hex (null as ``-``) and joined with ``|``, which
+    is unambiguous for any text, then hashed with MD5. Equal inputs always give the same id, so
+    rewriting a row is harmless where the id is the sink key.
     """
-    h = F.md5(F.to_json(F.array(*[c.cast("string") for c in cols])))
+    parts = [F.coalesce(F.hex(c.cast("string")), F.lit("-")) for c in cols]
+    h = F.md5(F.concat_ws("|", *parts))
     return F.concat_ws("-", h.substr(1, 8), h.substr(9, 4), h.substr(13, 4), h.substr(17, 4),
                        h.substr(21, 12))
 
