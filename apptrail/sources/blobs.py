@@ -12,11 +12,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def empty_files(spark: SparkSession, folder: str) -> list[str]:
+    """Names of the zero-length files directly in ``folder``.
+
+    Spark's file scans skip zero-length files, so these are listed from the file system
+    (metadata only, the same listing Spark's own file index does on the driver).
+    """
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    names = []
+    for status in fs.listStatus(path):
+        name = status.getPath().getName()
+        if status.isFile() and status.getLen() == 0 and not name.startswith((".", "_")):
+            names.append(name)
+    return names
+
+
 def read_blobs(spark: SparkSession, folder: str) -> DataFrame:
     """``(name, myfile)`` for every file of ``folder``; empty files give empty binary."""
     files = spark.read.format("binaryFile").load(folder)
-    return files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("name"),
-                        F.col("content").alias("myfile"))
+    stored = files.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("name"),
+                          F.col("content").alias("myfile"))
+    empty = spark.createDataFrame([(n, bytearray()) for n in empty_files(spark, folder)],
+                                  "name string, myfile binary")
+    return stored.unionByName(empty)
 
 
 def _fs_and_root(folder: str):
@@ -46,5 +66,7 @@ def extract_blobs(spark: SparkSession, blobs: DataFrame, names: DataFrame, folde
     chosen = blobs.join(names.select("name").distinct(), "name", "left_semi")
     write_blob_files(chosen, folder)
     written = spark.read.format("binaryFile").load(folder).select("path", "length")
+    empty = spark.createDataFrame([(n, 0) for n in empty_files(spark, folder)],
+                                  "name string, bytes bigint")
     return written.select(F.regexp_extract("path", r"([^/]*)$", 1).alias("name"),
-                          F.col("length").cast("bigint").alias("bytes"))
+                          F.col("length").cast("bigint").alias("bytes")).unionByName(empty)
