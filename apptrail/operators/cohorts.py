@@ -1,8 +1,9 @@
 """Device cohorts of the push-audience job.
 
-Each cohort is a one-column DataFrame of distinct device ids, never collected: membership is
-later tested with one shuffle aggregation over the tagged union of all cohorts, so no cohort
-is shipped through the driver or broadcast regardless of its size.
+Cohorts are ``(cohort, did)`` rows of one tagged union, never collected: membership is tested
+with one shuffle aggregation over that union, so no cohort is shipped through the driver or
+broadcast whatever its size (small lookup sides such as recent registrations may still be
+broadcast by the planner after measuring them).
 
 ``D`` is the run day. Ids are exact text; null, ``''`` and ``'NULL'`` device ids never count.
 
@@ -27,10 +28,8 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from ..config import RunConfig, day_end, day_start
-from ..sources.tables import scan_days, valid_id
 
 COHORT_FLAGS = {
     "registered": "r",
@@ -54,58 +53,54 @@ class CohortInputs:
     sign_ins: DataFrame
 
 
-def _ids(df: DataFrame, name: str) -> DataFrame:
-    return df.where(valid_id(F.col("did"))).select(F.lit(name).alias("cohort"), "did")
-
-
-def _account_devices(account_devices: DataFrame) -> DataFrame:
-    return (account_devices.where(valid_id(F.col("did")))
-            .select(F.col("userid").alias("uid_key"), "did"))
-
-
-def _devices_of(users: DataFrame, devices: DataFrame, name: str) -> DataFrame:
-    return _ids(users.select(F.col("userid").alias("uid_key")).join(devices, "uid_key"), name)
+_VALID_DID = "{c} IS NOT NULL AND {c} NOT IN ('', 'NULL')"
+
+# The cohorts as one statement over the input tables; parameters are named markers.
+TAGGED_COHORTS_SQL = """
+WITH started AS (
+  SELECT uid.did AS did FROM {app_log} WHERE dt = :d AND %(log_did)s),
+snap AS (
+  SELECT uid.did AS did, last_date FROM {device_daily} WHERE dt = :d1 AND %(log_did)s),
+devices AS (
+  SELECT userid, did FROM {account_devices} WHERE %(dev_did)s),
+yesterday AS (
+  SELECT userid, sign_count FROM {sign_ins}
+  WHERE last_modify_time BETWEEN :d1_start AND :d1_end)
+SELECT 'active' AS cohort, did FROM snap WHERE last_date >= :d6
+UNION ALL SELECT 'active', did FROM started
+UNION ALL SELECT 'registered', d.did FROM {registrations} r JOIN devices d ON d.userid = r.id
+  WHERE r.create_time BETWEEN :d6_start AND :now
+UNION ALL SELECT 'new', did FROM started LEFT ANTI JOIN snap USING (did)
+UNION ALL SELECT 'new', uid.did FROM {device_daily}
+  WHERE dt BETWEEN :d6 AND :d1 AND is_new AND %(log_did)s
+UNION ALL SELECT 'started_today', did FROM started
+UNION ALL SELECT 'signed_today', d.did FROM {sign_ins} s JOIN devices d USING (userid)
+  WHERE s.last_modify_time >= :d_start
+UNION ALL SELECT 'streak', d.did FROM yesterday y JOIN devices d USING (userid)
+  WHERE y.sign_count > '0'
+UNION ALL SELECT 'streak_milestone', d.did FROM yesterday y JOIN devices d USING (userid)
+  WHERE pmod(try_cast(trim(y.sign_count) AS INT), 7) = 6
+UNION ALL SELECT 'recent', did FROM snap WHERE last_date >= :d3
+UNION ALL SELECT 'recent', did FROM started
+UNION ALL SELECT 'lapsing', did FROM snap WHERE last_date >= :d6 AND last_date < :d3
+""" % {"log_did": _VALID_DID.format(c="uid.did"), "dev_did": _VALID_DID.format(c="did")}
 
 
 def tagged_cohorts(inp: CohortInputs, cfg: RunConfig) -> DataFrame:
-    """All cohorts as ``(cohort, did)`` rows; a device may repeat within a cohort."""
+    """All cohorts as ``(cohort, did)`` rows; a device may repeat within a cohort.
+
+    Written as one SQL statement over the inputs, so the plan is parsed and analysed once;
+    Catalyst pushes each ``dt`` and time-text filter into its Parquet scan.
+    """
+    spark = inp.app_log.sparkSession
     d = cfg.run_day
-    started = scan_days(inp.app_log, d).select(F.col("uid.did").alias("did"))
-    snap = scan_days(inp.device_daily, cfg.before(1)).select(
-        F.col("uid.did").alias("did"), "last_date")
-    new_marks = (scan_days(inp.device_daily, cfg.before(6), cfg.before(1))
-                 .where(F.col("is_new")).select(F.col("uid.did").alias("did")))
-    devices = _account_devices(inp.account_devices)
-
-    registered = inp.registrations.where(
-        F.col("create_time").between(day_start(cfg.before(6)), cfg.now)).select(
-        F.col("id").alias("userid"))
-    signed_today = inp.sign_ins.where(F.col("last_modify_time") >= day_start(d)).select("userid")
-    yesterday = inp.sign_ins.where(
-        F.col("last_modify_time").between(day_start(cfg.before(1)), day_end(cfg.before(1))))
-    streak = yesterday.where(F.col("sign_count") > "0").select("userid")
-    n = F.trim(F.col("sign_count")).try_cast("int")
-    milestone = yesterday.where(F.pmod(n, F.lit(7)) == 6).select("userid")
-
-    parts = [
-        _ids(snap.where(F.col("last_date") >= cfg.before(6)).select("did"), "active"),
-        _ids(started, "active"),
-        _devices_of(registered, devices, "registered"),
-        _ids(started.join(snap.select("did"), "did", "left_anti"), "new"),
-        _ids(new_marks, "new"),
-        _ids(started, "started_today"),
-        _devices_of(signed_today, devices, "signed_today"),
-        _devices_of(streak, devices, "streak"),
-        _devices_of(milestone, devices, "streak_milestone"),
-        _ids(snap.where(F.col("last_date") >= cfg.before(3)).select("did"), "recent"),
-        _ids(started, "recent"),
-        _ids(snap.where((F.col("last_date") >= cfg.before(6))
-                        & (F.col("last_date") < cfg.before(3))).select("did"), "lapsing"),
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    args = {"d": d, "d1": cfg.before(1), "d3": cfg.before(3), "d6": cfg.before(6),
+            "d_start": day_start(d), "d1_start": day_start(cfg.before(1)),
+            "d1_end": day_end(cfg.before(1)), "d6_start": day_start(cfg.before(6)),
+            "now": cfg.now}
+    return spark.sql(TAGGED_COHORTS_SQL, args=args, app_log=inp.app_log,
+                     device_daily=inp.device_daily, registrations=inp.registrations,
+                     account_devices=inp.account_devices, sign_ins=inp.sign_ins)
 
 
 def cohort_members(inp: CohortInputs, cfg: RunConfig) -> DataFrame:
@@ -119,8 +114,8 @@ def cohort_flags(inp: CohortInputs, cfg: RunConfig) -> DataFrame:
     A single aggregation over the tagged union: partial aggregation collapses repeats on the
     map side, and only active devices are kept.
     """
-    tagged = tagged_cohorts(inp, cfg)
-    flags = [F.max(F.col("cohort") == name).alias(flag) for name, flag in COHORT_FLAGS.items()]
-    agg = tagged.groupBy("did").agg(F.max(F.col("cohort") == "active").alias("__active"), *flags)
-    return agg.where(F.col("__active")).select(
-        "did", *[F.coalesce(F.col(f), F.lit(False)).alias(f) for f in COHORT_FLAGS.values()])
+    flags = ", ".join(f"coalesce(max(cohort = '{name}'), false) AS {flag}"
+                      for name, flag in COHORT_FLAGS.items())
+    return inp.app_log.sparkSession.sql(
+        f"SELECT did, {flags} FROM {{tagged}} GROUP BY did HAVING max(cohort = 'active')",
+        tagged=tagged_cohorts(inp, cfg))

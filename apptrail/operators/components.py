@@ -7,7 +7,7 @@ by a huge number of nodes is reduced map-side), every node takes the smallest la
 hubs, and then every node jumps to its label's label (pointer jumping), which roughly halves
 the remaining distance to the component minimum each round. Labels only ever decrease and
 stay inside the component; at the fixpoint every node carries the smallest node id of its
-component. Each round's labels are written with a reliable ``checkpoint()``, so the lineage
+component. Each round's labels are written to a table in the checkpoint folder, so the lineage
 stays one round deep and a lost executor recomputes at most one round.
 """
 
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..sources.sinks import materialize
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "did",
@@ -26,10 +26,9 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "did",
     ``nodes`` has one column ``node``; ``edges`` has ``(node, hub)`` rows. Nodes without edges
     are their own component. Runs until no label changes.
     """
-    spark = nodes.sparkSession
-    checkpoint_root(spark)
-    edges = edges.select(node, hub).distinct().checkpoint(eager=True)
-    labels = nodes.select(node).distinct().withColumn("label", F.col(node)).checkpoint(eager=True)
+    edges = materialize(edges.select(node, hub).distinct(), "component_edges")
+    labels = materialize(nodes.select(node).distinct().withColumn("label", F.col(node)),
+                         "component_labels")
     while True:
         hub_min = (edges.join(labels, node).groupBy(hub).agg(F.min("label").alias("hub_label")))
         via_hub = (edges.join(hub_min, hub).groupBy(node)
@@ -39,7 +38,7 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "did",
         target = stepped.select(F.col(node).alias("__t"), F.col("label").alias("__tl"))
         jumped = (stepped.join(target, stepped["label"] == target["__t"], "left")
                   .select(node, F.least("label", F.coalesce("__tl", "label")).alias("label")))
-        jumped = jumped.checkpoint(eager=True)
+        jumped = materialize(jumped, "component_labels")
         changed = (jumped.join(labels.withColumnRenamed("label", "__old"), node)
                    .where(F.col("label") != F.col("__old")).limit(1).count())
         labels = jumped

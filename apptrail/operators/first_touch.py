@@ -106,23 +106,38 @@ _STATE_SCHEMA = "channel string"
 _EMIT_SCHEMA = "did string, create_time string, os string, channel string, app_name string"
 
 
-def _minimum(current, chunk: pd.DataFrame, order: Sequence[str]):
-    if chunk.empty:
-        return current
-    row = chunk.sort_values(list(order), kind="mergesort").iloc[0]
-    key = tuple(row[c] for c in order)
-    if current is None or key < current[0]:
-        return key, row
-    return current
+def _first_rows(chunk: pd.DataFrame, order: Sequence[str], correct_channel: bool):
+    """``(key, row)`` of the chunk's first row and first known-channel row (or None)."""
+    keys = list(zip(*[chunk[c].tolist() for c in order]))
+    first_i = min(range(len(keys)), key=keys.__getitem__)
+    known_i = None
+    if correct_channel:
+        channels = chunk["channel"].tolist()
+        known = [i for i, ch in enumerate(channels) if ch != UNKNOWN_CHANNEL]
+        if known:
+            known_i = min(known, key=keys.__getitem__)
+    fields = {f: chunk[f].tolist() for f in FACT_FIELDS}
+
+    def row(i):
+        return None if i is None else (keys[i], {f: fields[f][i] for f in FACT_FIELDS})
+    return row(first_i), row(known_i)
+
+
+def _earlier(a, b):
+    if a is None:
+        return b
+    if b is None:
+        return a
+    return a if a[0] <= b[0] else b
 
 
 def _stateful_rule(order: Sequence[str], correct_channel: bool):
     def apply(key, chunks, state):
         first = known = None
         for chunk in chunks:
-            first = _minimum(first, chunk, order)
-            if correct_channel:
-                known = _minimum(known, chunk[chunk["channel"] != UNKNOWN_CHANNEL], order)
+            if len(chunk):
+                f, k = _first_rows(chunk, order, correct_channel)
+                first, known = _earlier(first, f), _earlier(known, k)
         emit = []
         stored = state.get[0] if state.exists else None
         if stored is None and first is not None:
@@ -134,8 +149,8 @@ def _stateful_rule(order: Sequence[str], correct_channel: bool):
                 stored = known[1]["channel"]
         if stored is not None:
             state.update((stored,))
-        rows = [{"did": key[0], **{f: r[f] for f in FACT_FIELDS}} for r in emit]
-        yield pd.DataFrame(rows, columns=["did"] + FACT_FIELDS)
+        if emit:
+            yield pd.DataFrame([{"did": key[0], **r} for r in emit], columns=["did"] + FACT_FIELDS)
     return apply
 
 

@@ -6,8 +6,8 @@ per-slice counts (one row per slice, so their number is bounded by the partition
 each slice its starting offset, and a broadcast join of those offsets adds them back. Ties in
 the order keep all rows, each with its own position.
 
-The sliced rows are written once with a reliable ``checkpoint()`` before they are numbered and
-counted: both steps must see the same slice of every row, and re-running the range shuffle
+The sliced rows are written once to a table in the checkpoint folder before they are numbered
+and counted: both steps must see the same slice of every row, and re-running the range shuffle
 (after an executor loss, or upstream of a Python stage) is not guaranteed to reproduce it.
 """
 
@@ -18,7 +18,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..session import checkpoint_root
+from ..sources.sinks import materialize
 
 
 def row_positions(df: DataFrame, order: Sequence[str], partition_by: Sequence[str] = (),
@@ -27,9 +27,8 @@ def row_positions(df: DataFrame, order: Sequence[str], partition_by: Sequence[st
     spark = df.sparkSession
     n = slices or int(spark.conf.get("spark.sql.shuffle.partitions"))
     keys = list(partition_by) + list(order)
-    checkpoint_root(spark)
-    ranged = (df.repartitionByRange(n, *keys).withColumn("__slice", F.spark_partition_id())
-              .checkpoint(eager=True))
+    ranged = materialize(
+        df.repartitionByRange(n, *keys).withColumn("__slice", F.spark_partition_id()), "slices")
     group_slice = list(partition_by) + ["__slice"]
     local = ranged.withColumn(
         "__local", F.row_number().over(Window.partitionBy(*group_slice).orderBy(*order)) - 1)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from ..operators.ranking import row_positions
 from ..records.unpack import NETFLOW_SCHEMA, encode_avro, unpack_avro
+from ..sources.sinks import materialize
 from ..sources.tables import read_table
 
 ORDER = ["queue_id", "queue_offset", "record_index"]
@@ -32,7 +33,9 @@ def pack_batches(records: DataFrame, order: Sequence[str] = ORDER, max_records:
                  max_bytes: int = 5_000_000,
                  schema: Sequence[tuple[str, str]] = NETFLOW_SCHEMA) -> DataFrame:
     """Pack records into bodies per topic: ``topic, batch_no, records, body``."""
-    encoded = encode_avro(records, schema).withColumn("size", F.octet_length("record"))
+    encoded = materialize(
+        encode_avro(records, schema).withColumn("size", F.octet_length("record"))
+        .select("topic", *order, "record", "size"), "encoded_records")
     biggest = encoded.agg(F.max("size")).first()[0] or 0
     if biggest * max_records <= max_bytes:
         ranked = row_positions(encoded, list(order), partition_by=["topic"])

@@ -49,11 +49,8 @@ LABELS = tuple(range(7))
 
 def label_column(rules) -> Column:
     """The first matching rule's label as an int column (0 when none matches)."""
-    expr = None
-    for cond, label in rules:
-        expr = (F.when(F.expr(cond), F.lit(label)) if expr is None
-                else expr.when(F.expr(cond), F.lit(label)))
-    return expr.otherwise(F.lit(0)).cast("int")
+    branches = " ".join(f"WHEN {cond} THEN {int(label)}" for cond, label in rules)
+    return F.expr(f"CAST(CASE {branches} ELSE 0 END AS INT)")
 
 
 def cohort_inputs(spark: SparkSession, folder: str) -> CohortInputs:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (BinaryType, BooleanType, DoubleType, FloatType, IntegerType,
                                LongType, StringType, StructField, StructType)
@@ -115,14 +115,42 @@ def unpack_avro(messages: DataFrame, keys: Sequence[str] = ("msg_id", "topic"),
     return src.mapInArrow(run, out_schema)
 
 
+def avro_varint(n: Column) -> Column:
+    """Avro's zigzag varint of a long, as binary, built from native shifts.
+
+    The zigzag value ``(n << 1) ^ (n >> 63)`` is cut into 7-bit groups, low group first; every
+    group but the last carries the continuation bit. Only the groups needed are emitted, so
+    the encoding is minimal.
+    """
+    z = F.shiftleft(n.cast("bigint"), 1).bitwiseXOR(F.shiftright(n.cast("bigint"), 63))
+    parts = []
+    for k in range(10):
+        rest = F.shiftrightunsigned(z, 7 * k)
+        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0
+        byte = rest.bitwiseAND(0x7F).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
+        keep = F.lit(True) if k == 0 else rest != 0
+        parts.append(F.when(keep, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))
+    return F.unhex(F.concat(*parts))
+
+
+def avro_field(c: Column, kind: str) -> Column:
+    if kind == "string":
+        raw = F.encode(c, "UTF-8")
+        return F.concat(avro_varint(F.octet_length(raw)), raw)
+    if kind == "bytes":
+        return F.concat(avro_varint(F.octet_length(c)), c)
+    if kind in ("int", "long"):
+        return avro_varint(c)
+    if kind == "boolean":
+        return F.unhex(F.when(c, F.lit("01")).otherwise(F.lit("00")))
+    raise ValueError(f"unsupported Avro type {kind}")
+
+
 def encode_avro(records: DataFrame, schema: Sequence[tuple[str, str]] = NETFLOW_SCHEMA,
                 out_col: str = "record") -> DataFrame:
-    """Add the Avro binary encoding of each row's record fields as a binary column."""
-    names = [n for n, _ in schema]
-    schema = list(schema)
+    """Add the Avro binary encoding of each row's record fields as a binary column.
 
-    @F.pandas_udf("binary")
-    def encode(fields):
-        return fields.apply(lambda row: wire.encode_avro_record(row.to_dict(), schema), axis=1)
-
-    return records.withColumn(out_col, encode(F.struct(*names)))
+    The encoding is a native column expression (no Python worker), so it stays inside
+    whole-stage code generation.
+    """
+    return records.withColumn(out_col, F.concat(*[avro_field(F.col(n), t) for n, t in schema]))

@@ -23,3 +23,16 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
     return df.sparkSession.read.parquet(path).select(*df.columns)
+
+
+def materialize(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once to a fresh folder under the checkpoint root and read it back.
+
+    This cuts the lineage like ``checkpoint()``, but computes the input only once (a reliable
+    RDD checkpoint runs its input a second time to save it), and the files live in the shared
+    folder the cluster names, so a lost executor never forces recomputation of the input.
+    """
+    from ..session import new_work_dir
+    path = new_work_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)

@@ -72,7 +72,8 @@ def attribution(messages: DataFrame, paths: StreamPaths, correct_channel: bool =
     stateful operator that remembers each device's stored channel forever. The emitted facts
     are inserted into ``<out>/facts``, ignoring ids already present.
     """
-    decoded = decode_stream(messages)
+    decoded = decode_stream(messages).observe(
+        "log_decode", F.count_if(F.col("error").isNotNull()).alias("undecodable"))
     good = decoded.where(F.col("error").isNull())
     events = eligible_events(good, ts_col="timestamp")
     facts = first_touch_stateful(events, STREAM_ORDER, correct_channel)
@@ -87,19 +88,25 @@ def attribution(messages: DataFrame, paths: StreamPaths, correct_channel: bool =
             rows = rows.join(existing, key, "left_anti")
         rows.write.mode("overwrite").parquet(_batch_folder(facts_dir, batch_id))
 
-    def count_errors(batch: DataFrame, batch_id: int) -> None:
-        n = batch.where(F.col("error").isNotNull()).count()
-        if n:
-            log.warning("batch %s: %s undecodable log records", batch_id, n)
-
-    err_query = (decoded.select("error").writeStream.foreachBatch(count_errors)
-                 .option("checkpointLocation", paths.checkpoint + "-errors"))
     fact_query = (facts.writeStream.outputMode("append").foreachBatch(write)
                   .option("checkpointLocation", paths.checkpoint))
     if trigger_once:
-        err_query, fact_query = (err_query.trigger(availableNow=True),
-                                 fact_query.trigger(availableNow=True))
-    return [fact_query.start(), err_query.start()]
+        fact_query = fact_query.trigger(availableNow=True)
+    return fact_query.start()
+
+
+def undecodable_counts(query) -> list[tuple[int, int]]:
+    """``(batch_id, undecodable records)`` of the micro-batches the query reported, from the
+    ``observe`` metric on the decoded stream; each count is also logged."""
+    out = []
+    for progress in query.recentProgress:
+        metrics = progress.observedMetrics.get("log_decode")
+        if metrics is not None:
+            n = metrics["undecodable"]
+            out.append((progress.batchId, n))
+            if n:
+                log.warning("batch %s: %s undecodable log records", progress.batchId, n)
+    return out
 
 
 def _existing_ids(spark: SparkSession, facts_dir: str, batch_id: int, key: str):
@@ -144,17 +151,18 @@ def log_stream_landing_job(spark: SparkSession, folder: str) -> DataFrame:
 def channel_attribution_job(spark: SparkSession, folder: str,
                             max_files_per_trigger: int = 1) -> DataFrame:
     paths = StreamPaths.fresh(spark, "channel_attribution")
-    for q in attribution(table_stream(spark, folder, "log_messages", max_files_per_trigger),
-                         paths, correct_channel=True):
-        run_available(q)
+    query = attribution(table_stream(spark, folder, "log_messages", max_files_per_trigger),
+                        paths, correct_channel=True)
+    run_available(query)
+    undecodable_counts(query)
     return attribution_facts(spark, paths, True)
 
 
 def stream_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "first_seen")
-    for q in attribution(table_stream(spark, folder, "log_messages"), paths,
-                         correct_channel=False):
-        run_available(q)
+    query = attribution(table_stream(spark, folder, "log_messages"), paths, correct_channel=False)
+    run_available(query)
+    undecodable_counts(query)
     return attribution_facts(spark, paths, False)
 
 
