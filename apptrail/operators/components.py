@@ -34,13 +34,15 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "did",
         via_hub = (edges.join(hub_min, hub).groupBy(node)
                    .agg(F.min("hub_label").alias("cand")))
         stepped = (labels.join(via_hub, node, "left")
-                   .select(node, F.least("label", F.coalesce("cand", "label")).alias("label")))
+                   .select(node, F.col("label").alias("__old"),
+                           F.least("label", F.coalesce("cand", "label")).alias("label")))
         target = stepped.select(F.col(node).alias("__t"), F.col("label").alias("__tl"))
         jumped = (stepped.join(target, stepped["label"] == target["__t"], "left")
-                  .select(node, F.least("label", F.coalesce("__tl", "label")).alias("label")))
-        jumped = materialize(jumped, "component_labels")
-        changed = (jumped.join(labels.withColumnRenamed("label", "__old"), node)
-                   .where(F.col("label") != F.col("__old")).limit(1).count())
-        labels = jumped
-        if changed == 0:
+                  .select(node, F.least("label", F.coalesce("__tl", "label")).alias("label"),
+                          "__old"))
+        written = materialize(jumped.select(node, "label",
+                                            (F.col("label") != F.col("__old")).alias("changed")),
+                              "component_labels")
+        labels = written.select(node, "label")
+        if written.where(F.col("changed")).limit(1).count() == 0:
             return labels.select(node, F.col("label").alias(out))
