@@ -37,6 +37,11 @@ def utc_minute_key(seconds: Column) -> Column:
     return F.format_string("%08d%02d%02d", utc_day_int(seconds), hours, minutes)
 
 
+def utc_minute_key_from_millis(millis: Column) -> Column:
+    """UTC ``yyyyMMddHHmm`` text of epoch milliseconds."""
+    return utc_minute_key(F.floor(millis / 1000))
+
+
 def int_day_to_date(day: Column) -> Column:
     """Date of a ``yyyyMMdd`` int column (null when it is not a real day)."""
     return F.try_to_date(day.cast("string"), F.lit("yyyyMMdd"))

@@ -100,13 +100,14 @@ def delete_columns(store: DataFrame, columns: Iterable[tuple[str, str]]) -> Data
 
 
 def rows_as_json(store: DataFrame, keys: DataFrame, id_field: str = "id",
-                 hit_field: str = "isHit") -> DataFrame:
-    """Each key's row as one flat JSON object with a hit flag.
+                 hit_field: str | None = "isHit", miss: str = "flag") -> DataFrame:
+    """Each key's row as one flat JSON object.
 
     Families are dropped; when one qualifier appears under two families the greater family
     name wins. Members are the key as ``id_field``, the qualifiers in ascending order with their
-    latest values, then ``hit_field`` as the text ``"true"``; a key with no cells gives only the
-    id and ``"false"``.
+    latest values, then ``hit_field`` as the text ``"true"`` (omitted when ``hit_field`` is
+    None). A key with no cells gives, by ``miss``: ``'flag'`` the id and ``"false"``,
+    ``'null'`` a null, or ``'id'`` an object holding only the id.
     """
     wanted = keys.select("row_key").distinct()
     cells = compact(store.join(wanted, "row_key", "left_semi"))
@@ -121,10 +122,17 @@ def rows_as_json(store: DataFrame, keys: DataFrame, id_field: str = "id",
         F.col("members"),
         lambda m: F.concat(json_string(m["qualifier"]), F.lit(":"), json_string(m["value"]))), ",")
     key_json = F.concat(F.lit('{"%s":' % id_field), json_string(F.col("row_key")))
-    json = F.when(F.col("members").isNull(),
-                  F.concat(key_json, F.lit(',"%s":"false"}' % hit_field))
-                  ).otherwise(F.concat(key_json, F.lit(","), body,
-                                       F.lit(',"%s":"true"}' % hit_field)))
+    hit_tail = F.lit(',"%s":"true"}' % hit_field if hit_field else "}")
+    if miss == "flag":
+        missed = F.concat(key_json, F.lit(',"%s":"false"}' % (hit_field or "isHit")))
+    elif miss == "null":
+        missed = F.lit(None).cast("string")
+    elif miss == "id":
+        missed = F.concat(key_json, F.lit("}"))
+    else:
+        raise ValueError("miss must be 'flag', 'null' or 'id'")
+    json = F.when(F.col("members").isNull(), missed).otherwise(
+        F.concat(key_json, F.lit(","), body, hit_tail))
     return wanted.join(members, "row_key", "left").select("row_key", json.alias("json"))
 
 

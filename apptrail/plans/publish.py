@@ -81,6 +81,13 @@ def publish_run(result: DataFrame, *, ledger: DataFrame, ledger_path: str, table
     return spark.createDataFrame([(service_id, table_name, task_id, rows, status)], RESULT_SCHEMA)
 
 
+def register_partition(spark: SparkSession, table: str, task_id: str, location: str) -> None:
+    """Add the run's partition to a catalog table if absent (needs a catalog that manages
+    partitions of file-source tables, such as a Hive metastore)."""
+    spark.sql(f"ALTER TABLE {table} ADD IF NOT EXISTS PARTITION (task_id='{task_id}') "
+              f"LOCATION '{location}'")
+
+
 def expired_runs(ledger: DataFrame, run_day: int, keep_days: int = 3) -> DataFrame:
     """Every ledger row with ``expired`` true when its day is ``run_day - keep_days`` or earlier.
 

@@ -34,9 +34,12 @@ def validate_answers(risk_results: DataFrame) -> DataFrame:
 def coerce_value(text: Column, type_name: str) -> tuple[Column, Column]:
     """``(value, failed)`` of strict text-to-type conversion.
 
-    Null stays null. For string and binary, ``''`` and ``'null'`` stay text; for other types
+    ``type_name`` is a type name or, for a union, a list of member type names (the value of a
+    union is returned as text). Null stays null. For string and binary, ``''`` and ``'null'`` stay text; for other types
     they become null. A value that does not parse is null with ``failed`` true.
     """
+    if isinstance(type_name, (list, tuple)):
+        return _coerce_union(text, type_name)
     t = type_name.lower()
     if t in ("string", "str"):
         return text, F.lit(False)
@@ -57,6 +60,22 @@ def coerce_value(text: Column, type_name: str) -> tuple[Column, Column]:
     return value, failed
 
 
+def _coerce_union(text: Column, members) -> tuple[Column, Column]:
+    """A union takes its first member with a non-null result; a member whose parse fails
+    stops the search with a failure instead of falling through to the next member."""
+    value, failed = F.lit(None), F.lit(False)
+    decided = F.lit(False)
+    for member in members:
+        if str(member).lower() == "null":
+            continue
+        v, f = coerce_value(text, member)
+        take = ~decided & (v.isNotNull() | f)
+        value = F.when(take & ~f, v.cast("string")).otherwise(value)
+        failed = F.when(take, f).otherwise(failed)
+        decided = decided | v.isNotNull() | f
+    return value, failed
+
+
 def coerce_to_schema(df: DataFrame, schema: Sequence[tuple[str, str]]) -> DataFrame:
     """Convert text columns to schema types; ``error`` is true when any field failed."""
     cols, failures = [], []

@@ -31,3 +31,46 @@ def test_approx_reach_within_five_percent(spark, sf_mid):
     for dt, city, n in exact:
         if n:
             assert abs(got[(dt, city)] - n) <= 0.05 * n
+
+
+def test_union_coercion_and_booleans(spark):
+    from pyspark.sql import functions as F
+    df = spark.createDataFrame([("null",), ("x",), ("7",), ("yes",), ("TRUE",), (" 6 ",), (None,)],
+                               "v string")
+    out = df.select("v", *[c.alias(n) for n, c in zip(
+        ["s", "s_err"], validation.coerce_value(F.col("v"), "string"))],
+        *[c.alias(n) for n, c in zip(["i", "i_err"], validation.coerce_value(F.col("v"), "int"))],
+        *[c.alias(n) for n, c in zip(["b", "b_err"], validation.coerce_value(F.col("v"), "boolean"))],
+        *[c.alias(n) for n, c in zip(["u", "u_err"],
+                                     validation.coerce_value(F.col("v"), ["int", "string"]))])
+    got = {r.v: r for r in out.collect()}
+    assert got["null"].s == "null" and got["null"].i is None and not got["null"].i_err
+    assert got["yes"].b is False and got["TRUE"].b is True
+    assert got[" 6 "].i is None and got[" 6 "].i_err
+    assert got["x"].u is None and got["x"].u_err
+    assert got["7"].u == "7" and not got["7"].u_err
+
+
+def test_run_ids_and_empty_runs(spark, scratch):
+    ledger = spark.createDataFrame(
+        [(1, "push_labels", "20240129007", "s", "e"), (2, "region_targets", "202401309", "s", "e"),
+         (2, "region_targets", "2024013010", "s", "e")],
+        "service_id int, table_name string, task_id string, start_time string, end_time string")
+    assert publish.next_run_id(ledger, 1, 20240130) == "20240130001"
+    assert publish.next_run_id(ledger, 2, 20240130, style="plain") == "2024013011"
+    assert publish.next_run_id(ledger.limit(0), 1, 20240130) == "20240130001"
+    path = f"{scratch}/ledger"
+    ledger.write.parquet(path)
+    empty = spark.createDataFrame([], "did string, label int")
+    out = publish.publish_run(empty, ledger=spark.read.parquet(path), ledger_path=path,
+                              table_path=f"{scratch}/t", service_id=1, table_name="push_labels",
+                              run_day=20240130).first()
+    assert out.status == "empty" and out.rows == 0
+    assert spark.read.parquet(path).count() == 3
+    rows = spark.createDataFrame([("d1", 1), ("d2", 0)], "did string, label int")
+    for expected in ("20240130001", "20240130002"):
+        out = publish.publish_run(rows, ledger=spark.read.parquet(path), ledger_path=path,
+                                  table_path=f"{scratch}/t", service_id=1,
+                                  table_name="push_labels", run_day=20240130).first()
+        assert out.task_id == expected and out.rows == 2 and out.status == "published"
+    assert spark.read.parquet(f"{scratch}/t").count() == 4
