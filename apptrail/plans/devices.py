@@ -140,3 +140,66 @@ WITH ch AS (
 SELECT p.cid, p.did, coalesce(CAST(ch.os AS VARCHAR), p.os) AS os, p.cid_type
 FROM push_clients p LEFT JOIN ch ON p.did = ch.did
 """
+
+
+# --- new-device retention -------------------------------------------------------------------
+
+RETENTION_DAYS = (1, 3, 7)
+
+
+def new_device_retention(device_daily: DataFrame, offsets=RETENTION_DAYS) -> DataFrame:
+    """Per first-seen day: new devices, and how many of them were active ``k`` days later.
+
+    A device is new on the snapshot day where ``is_new`` is true and active on a day whose
+    snapshot has ``last_date = dt``. A later day beyond the newest snapshot gives null rather
+    than 0, since its activity is not known yet. Two shuffles on the device id (new devices,
+    active days) and a final aggregate per first day.
+    """
+    did = F.col("uid.did")
+    new = (device_daily.where(F.col("is_new") & did.isNotNull())
+           .select(did.alias("did"), F.col("dt").alias("first_day")).distinct())
+    active = (device_daily.where((F.col("last_date") == F.col("dt")) & did.isNotNull())
+              .select(did.alias("did"), F.col("dt").alias("day")).distinct())
+    newest = device_daily.agg(F.max("dt")).scalar()
+    first = F.to_date(F.col("first_day").cast("string"), "yyyyMMdd")
+    targets = new.select(
+        "did", "first_day",
+        F.explode(F.array(*[F.struct(F.lit(k).alias("k"),
+                                     F.date_format(F.date_add(first, k), "yyyyMMdd")
+                                     .cast("int").alias("day")) for k in offsets])).alias("t"))
+    hits = (targets.select("did", "first_day", "t.k", "t.day")
+            .join(active.withColumn("hit", F.lit(1)), ["did", "day"], "left"))
+    counts = hits.groupBy("first_day").agg(
+        F.count_distinct("did").alias("new_devices"),
+        *[F.when(F.date_format(F.date_add(first, k), "yyyyMMdd").cast("int") <= newest,
+                 F.count_if((F.col("k") == k) & F.col("hit").isNotNull()))
+          .alias(f"retained_d{k}") for k in offsets])
+    return counts.select("first_day", "new_devices",
+                         *[F.col(f"retained_d{k}").cast("bigint").alias(f"retained_d{k}")
+                           for k in offsets])
+
+
+def new_device_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    return new_device_retention(read_table(spark, folder, "device_daily"))
+
+
+NEW_DEVICE_RETENTION_SQL = """
+WITH new AS (SELECT DISTINCT uid.did AS did, dt AS first_day FROM device_daily
+             WHERE is_new AND uid.did IS NOT NULL),
+active AS (SELECT DISTINCT uid.did AS did, dt AS day FROM device_daily
+           WHERE last_date = dt AND uid.did IS NOT NULL),
+newest AS (SELECT max(dt) AS m FROM device_daily),
+t AS (SELECT n.did, n.first_day, k.k,
+             CAST(strftime(strptime(CAST(n.first_day AS VARCHAR), '%Y%m%d') + to_days(k.k), '%Y%m%d')
+                  AS INTEGER) AS day
+      FROM new n, (VALUES (1), (3), (7)) k(k))
+SELECT t.first_day, count(DISTINCT t.did) AS new_devices,
+       CASE WHEN max(CASE WHEN t.k = 1 THEN t.day END) <= (SELECT m FROM newest)
+            THEN count(*) FILTER (WHERE t.k = 1 AND a.did IS NOT NULL) END AS retained_d1,
+       CASE WHEN max(CASE WHEN t.k = 3 THEN t.day END) <= (SELECT m FROM newest)
+            THEN count(*) FILTER (WHERE t.k = 3 AND a.did IS NOT NULL) END AS retained_d3,
+       CASE WHEN max(CASE WHEN t.k = 7 THEN t.day END) <= (SELECT m FROM newest)
+            THEN count(*) FILTER (WHERE t.k = 7 AND a.did IS NOT NULL) END AS retained_d7
+FROM t LEFT JOIN active a ON a.did = t.did AND a.day = t.day
+GROUP BY t.first_day
+"""

@@ -74,3 +74,10 @@ def test_run_ids_and_empty_runs(spark, scratch):
                                   table_name="push_labels", run_day=20240130).first()
         assert out.task_id == expected and out.rows == 2 and out.status == "published"
     assert spark.read.parquet(f"{scratch}/t").count() == 4
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_new_device_retention_matches_sql(spark, data_root, sf):
+    folder = f"{data_root}/{sf}"
+    assert assert_same(devices.new_device_retention_job(spark, folder), folder,
+                       devices.NEW_DEVICE_RETENTION_SQL) > 0
