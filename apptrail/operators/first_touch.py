@@ -154,11 +154,57 @@ def _stateful_rule(order: Sequence[str], correct_channel: bool):
     return apply
 
 
+def _candidates(order: Sequence[str], correct_channel: bool):
+    """Per Arrow batch, keep each device's first row and first known-channel row.
+
+    Only those two rows can ever be emitted, so dropping the rest before the stateful
+    shuffle is exact; it bounds what a very active device sends to its state task to two rows
+    per input batch. Runs on Arrow arrays: one sort, then a comparison with the previous row.
+    """
+    import numpy as np
+    import pyarrow as pa
+    import pyarrow.compute as pc
+
+    sort_keys = [("did", "ascending")] + [(c, "ascending") for c in order]
+
+    def firsts(did: pa.Array) -> np.ndarray:
+        values = np.asarray(did.to_pylist(), dtype=object)
+        keep = np.ones(len(values), dtype=bool)
+        keep[1:] = values[1:] != values[:-1]
+        return keep
+
+    def reduce(batches):
+        for batch in batches:
+            if batch.num_rows <= 1:
+                yield batch
+                continue
+            table = pa.Table.from_batches([batch])
+            table = table.take(pc.sort_indices(table, sort_keys=sort_keys, null_placement="at_start"))
+            keep = firsts(table.column("did").combine_chunks())
+            if correct_channel:
+                known = pc.not_equal(table.column("channel"), UNKNOWN_CHANNEL).to_numpy(
+                    zero_copy_only=False)
+                known = np.nan_to_num(known.astype(float)).astype(bool)
+                idx = np.flatnonzero(known)
+                if len(idx):
+                    sub = table.column("did").take(pa.array(idx)).combine_chunks()
+                    keep[idx[firsts(sub)]] = True
+            for b in table.filter(pa.array(keep)).to_batches():
+                yield b
+    return reduce
+
+
 def first_touch_stateful(events: DataFrame, order: Sequence[str],
                          correct_channel: bool = True) -> DataFrame:
-    """Streaming facts: one stateful operator keyed by device, emitting in append mode."""
+    """Streaming facts: one stateful operator keyed by device, emitting in append mode.
+
+    A stateless per-batch reduction runs first (``mapInArrow``, allowed in a stream), so the
+    shuffle into the state store carries at most two rows per device and input batch.
+    """
     cols = ["did"] + FACT_FIELDS + list(order)
-    emitted = events.select(*cols).groupBy("did").applyInPandasWithState(
+    narrowed = events.select(*cols)
+    reduced = narrowed.mapInArrow(_candidates(order, correct_channel), narrowed.schema)
+    emitted = reduced.groupBy("did").applyInPandasWithState(
         _stateful_rule(order, correct_channel), _EMIT_SCHEMA, _STATE_SCHEMA, "append",
         GroupStateTimeout.NoTimeout)
     return _finish(emitted, correct_channel)
