@@ -56,13 +56,12 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
-def publish_run(result: DataFrame, *, ledger: DataFrame, ledger_path: str, table_path: str,
-                service_id: int, table_name: str, run_day: int,
-                style: str = "padded") -> DataFrame:
-    """Publish ``result`` as the next run and return its ledger outcome as one row.
+def write_run(result: DataFrame, *, ledger: DataFrame, table_path: str, service_id: int,
+              run_day: int, style: str = "padded") -> dict:
+    """Write ``result`` as partition ``task_id=<next id>`` (replacing only that partition).
 
     The row count is observed while writing, so the result is computed once. An empty result
-    leaves no partition and no ledger row and reports status ``'empty'``.
+    leaves no partition behind. Returns the run's ``task_id``, ``rows`` and ``start_time``.
     """
     spark = result.sparkSession
     task_id = next_run_id(ledger, service_id, run_day, style)
@@ -73,12 +72,35 @@ def publish_run(result: DataFrame, *, ledger: DataFrame, ledger_path: str, table
     rows = obs.get["rows"]
     if rows == 0:
         _remove_own_folder(spark, partition)
-        status = "empty"
-    else:
-        status = "published"
-        spark.createDataFrame([(service_id, table_name, task_id, start, _now())], LEDGER_SCHEMA) \
-            .write.mode("append").parquet(ledger_path)
-    return spark.createDataFrame([(service_id, table_name, task_id, rows, status)], RESULT_SCHEMA)
+    return {"task_id": task_id, "rows": rows, "start_time": start}
+
+
+def record_run(spark: SparkSession, ledger_path: str, service_id: int, table_name: str,
+               run: dict) -> None:
+    """Append the completed run's ledger row; readers trust only runs listed here."""
+    spark.createDataFrame([(service_id, table_name, run["task_id"], run["start_time"], _now())],
+                          LEDGER_SCHEMA).write.mode("append").parquet(ledger_path)
+
+
+def run_outcome(spark: SparkSession, service_id: int, table_name: str, run: dict) -> DataFrame:
+    status = "published" if run["rows"] else "empty"
+    return spark.createDataFrame([(service_id, table_name, run["task_id"], run["rows"], status)],
+                                 RESULT_SCHEMA)
+
+
+def publish_run(result: DataFrame, *, ledger: DataFrame, ledger_path: str, table_path: str,
+                service_id: int, table_name: str, run_day: int,
+                style: str = "padded") -> DataFrame:
+    """Publish ``result`` as the next run and return its outcome as one row.
+
+    An empty result reports status ``'empty'`` and writes neither a partition nor a ledger row.
+    """
+    spark = result.sparkSession
+    run = write_run(result, ledger=ledger, table_path=table_path, service_id=service_id,
+                    run_day=run_day, style=style)
+    if run["rows"]:
+        record_run(spark, ledger_path, service_id, table_name, run)
+    return run_outcome(spark, service_id, table_name, run)
 
 
 def register_partition(spark: SparkSession, table: str, task_id: str, location: str) -> None:

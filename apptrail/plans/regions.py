@@ -99,3 +99,31 @@ REGION_TARGETS_SQL = f"SELECT cid, cid_type, os, tag FROM ({REGION_ROWS_SQL})"
 REGION_AUDIENCE_SIZES_SQL = f"""
 SELECT tag, count(DISTINCT cid) AS clients, count(*) AS rows FROM ({REGION_ROWS_SQL}) GROUP BY tag
 """
+
+
+def publish_region_targets(spark: SparkSession, folder: str, ledger_path: str, table_path: str,
+                           config: RunConfig = RunConfig(), table: str | None = None) -> DataFrame:
+    """Run the regional job as a numbered run of service 2 (unpadded ids).
+
+    The run's rows are counted while written; an empty run is reported with status ``'empty'``
+    and a warning, and then neither expires old runs nor adds a ledger row. A published run
+    expires every run dated three days back or earlier (dropping their catalog partitions when
+    ``table`` names a catalog table) and appends its ledger row last.
+    """
+    import logging
+
+    from .publish import (drop_expired_partitions, expired_runs, record_run, run_outcome,
+                          write_run)
+    service, name = 2, "region_targets"
+    ledger = spark.read.parquet(ledger_path)
+    run = write_run(region_targets_job(spark, folder, config), ledger=ledger,
+                    table_path=table_path, service_id=service, run_day=config.run_day,
+                    style="plain")
+    if not run["rows"]:
+        logging.getLogger(__name__).warning("region targets for %s are empty; run skipped",
+                                            config.run_day)
+    else:
+        if table is not None:
+            drop_expired_partitions(spark, table, expired_runs(ledger, config.run_day))
+        record_run(spark, ledger_path, service, name, run)
+    return run_outcome(spark, service, name, run)
