@@ -6,7 +6,8 @@ consecutive batches of at most ``max_records`` records and ``max_bytes`` body by
 the last partial batch. Positions come from a distributed ranking (``operators.ranking``).
 When every record is at most ``max_bytes / max_records`` bytes, which one aggregate checks,
 the byte cap can never end a batch early and the batch of a record is its position divided by
-``max_records``; otherwise each topic is cut greedily in order.
+``max_records``; otherwise the exact greedy cut is computed chunk by chunk (see
+``_greedy_batches``).
 """
 
 from __future__ import annotations
@@ -31,7 +32,8 @@ def netflow_records(relay_messages: DataFrame) -> DataFrame:
 
 def pack_batches(records: DataFrame, order: Sequence[str] = ORDER, max_records: int = 50,
                  max_bytes: int = 5_000_000,
-                 schema: Sequence[tuple[str, str]] = NETFLOW_SCHEMA) -> DataFrame:
+                 schema: Sequence[tuple[str, str]] = NETFLOW_SCHEMA,
+                 chunk: int = 8192) -> DataFrame:
     """Pack records into bodies per topic: ``topic, batch_no, records, body``."""
     encoded = materialize(
         encode_avro(records, schema).withColumn("size", F.octet_length("record"))
@@ -41,7 +43,7 @@ def pack_batches(records: DataFrame, order: Sequence[str] = ORDER, max_records:
         ranked = row_positions(encoded, list(order), partition_by=["topic"])
         numbered = ranked.withColumn("batch_no", F.floor(F.col("pos") / max_records))
     else:
-        numbered = _greedy_batches(encoded, list(order), max_records, max_bytes)
+        numbered = _greedy_batches(encoded, list(order), max_records, max_bytes, chunk)
     grouped = numbered.groupBy("topic", "batch_no").agg(
         F.array_sort(F.collect_list(F.struct("pos", "record"))).alias("rs"))
     body = F.aggregate(F.col("rs"), F.lit(b"").cast("binary"),
@@ -50,27 +52,107 @@ def pack_batches(records: DataFrame, order: Sequence[str] = ORDER, max_records:
                           F.size("rs").cast("int").alias("records"), body.alias("body"))
 
 
+def _next_starts(sizes, own: int, max_records: int, max_bytes: int):
+    """``nxt[i]``: where the greedy batch starting at local position ``i < own`` ends."""
+    total = len(sizes)
+    nxt = [0] * own
+    j, used = 0, 0
+    for i in range(own):
+        if j < i:
+            j, used = i, 0
+        while j < total and j - i < max_records and (j == i or used + sizes[j] <= max_bytes):
+            used += sizes[j]
+            j += 1
+        nxt[i] = j
+        used -= sizes[i]
+    return nxt
+
+
+def _chunk_frames(encoded: DataFrame, order: list[str], chunk: int, halo: int) -> DataFrame:
+    """Each record in its chunk, plus the first ``halo`` records of every chunk again as the
+    previous chunk's halo, so batches crossing a chunk end can be measured."""
+    ranked = row_positions(encoded, order, partition_by=["topic"])
+    c = F.floor(F.col("pos") / chunk)
+    homes = F.array(F.struct(c.alias("chunk"), F.lit(False).alias("halo")))
+    with_halo = F.when((F.pmod(F.col("pos"), F.lit(chunk)) < halo) & (c > 0), F.array_union(
+        homes, F.array(F.struct((c - 1).alias("chunk"), F.lit(True).alias("halo"))))).otherwise(homes)
+    return ranked.select("topic", "pos", "record", "size", F.explode(with_halo).alias("h")) \
+        .select("topic", "pos", "record", "size", "h.chunk", "h.halo")
+
+
 def _greedy_batches(encoded: DataFrame, order: list[str], max_records: int,
-                    max_bytes: int) -> DataFrame:
-    """Greedy cut in order, one topic at a time (used only when a record can exceed the
-    average byte budget of a batch)."""
-    cols = ["topic", *order, "record", "size"]
-
-    def cut(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values(order, kind="mergesort").reset_index(drop=True)
-        batch, n, used, out = 0, 0, 0, []
-        for size in pdf["size"]:
-            if n and (n + 1 > max_records or used + size > max_bytes):
-                batch, n, used = batch + 1, 0, 0
-            out.append(batch)
-            n += 1
-            used += size
-        pdf["batch_no"] = out
-        pdf["pos"] = range(len(pdf))
-        return pdf[["topic", "batch_no", "pos", "record"]]
-
-    return encoded.select(*cols).groupBy("topic").applyInPandas(
-        cut, "topic string, batch_no long, pos long, record binary")
+                    max_bytes: int, chunk: int = 8192) -> DataFrame:
+    """Exact greedy cut in order, distributed.
+
+    Each topic's records are split into chunks of ``chunk`` positions. Whatever happened
+    before it, the first batch starting in a chunk starts at one of its first ``max_records``
+    positions, so each chunk computes, for every such offset, where its greedy walk leaves the
+    chunk and how many batches it starts (a transfer table of ``max_records`` entries). The
+    tables are composed across chunks by doubling (``log2`` rounds of a self-join), which gives
+    every chunk its true starting offset and the number of batches before it; a second pass
+    over the chunks then numbers the records. No step holds more than one chunk per group.
+    """
+    spark = encoded.sparkSession
+    R = max_records
+    chunk = max(chunk, R)
+    framed = materialize(_chunk_frames(encoded, order, chunk, R - 1), "packing_chunks")
+
+    def transfer(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos", kind="mergesort")
+        own = int((~pdf["halo"]).sum())
+        nxt = _next_starts(pdf["size"].tolist(), own, R, max_bytes)
+        exits, counts = [], []
+        for o in range(R):
+            i, n = o, 0
+            while i < own:
+                i, n = nxt[i], n + 1
+            exits.append(i - own)
+            counts.append(n)
+        return pd.DataFrame({"topic": [pdf["topic"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]],
+                             "e": [exits], "n": [counts]})
+
+    tables = framed.groupBy("topic", "chunk").applyInPandas(
+        transfer, "topic string, chunk long, e array<int>, n array<bigint>")
+    prefix = materialize(tables, "packing_prefix")
+    top = prefix.agg(F.max("chunk")).first()[0] or 0
+    step = 1
+    while step <= top:
+        earlier = prefix.select("topic", (F.col("chunk") + step).alias("chunk"),
+                                F.col("e").alias("be"), F.col("n").alias("bn"))
+        joined = prefix.join(earlier, ["topic", "chunk"], "left")
+        # (this after earlier)(o): exit = e[be[o]], batches = bn[o] + n[be[o]]
+        composed_e = F.transform("be", lambda v: F.element_at("e", v + 1))
+        composed_n = F.transform("be", lambda v, i: F.element_at("bn", i + 1)
+                                 + F.element_at("n", v + 1))
+        prefix = materialize(joined.select(
+            "topic", "chunk",
+            F.when(F.col("be").isNull(), F.col("e")).otherwise(composed_e).alias("e"),
+            F.when(F.col("be").isNull(), F.col("n")).otherwise(composed_n).alias("n")),
+            "packing_prefix")
+        step *= 2
+    starts = prefix.select("topic", (F.col("chunk") + 1).alias("chunk"),
+                           F.element_at("e", 1).alias("start"),
+                           F.element_at("n", 1).alias("before"))
+    located = framed.join(starts, ["topic", "chunk"], "left").fillna(0, ["start", "before"])
+
+    def number(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos", kind="mergesort").reset_index(drop=True)
+        own_mask = ~pdf["halo"]
+        own = int(own_mask.sum())
+        nxt = _next_starts(pdf["size"].tolist(), own, R, max_bytes)
+        start, before = int(pdf["start"].iloc[0]), int(pdf["before"].iloc[0])
+        batch = [before - 1] * own
+        i, b = start, before
+        while i < own:
+            for k in range(i, min(nxt[i], own)):
+                batch[k] = b
+            i, b = nxt[i], b + 1
+        mine = pdf[own_mask].copy()
+        mine["batch_no"] = batch
+        return mine[["topic", "batch_no", "pos", "record"]]
+
+    return located.groupBy("topic", "chunk").applyInPandas(
+        number, "topic string, batch_no long, pos long, record binary")
 
 
 def unpack_avro_job(spark: SparkSession, folder: str) -> DataFrame:

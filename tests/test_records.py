@@ -165,3 +165,36 @@ def test_offset_repair_cases(spark):
     assert got == {0: 10, 1: 15, 2: 20, 3: 10, 4: 10}
     latest = {r.partition: r.start for r in offsets.start_offsets(bounds, saved, "latest").collect()}
     assert latest == {0: 20, 1: 15, 2: 20, 3: 20, 4: 20}
+
+
+def _sequential_cut(sizes, max_records, max_bytes):
+    out, batch, n, used = [], 0, 0, 0
+    for size in sizes:
+        if n and (n + 1 > max_records or used + size > max_bytes):
+            batch, n, used = batch + 1, 0, 0
+        out.append(batch)
+        n += 1
+        used += size
+    return out
+
+
+@pytest.mark.parametrize("chunk", [3, 4, 7, 1000])
+def test_distributed_greedy_matches_sequential_cut(spark, chunk):
+    import random
+    rnd = random.Random(chunk)
+    rows = []
+    for topic in ("t1", "t2"):
+        for i in range(rnd.randint(20, 60)):
+            rows.append((topic, i, "x" * rnd.choice([1, 2, 5, 9, 14, 30])))
+    df = spark.createDataFrame(rows, "topic string, queue_id int, s string")
+    df = df.withColumn("record_index", F.lit(0))
+    packed = netflow.pack_batches(df, order=["queue_id", "record_index"], max_records=3,
+                                  max_bytes=25, schema=[("s", "string")], chunk=chunk)
+    got = {}
+    for r in packed.collect():
+        got.setdefault(r.topic, {})[r.batch_no] = r.records
+    for topic in ("t1", "t2"):
+        sizes = [len(s) + 1 for t, _, s in sorted(x for x in rows if x[0] == topic)]
+        cut = _sequential_cut(sizes, 3, 25)
+        expected = {b: cut.count(b) for b in set(cut)}
+        assert got[topic] == expected
