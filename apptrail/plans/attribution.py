@@ -41,11 +41,13 @@ def insert_facts(spark: SparkSession, facts: DataFrame, table_path: str,
 
 
 def channel_attribution_backfill_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Acquisition facts rebuilt from the whole stored log, inserted into a new fact table."""
     return insert_facts(spark, backfill_facts(read_table(spark, folder, "app_log")),
                         new_work_dir(spark, "channel_facts"))
 
 
 def channel_new_devices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """New devices per first-seen day and final acquisition channel."""
     return new_devices(read_table(spark, folder, "app_log"))
 
 

@@ -77,18 +77,23 @@ def refresh_client_os(push_clients: DataFrame, app_log: DataFrame) -> DataFrame:
 
 def roll_device_snapshot_job(spark: SparkSession, folder: str,
                              config: RunConfig = RunConfig()) -> DataFrame:
+    """The next daily device snapshot, written as partition dt of a new table."""
     snap = roll_snapshot(read_table(spark, folder, "device_daily"),
                          read_table(spark, folder, "app_log"), config)
     return write_parquet(snap, new_work_dir(spark, "device_daily_next"), partition_by=["dt"])
 
 
 def set_membership_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Today's devices tested against the bound-device and push-reachable sets."""
     return todays_membership(read_table(spark, folder, "app_log"),
                              read_table(spark, folder, "account_devices"),
                              read_table(spark, folder, "push_clients"), config.run_day)
 
 
 def update_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Push clients with their OS refreshed from each device's latest log row, written to a new
+    table.
+    """
     updated = refresh_client_os(read_table(spark, folder, "push_clients"),
                                 read_table(spark, folder, "app_log"))
     return write_parquet(updated, new_work_dir(spark, "push_clients_updated"))
@@ -180,6 +185,7 @@ def new_device_retention(device_daily: DataFrame, offsets=RETENTION_DAYS) -> Dat
 
 
 def new_device_retention_job(spark: SparkSession, folder: str) -> DataFrame:
+    """New devices per first-seen day and how many were active again 1, 3 and 7 days later."""
     return new_device_retention(read_table(spark, folder, "device_daily"))
 
 

@@ -45,6 +45,9 @@ def screen_ids(ids: DataFrame, blacklist: DataFrame) -> DataFrame:
 
 
 def identity_groups_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every device with the smallest device id of its group of devices linked by advertising ids
+    or accounts.
+    """
     return identity_groups(read_table(spark, folder, "app_log"),
                            read_table(spark, folder, "account_devices"))
 

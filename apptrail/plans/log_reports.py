@@ -73,23 +73,28 @@ def hashed_devices(app_log: DataFrame) -> DataFrame:
 # --- jobs ---------------------------------------------------------------------------------------
 
 def daily_active_devices_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows, distinct sequences, devices and logged-in users per log day."""
     return daily_activity(read_table(spark, folder, "app_log"))
 
 
 def approx_daily_reach_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Approximate distinct devices per log day and city."""
     return approx_reach(read_table(spark, folder, "app_log"))
 
 
 def log_quality_report_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Copies, missing ids, tracking-off ids, zero and off-day client times per log day."""
     return quality_report(read_table(spark, folder, "app_log"))
 
 
 def dedupe_app_log_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw log with exact copies dropped, flattened and written partitioned by day."""
     return write_parquet(dedupe(read_table(spark, folder, "app_log")),
                          new_work_dir(spark, "app_log_clean"), partition_by=["dt"])
 
 
 def hash_ids_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every distinct device id with its lower-case MD5 digest."""
     return hashed_devices(read_table(spark, folder, "app_log"))
 
 

@@ -105,32 +105,57 @@ def metric_rows(store: DataFrame) -> DataFrame:
         *METRIC_QUALIFIERS)
 
 
+def ad_daily_summary(app_log: DataFrame) -> DataFrame:
+    """Per log day: ad exposures, clicks, distinct logged-in users exposed, and the click rate
+    (clicks over exposures, rounded half up to three places; 0.0 without exposures)."""
+    uuid = F.col("uid.uuid")
+    exposed = F.col("event") == AD_EXPOSURE_EVENT
+    counts = app_log.groupBy("dt").agg(
+        F.count_if(exposed).alias("exposures"),
+        F.count_if(F.col("event") == AD_CLICK_EVENT).alias("clicks"),
+        F.count_distinct(F.when(exposed & uuid.isNotNull() & (uuid != ""), uuid))
+        .alias("exposed_users"))
+    rate = F.round(F.try_divide(F.col("clicks").cast("double"), F.col("exposures")), 3)
+    return counts.select("dt", "exposures", "clicks", "exposed_users",
+                         F.coalesce(rate, F.lit(0.0)).alias("click_rate"))
+
+
 # --- jobs over a folder of warehouse tables ---------------------------------------------------
 
 def ad_click_rate_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Ad exposures and click rate per logged-in user on the run day."""
     return ad_click_rate(read_table(spark, folder, "app_log"), config.run_day)
 
 
 def user_risk_daily_job(spark: SparkSession, folder: str,
                         config: RunConfig = RunConfig()) -> DataFrame:
+    """Phone, risk score and black level of the users active on the run day."""
     return user_risk(read_table(spark, folder, "user_daily"),
                      read_table(spark, folder, "risk_results"), config.run_day)
 
 
 def user_risk_backfill_job(spark: SparkSession, folder: str,
                            config: RunConfig = RunConfig()) -> DataFrame:
+    """Phone, risk score and black level of every user in the run day's snapshot."""
     return user_risk(read_table(spark, folder, "user_daily"),
                      read_table(spark, folder, "risk_results"), config.run_day, active_only=False)
 
 
 def user_metrics_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """The metrics store after merging the run day's risk and ad cells."""
     return user_metrics(read_table(spark, folder, "user_daily"),
                         read_table(spark, folder, "risk_results"),
                         read_table(spark, folder, "app_log"),
                         read_table(spark, folder, "user_cells"), config.run_day)
 
 
+def ad_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Ad exposures, clicks, exposed users and click rate per log day."""
+    return ad_daily_summary(read_table(spark, folder, "app_log"))
+
+
 def user_metrics_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The metric rows of the store as typed records."""
     return metric_rows(read_table(spark, folder, "user_cells"))
 
 
@@ -200,3 +225,14 @@ SELECT row_key, regexp_extract(row_key, '^(.*)_[0-9]{8}$', 1) AS userid,
        max(CASE WHEN qualifier = 'ad_click_rate' THEN value END) AS ad_click_rate
 FROM c WHERE rn = 1 GROUP BY row_key
 """
+
+AD_DAILY_SUMMARY_SQL = """
+WITH c AS (
+  SELECT dt, count(*) FILTER (WHERE event = '36') AS x, count(*) FILTER (WHERE event = '37') AS k,
+         count(DISTINCT uid.uuid) FILTER (WHERE event = '36' AND uid.uuid <> '') AS u
+  FROM app_log GROUP BY dt)
+SELECT dt, x AS exposures, k AS clicks, u AS exposed_users,
+       CASE WHEN x = 0 THEN 0.0 ELSE CAST((2000 * k + x) // (2 * x) AS DOUBLE) / 1000 END
+         AS click_rate
+FROM c
+"""

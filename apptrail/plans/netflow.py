@@ -156,10 +156,16 @@ def _greedy_batches(encoded: DataFrame, order: list[str], max_records: int,
 
 
 def unpack_avro_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Every network record packed in the relay bodies, one row each, with an error row where a
+    body stops decoding.
+    """
     return netflow_records(read_table(spark, folder, "relay_messages"))
 
 
 def pack_avro_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The relay's good network records repacked per topic into bodies of at most 50 records and
+    5,000,000 bytes.
+    """
     relay = read_table(spark, folder, "relay_messages")
     rows = unpack_avro(relay, keys=("msg_id", "topic", "queue_id", "queue_offset"))
     return pack_batches(rows.where(F.col("error").isNull()))

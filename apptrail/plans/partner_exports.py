@@ -79,6 +79,7 @@ def callback_urls(acts: DataFrame, base_url: str = "https://conv.example/track",
 
 def pack_screening_requests_job(spark: SparkSession, folder: str,
                                 config: RunConfig = RunConfig()) -> DataFrame:
+    """Screening request bodies of today's logged-in user ids in batches of 100."""
     bodies = screening_requests(read_table(spark, folder, "app_log"), config.run_day)
     return write_parquet(bodies, new_work_dir(spark, "screening_requests"))
 
@@ -90,11 +91,15 @@ def _activations(spark, folder, config):
 
 def pack_json_batches_job(spark: SparkSession, folder: str,
                           config: RunConfig = RunConfig()) -> DataFrame:
+    """Conversion-report bodies of today's new-device activations in batches of 100."""
     bodies = conversion_reports(_activations(spark, folder, config))
     return write_parquet(bodies, new_work_dir(spark, "conversion_reports"))
 
 
 def build_callbacks_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Conversion callback URL for each of today's new-device activations with a usable advertising
+    id.
+    """
     return callback_urls(_activations(spark, folder, config))
 
 

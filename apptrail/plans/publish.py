@@ -136,6 +136,9 @@ def drop_expired_partitions(spark: SparkSession, table: str, expired: DataFrame)
 # --- jobs ---------------------------------------------------------------------------------------
 
 def retain_runs_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Every ledger row with its expiry flag: runs dated three days before the run day or earlier
+    expire.
+    """
     return expired_runs(read_table(spark, folder, "run_ledger"), config.run_day)
 
 

@@ -82,25 +82,31 @@ def label_counts(flags: DataFrame) -> DataFrame:
 
 def device_cohort_flags_job(spark: SparkSession, folder: str,
                             config: RunConfig = RunConfig()) -> DataFrame:
+    """The eight cohort flags of every active device on the run day."""
     return cohort_flags(cohort_inputs(spark, folder), config)
 
 
 def cohort_members_job(spark: SparkSession, folder: str,
                        config: RunConfig = RunConfig()) -> DataFrame:
+    """Every cohort of the run day as (cohort, device) rows, the active audience included."""
     return cohort_members(cohort_inputs(spark, folder), config)
 
 
 def push_labels_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Push label 0-6 for every active device under the rule set the production job applies."""
     return push_labels(device_cohort_flags_job(spark, folder, config), CODED_RULES)
 
 
 def push_labels_commented_job(spark: SparkSession, folder: str,
                               config: RunConfig = RunConfig()) -> DataFrame:
+    """Push label 0-6 for every active device under the rule set the job's documentation describes.
+    """
     return push_labels(device_cohort_flags_job(spark, folder, config), COMMENTED_RULES)
 
 
 def push_label_counts_job(spark: SparkSession, folder: str,
                           config: RunConfig = RunConfig()) -> DataFrame:
+    """Audience size per push label under both rule sets, every label present."""
     return label_counts(device_cohort_flags_job(spark, folder, config))
 
 

@@ -67,11 +67,15 @@ def _inputs(spark, folder):
 
 
 def region_targets_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Region tag for every push client on the run day, from yesterday's first located log row per
+    advertising id or the snapshot city of two days ago.
+    """
     return region_targets(*_inputs(spark, folder), config)
 
 
 def region_audience_sizes_job(spark: SparkSession, folder: str,
                               config: RunConfig = RunConfig()) -> DataFrame:
+    """Push clients (distinct) and joined rows reached by each region tag on the run day."""
     return region_sizes(region_rows(*_inputs(spark, folder), config))
 
 

@@ -52,25 +52,30 @@ def cell_requests(registrations: DataFrame, metric_day: int) -> DataFrame:
 # --- jobs ---------------------------------------------------------------------------------------
 
 def compact_cells_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The store with only the winning put of every cell, written to a new location."""
     compacted = cells.compact(read_table(spark, folder, "user_cells"))
     return write_parquet(compacted, new_work_dir(spark, "compact_cells"), sort_by=cells.CELL)
 
 
 def cells_to_rows_job(spark: SparkSession, folder: str) -> DataFrame:
+    """User profiles of the store as records."""
     return profiles(read_table(spark, folder, "user_cells"))
 
 
 def lookup_rows_json_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The profile row of every account as one JSON object with a hit flag."""
     keys = profile_keys(read_table(spark, folder, "registrations"))
     return cells.rows_as_json(read_table(spark, folder, "user_cells"), keys)
 
 
 def lookup_cells_job(spark: SparkSession, folder: str, metric_day: int = 20240313) -> DataFrame:
+    """Each account's risk score of a day and profile phone, null when absent."""
     requests = cell_requests(read_table(spark, folder, "registrations"), metric_day)
     return cells.lookup(read_table(spark, folder, "user_cells"), requests)
 
 
 def scan_cells_job(spark: SparkSession, folder: str, start: str = "1", end: str = "2") -> DataFrame:
+    """Latest cells of the rows whose keys fall in [start, end), in key order."""
     return cells.scan(read_table(spark, folder, "user_cells"), start, end)
 
 

@@ -112,6 +112,7 @@ def replace_table(spark: SparkSession, df: DataFrame, table: str,
 # --- jobs ---------------------------------------------------------------------------------------
 
 def validate_risk_results_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Screening answers validated and parsed; valid rows and quarantined rows are written apart."""
     checked = validate_answers(read_table(spark, folder, "risk_results"))
     out = new_work_dir(spark, "risk_results_checked")
     clean = write_parquet(checked.where(F.col("valid")), f"{out}/clean")
@@ -125,10 +126,12 @@ SIGN_IN_TABLE_SCHEMA = [("userid", "string"), ("last_modify_time", "timestamp"),
 
 
 def coerce_to_schema_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Sign-ins with the streak converted strictly to an int and a failure flag."""
     return coerce_to_schema(read_table(spark, folder, "sign_ins"), SIGN_IN_TEXT_SCHEMA)
 
 
 def replace_table_job(spark: SparkSession, folder: str, database: str = "apptrail_work") -> DataFrame:
+    """Sign-ins cast to a typed columnar table that replaces any table of that name."""
     location = new_work_dir(spark, "warehouse")
     db = f"{database}_{location.rsplit('-', 1)[-1]}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{location}'")

@@ -68,6 +68,7 @@ def load_delimited(spark: SparkSession, path: str, schema: Sequence[tuple[str, s
 
 
 def export_delimited_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The user snapshot table exported as tab-separated lines."""
     from ..session import new_work_dir
     from .tables import read_table
     return export_delimited(read_table(spark, folder, "user_daily"),

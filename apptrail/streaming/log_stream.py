@@ -143,6 +143,7 @@ def archive(messages: DataFrame, paths: StreamPaths, trigger_once: bool = True):
 # --- jobs over a folder of warehouse tables ---------------------------------------------------
 
 def log_stream_landing_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The binary log stream landed as typed log rows by day, plus its quarantined records."""
     paths = StreamPaths.fresh(spark, "log_landing")
     run_available(landing(table_stream(spark, folder, "log_messages"), paths))
     return landed_rows(spark, paths)
@@ -150,6 +151,7 @@ def log_stream_landing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 def channel_attribution_job(spark: SparkSession, folder: str,
                             max_files_per_trigger: int = 1) -> DataFrame:
+    """Acquisition facts of the binary log stream, read in rate-limited micro-batches."""
     paths = StreamPaths.fresh(spark, "channel_attribution")
     query = attribution(table_stream(spark, folder, "log_messages", max_files_per_trigger),
                         paths, correct_channel=True)
@@ -159,6 +161,7 @@ def channel_attribution_job(spark: SparkSession, folder: str,
 
 
 def stream_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Each device of the binary log stream once, at its first eligible record."""
     paths = StreamPaths.fresh(spark, "first_seen")
     query = attribution(table_stream(spark, folder, "log_messages"), paths, correct_channel=False)
     run_available(query)
@@ -167,6 +170,7 @@ def stream_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def archive_messages_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw message stream archived by topic and day."""
     paths = StreamPaths.fresh(spark, "archive")
     run_available(archive(table_stream(spark, folder, "log_messages"), paths))
     return spark.read.parquet(paths.output).select(

@@ -48,6 +48,7 @@ def unread(messages: DataFrame, starts: DataFrame) -> DataFrame:
 
 
 def stream_offset_bounds_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Earliest and latest offsets, messages, gaps and bytes per topic partition."""
     return offset_bounds(read_table(spark, folder, "log_messages"))
 
 

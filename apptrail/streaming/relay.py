@@ -113,6 +113,9 @@ def forward_query(messages: DataFrame, paths: StreamPaths, partitions: int = 3,
 # --- jobs ---------------------------------------------------------------------------------------
 
 def relay_forward_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Relay messages forwarded round-robin over three target partitions, with traffic statistics
+    written alongside.
+    """
     fwd = StreamPaths.fresh(spark, "relay_forward")
     stats = StreamPaths.fresh(spark, "relay_stats")
     source = table_stream(spark, folder, "relay_messages")
@@ -124,6 +127,7 @@ def relay_forward_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def relay_traffic_stats_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Relay traffic statistics per topic and 10-second interval, empty intervals included."""
     paths = StreamPaths.fresh(spark, "relay_stats")
     run_available(stats_query(table_stream(spark, folder, "relay_messages"), paths))
     table = stats_table(spark, paths)

@@ -10,6 +10,7 @@ from tests.compare import assert_same
     (metrics.user_risk_backfill_job, metrics.USER_RISK_BACKFILL_SQL),
     (metrics.user_metrics_job, metrics.USER_METRICS_SQL),
     (metrics.user_metrics_rows_job, metrics.USER_METRICS_ROWS_SQL),
+    (metrics.ad_daily_summary_job, metrics.AD_DAILY_SUMMARY_SQL),
 ])
 def test_metrics_match_sql(spark, sf_mid, job, sql):
     assert assert_same(job(spark, sf_mid), sf_mid, sql) > 0
