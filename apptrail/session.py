@@ -14,7 +14,7 @@ def build_session(master: str | None = None, app_name: str = "apptrail",
     """Create or reuse a session with the settings the jobs assume.
 
     Adaptive execution stays on so shuffle sizes and skewed joins are re-planned at run time;
-    the UI is off because batch jobs need no web server.
+    the UI is off because batch jobs need no web server; streaming state uses RocksDB.
     """
     builder = SparkSession.builder.appName(app_name)
     if master:
@@ -27,6 +27,10 @@ def build_session(master: str | None = None, app_name: str = "apptrail",
         "spark.ui.enabled": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
         "spark.ui.showConsoleProgress": "false",
+        # Streaming state (one entry per device for attribution) lives in RocksDB on local
+        # disk instead of the executor heap, so it can grow with the number of devices.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
