@@ -70,6 +70,19 @@ def _expand(batches: Iterator[pa.RecordBatch], keys: Sequence[str], value_col: s
         yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
 
+def spread_for_decoding(messages: DataFrame) -> DataFrame:
+    """Spread a batch input over all cores before a Python decode when it arrives in fewer
+    partitions than there are cores (one small file is a single task). Large inputs already
+    have many splits and are left as they are; streams are left to their source's partitioning.
+    """
+    if messages.isStreaming:
+        return messages
+    cores = messages.sparkSession.sparkContext.defaultParallelism
+    if messages.rdd.getNumPartitions() < cores:
+        return messages.repartition(cores)
+    return messages
+
+
 def _arrow_schema(df_schema: StructType) -> pa.Schema:
     from pyspark.sql.pandas.types import to_arrow_schema
     return to_arrow_schema(df_schema)
@@ -84,7 +97,7 @@ def unpack_log_messages(messages: DataFrame, keys: Sequence[str] = (
     malformed record adds one row with that record's index, null fields and the reason.
     """
     keys = list(keys)
-    src = messages.select(*keys, "value")
+    src = spread_for_decoding(messages.select(*keys, "value"))
     out_schema = StructType(src.select(*keys).schema.fields + LOG_RECORD_SCHEMA.fields)
     arrow_schema = _arrow_schema(out_schema)
     fields = list(wire.LOG_COLUMNS)
@@ -100,7 +113,7 @@ def unpack_avro(messages: DataFrame, keys: Sequence[str] = ("msg_id", "topic"),
                 schema: Sequence[tuple[str, str]] = NETFLOW_SCHEMA) -> DataFrame:
     """One row per headerless Avro record of each body, with an error row where decoding stops."""
     keys = list(keys)
-    src = messages.select(*keys, body_col)
+    src = spread_for_decoding(messages.select(*keys, body_col))
     rec_fields = [(n, _SPARK_TYPES[t]) for n, t in schema]
     out_schema = StructType(src.select(*keys).schema.fields + struct_of(
         [("record_index", "int")] + rec_fields + [("error", "string")]).fields)
