@@ -14,4 +14,15 @@ Every job function takes a ``SparkSession`` and the folder holding the input tab
 returns a DataFrame; transforms take and return DataFrames and do no I/O.
 """
 
+import sys as _sys
+
+# Functions this package sends to Python workers (record decoders, stream state) are pickled
+# by value, so workers need not have the package on their path.
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass
+
 __all__ = ["config", "session"]
