@@ -13,7 +13,7 @@ from ..operators import keyed
 from ..operators.first_touch import (ATTRIBUTION_EVENTS_SQL, LOG_ORDER, device_outcome,
                                      eligible_events, first_touch_batch)
 from ..session import new_work_dir
-from ..sources.sinks import write_parquet
+from ..sources.sinks import materialize, write_parquet
 from ..sources.tables import flat_log, read_table
 
 
@@ -33,10 +33,22 @@ def new_devices(app_log: DataFrame) -> DataFrame:
     return outcome.groupBy("day", "channel").agg(F.count("*").alias("devices"))
 
 
-def insert_facts(spark: SparkSession, facts: DataFrame, table_path: str,
-                 existing: DataFrame | None = None) -> DataFrame:
-    """Append facts whose ``uuid`` is not in the fact table yet, and return the table."""
-    new = facts if existing is None else keyed.insert_ignore(existing, facts, "uuid")
+def _exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(hpath)
+
+
+def insert_facts(spark: SparkSession, facts: DataFrame, table_path: str) -> DataFrame:
+    """Append facts whose ``uuid`` is not in the fact table at ``table_path`` yet (the first
+    row per new ``uuid``), and return the table. Re-running a backfill adds nothing."""
+    if _exists(spark, table_path):
+        existing = spark.read.parquet(table_path).select("uuid")
+        new = keyed.insert_ignore(existing, facts, "uuid")
+        # materialise before appending: the new rows are computed from the table being extended
+        new = materialize(new, "new_facts")
+    else:
+        new = facts.dropDuplicates(["uuid"])
     return write_parquet(new, table_path, mode="append")
 
 

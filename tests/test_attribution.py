@@ -12,3 +12,12 @@ from tests.compare import assert_same
 def test_attribution_matches_sql(spark, data_root, sf, job, sql):
     folder = f"{data_root}/{sf}"
     assert assert_same(job(spark, folder), folder, sql) > 0
+
+
+def test_backfill_insert_is_idempotent(spark, sf_mid, scratch):
+    from apptrail.sources.tables import read_table
+    facts = attribution.backfill_facts(read_table(spark, sf_mid, "app_log"))
+    target = f"{scratch}/facts"
+    first = attribution.insert_facts(spark, facts, target).count()
+    again = attribution.insert_facts(spark, facts, target).count()
+    assert first == again == facts.count()
