@@ -84,6 +84,7 @@ def test_log_value_decoding():
 
 
 def test_unpack_log_messages_spark(spark):
+    # made-up messages: a good record followed by a deliberately truncated one, an empty value
     rows = [("t", 0, 0, _log_record("a", 4, 1710374400) + b"\x05\x01"),
             ("t", 0, 1, b""), ("t", 1, 2, _log_record("b", 9, 1))]
     df = spark.createDataFrame(rows, "topic string, partition int, offset long, value binary") \
