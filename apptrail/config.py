@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import date, datetime, timedelta
 
 
@@ -49,13 +49,12 @@ class RunConfig:
 
     ``run_day`` is the day being processed as a ``yyyyMMdd`` int and ``clock`` the wall-clock
     time the run treats as "now" (``yyyy-MM-dd HH:mm:ss``, UTC). Jobs never read the real clock,
-    so a rerun of a day gives the same result. The defaults are the last complete day of the
-    bundled sample data.
+    so a rerun of a day gives the same result. The default run day, 2024-03-14, is the last
+    complete day of the sample tables the tests use.
     """
 
     run_day: int = 20240314
     clock: str | None = None
-    extra: dict = field(default_factory=dict)
 
     @property
     def now(self) -> str:

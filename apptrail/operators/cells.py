@@ -11,7 +11,7 @@ aggregate is partial (map-side), so a row with very many puts is combined before
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -145,7 +145,3 @@ def metric_key(user: Column, day: Column | str) -> Column:
 def profile_key(user: Column) -> Column:
     """Row key ``user-<userid>`` of a profile row."""
     return F.concat(F.lit("user-"), user)
-
-
-def select_store(df: DataFrame, columns: Sequence[str] = STORE_COLUMNS) -> DataFrame:
-    return df.select(*columns)

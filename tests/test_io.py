@@ -1,7 +1,6 @@
 import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from apptrail.operators.components import min_label_components
 from apptrail.plans import identity
