@@ -150,3 +150,27 @@ def test_relay_stats_zero_rows_and_last_message(spark, scratch):
     arrival_ms = int((base + dt.timedelta(seconds=2)).replace(tzinfo=dt.timezone.utc).timestamp() * 1000)
     assert first.borngap == arrival_ms - 500 and first.storegap == arrival_ms - 900
     assert stats[1].borngap is None
+
+
+def test_landing_and_archive_survive_restart(spark, sf_mid, scratch):
+    messages = read_table(spark, sf_mid, "log_messages")
+    src = os.path.join(scratch, "src")
+    _split_by_time(spark, messages, src, 3)
+    files = sorted(os.listdir(src))
+    live = os.path.join(scratch, "live")
+    os.makedirs(live)
+    landing = StreamPaths(output=os.path.join(scratch, "land"), checkpoint=os.path.join(scratch, "ck1"))
+    archive = StreamPaths(output=os.path.join(scratch, "arch"), checkpoint=os.path.join(scratch, "ck2"))
+    for step in (files[:1], files[1:]):
+        for f in step:
+            shutil.copyfile(os.path.join(src, f), os.path.join(live, f))
+        stream = file_stream(spark, live, messages.schema, max_files_per_trigger=1)
+        run_available(log_stream.landing(stream, landing))
+        run_available(log_stream.archive(stream, archive))
+    landed = log_stream.landed_rows(spark, landing)
+    expected = log_stream.decode_stream(messages).select(*log_stream.LANDED_COLUMNS)
+    assert landed.count() == expected.count()
+    assert landed.exceptAll(expected).count() == 0 and expected.exceptAll(landed).count() == 0
+    archived = spark.read.parquet(archive.output)
+    assert archived.count() == messages.count()
+    assert archived.select("topic", "partition", "offset").distinct().count() == messages.count()
