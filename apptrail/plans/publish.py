@@ -143,12 +143,23 @@ def retain_runs_job(spark: SparkSession, folder: str, config: RunConfig = RunCon
 
 
 def publish_push_labels(spark: SparkSession, folder: str, ledger_path: str, table_path: str,
-                        config: RunConfig = RunConfig()) -> DataFrame:
-    """Publish the day's coded push labels as a run of service 1, table ``push_labels``."""
-    labels = push_audience.push_labels_job(spark, folder, config)
-    return publish_run(labels, ledger=spark.read.parquet(ledger_path), ledger_path=ledger_path,
-                       table_path=table_path, service_id=1, table_name="push_labels",
-                       run_day=config.run_day, style="padded")
+                        config: RunConfig = RunConfig(), table: str | None = None,
+                        rules=push_audience.CODED_RULES) -> DataFrame:
+    """Publish the day's push labels as a run of service 1, table ``push_labels``.
+
+    The partition is written, then registered in the catalog table ``table`` when one is
+    named, and the ledger row is appended last.
+    """
+    labels = push_audience.push_labels(push_audience.device_cohort_flags_job(spark, folder, config),
+                                       rules)
+    run = write_run(labels, ledger=spark.read.parquet(ledger_path), table_path=table_path,
+                    service_id=1, run_day=config.run_day, style="padded")
+    if run["rows"]:
+        if table is not None:
+            register_partition(spark, table, run["task_id"],
+                               f"{table_path.rstrip('/')}/task_id={run['task_id']}")
+        record_run(spark, ledger_path, 1, "push_labels", run)
+    return run_outcome(spark, 1, "push_labels", run)
 
 
 # --- reference SQL (DuckDB) -----------------------------------------------------------------------

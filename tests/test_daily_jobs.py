@@ -81,3 +81,30 @@ def test_new_device_retention_matches_sql(spark, data_root, sf):
     folder = f"{data_root}/{sf}"
     assert assert_same(devices.new_device_retention_job(spark, folder), folder,
                        devices.NEW_DEVICE_RETENTION_SQL) > 0
+
+
+def test_region_rules_by_hand(spark):
+    from pyspark.sql import functions as F
+    from apptrail.config import RunConfig
+
+    def log(seq, did, adid, city, submit):
+        return (seq, did, adid, city, submit, 20240313)
+    # made-up devices: d1 and d2 share advertising id a1 (d1 is earlier); d3 has two ids;
+    # d4 appears only in the snapshot with a six-digit city
+    rows = [log(1, "d1", "a1", "110101", 100), log(2, "d2", "a1", "220202", 200),
+            log(3, "d3", "a2", "330303", 50), log(4, "d3", "a3", "440404", 60)]
+    app_log = spark.createDataFrame(rows, "seq long, did string, adid string, city string, "
+                                          "submit long, dt int").select(
+        "seq", F.struct(F.col("did"), F.col("adid")).alias("uid"),
+        F.struct(F.col("city")).alias("geo_info"), F.struct(F.col("submit")).alias("log_time"), "dt")
+    snap = spark.createDataFrame([("d2", "550505"), ("d4", "660606"), ("d5", "unknown")],
+                                 "did string, city string").select(
+        F.struct("did").alias("uid"), F.struct("city").alias("geo_info"),
+        F.lit(20240312).alias("dt"))
+    clients = spark.createDataFrame(
+        [("c1", "d1", "1", "0"), ("c2", "d2", "1", "0"), ("c3", "d3", "2", "1"),
+         ("c4", "d4", "2", "2"), ("c5", "d5", "1", "0")], "cid string, did string, os string, cid_type string")
+    got = sorted((r.cid, r.tag) for r in regions.region_targets(app_log, snap, clients,
+                                                                 RunConfig()).collect())
+    assert got == [("c1", "1101"), ("c2", "550505"), ("c3", "3303"), ("c3", "4404"),
+                   ("c4", "660606")]
