@@ -108,3 +108,23 @@ def test_region_rules_by_hand(spark):
                                                                  RunConfig()).collect())
     assert got == [("c1", "1101"), ("c2", "550505"), ("c3", "3303"), ("c3", "4404"),
                    ("c4", "660606")]
+
+
+def test_registered_runs_expire_from_the_catalog(spark, scratch):
+    import uuid
+    table = f"runs_{uuid.uuid4().hex[:8]}"
+    path = f"{scratch}/runs"
+    for day in ("20240101001", "20240105001"):
+        spark.createDataFrame([("d1", 1)], "did string, label int").write.parquet(
+            f"{path}/task_id={day}")
+    spark.sql(f"CREATE TABLE {table} (did string, label int, task_id string) USING parquet "
+              f"PARTITIONED BY (task_id) LOCATION '{path}'")
+    for day in ("20240101001", "20240105001"):
+        publish.register_partition(spark, table, day, f"{path}/task_id={day}")
+    assert spark.table(table).count() == 2
+    ledger = spark.createDataFrame(
+        [(1, table, "20240101001", "s", "e"), (1, table, "20240105001", "s", "e")],
+        "service_id int, table_name string, task_id string, start_time string, end_time string")
+    dropped = publish.drop_expired_partitions(spark, table, publish.expired_runs(ledger, 20240106))
+    assert dropped == 1
+    assert [r.task_id for r in spark.table(table).select("task_id").collect()] == ["20240105001"]
