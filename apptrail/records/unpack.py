@@ -139,7 +139,9 @@ def avro_varint(n: Column) -> Column:
     parts = []
     for k in range(10):
         rest = F.shiftrightunsigned(z, 7 * k)
-        more = F.shiftrightunsigned(z, 7 * (k + 1)) != 0
+        # shift distances are taken modulo 64, so the tenth group is tested without a shift:
+        # nothing follows it
+        more = F.lit(False) if 7 * (k + 1) >= 64 else F.shiftrightunsigned(z, 7 * (k + 1)) != 0
         byte = rest.bitwiseAND(0x7F).bitwiseOR(F.when(more, F.lit(0x80)).otherwise(F.lit(0)))
         keep = F.lit(True) if k == 0 else rest != 0
         parts.append(F.when(keep, F.lpad(F.hex(byte), 2, "0")).otherwise(F.lit("")))

@@ -199,3 +199,24 @@ def test_distributed_greedy_matches_sequential_cut(spark, chunk):
         cut = _sequential_cut(sizes, 3, 25)
         expected = {b: cut.count(b) for b in set(cut)}
         assert got[topic] == expected
+
+
+def test_native_and_python_avro_encoders_agree(spark):
+    import random
+    from apptrail.records.unpack import encode_avro
+    rnd = random.Random(7)
+    schema = [("s", "string"), ("i", "int"), ("l", "long")]
+    edge_longs = [0, -1, 1, 63, 64, -64, -65, 2**31 - 1, -2**31, 2**62, -2**63, 2**63 - 1]
+    rows = []
+    for n in range(200):
+        text = "".join(rnd.choice(["a", "é", "中", "\u0000", " ", "😀"]) for _ in range(rnd.randint(0, 9)))
+        rows.append((text, rnd.randint(-2**31, 2**31 - 1),
+                     edge_longs[n] if n < len(edge_longs) else rnd.randint(-2**63, 2**63 - 1)))
+    df = spark.createDataFrame(rows, "s string, i int, l long")
+    got = [bytes(r.record) for r in encode_avro(df, schema).orderBy("l", "i", "s").collect()]
+    ordered = sorted(rows, key=lambda r: (r[2], r[1], r[0]))
+    expected = [wire.encode_avro_record({"s": s, "i": i, "l": v}, schema) for s, i, v in ordered]
+    assert got == expected
+    body = b"".join(expected)
+    records, err = wire.decode_avro_body(body, schema)
+    assert err is None and [(r["s"], r["i"], r["l"]) for r in records] == ordered
