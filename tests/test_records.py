@@ -220,3 +220,56 @@ def test_native_and_python_avro_encoders_agree(spark):
     body = b"".join(expected)
     records, err = wire.decode_avro_body(body, schema)
     assert err is None and [(r["s"], r["i"], r["l"]) for r in records] == ordered
+
+
+def _log_record_class():
+    from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
+    fd = descriptor_pb2.FileDescriptorProto(name="applog_test.proto", package="applogtest",
+                                            syntax="proto3")
+    T = descriptor_pb2.FieldDescriptorProto
+
+    def message(name, fields):
+        m = fd.message_type.add(name=name)
+        for fname, num, ftype, tname in fields:
+            f = m.field.add(name=fname, number=num, type=ftype, label=T.LABEL_OPTIONAL)
+            if tname:
+                f.type_name = f".applogtest.{tname}"
+    message("Uid", [("did", 1, T.TYPE_STRING, None), ("uuid", 2, T.TYPE_STRING, None),
+                    ("adid", 3, T.TYPE_STRING, None)])
+    message("Geo", [("city", 1, T.TYPE_STRING, None)])
+    message("LogTime", [("submit", 1, T.TYPE_INT64, None)])
+    message("Phone", [("os", 1, T.TYPE_INT32, None)])
+    message("App", [("channel", 1, T.TYPE_STRING, None), ("app_name", 2, T.TYPE_INT32, None)])
+    message("Record", [("uid", 1, T.TYPE_MESSAGE, "Uid"), ("event", 2, T.TYPE_INT32, None),
+                       ("geo_info", 3, T.TYPE_MESSAGE, "Geo"),
+                       ("log_time", 4, T.TYPE_MESSAGE, "LogTime"),
+                       ("phone_meta", 5, T.TYPE_MESSAGE, "Phone"),
+                       ("app_meta", 6, T.TYPE_MESSAGE, "App")])
+    pool = descriptor_pool.DescriptorPool()
+    pool.Add(fd)
+    return message_factory.GetMessageClass(pool.FindMessageTypeByName("applogtest.Record"))
+
+
+def test_log_decoder_agrees_with_protobuf_library():
+    import random
+    Record = _log_record_class()
+    rnd = random.Random(11)
+    expected, value = [], b""
+    for _ in range(300):
+        rec = Record()
+        fields = dict(wire.LOG_DEFAULTS)
+        if rnd.random() < 0.9:
+            fields["did"] = rec.uid.did = rnd.choice(["", "3ce5b2c8f15c2a30", "ÄÖ-é", "A" * 40])
+            fields["adid"] = rec.uid.adid = rnd.choice(["", "00000000-0000-0000-0000-000000000000"])
+        fields["event"] = rec.event = rnd.choice([0, 4, 37, -5, 2**31 - 1])
+        if rnd.random() < 0.7:
+            fields["city"] = rec.geo_info.city = rnd.choice(["", "110101"])
+        fields["submit"] = rec.log_time.submit = rnd.choice([0, 1710374400, -1, 2**62])
+        fields["os"] = rec.phone_meta.os = rnd.choice([0, 1, 2, -2**31])
+        fields["channel"] = rec.app_meta.channel = rnd.choice(["", "huawei", "promo,spring", "HuaWei "])
+        fields["app_name"] = rec.app_meta.app_name = rnd.choice([0, 1, 3])
+        body = rec.SerializeToString()
+        value += wire.write_varint(len(body)) + body
+        expected.append(fields)
+    records, err = wire.decode_log_value(value)
+    assert err is None and records == expected
