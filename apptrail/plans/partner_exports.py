@@ -140,3 +140,17 @@ WITH {_ACTIVATIONS_SQL}
 SELECT did, submit, adid FROM firstrow
 WHERE adid IS NOT NULL AND adid <> '00000000-0000-0000-0000-000000000000'
 """
+
+BUILD_CALLBACKS_SQL = f"""
+WITH a AS ({CALLBACK_ACTIVATIONS_SQL}),
+enc AS (
+  SELECT did, submit,
+         array_to_string(list_transform(string_split(adid, ''), lambda c:
+           CASE WHEN regexp_full_match(c, '[A-Za-z0-9_.*-]') THEN c
+                WHEN c = ' ' THEN '+'
+                ELSE regexp_replace(upper(hex(encode(c))), '(..)', '%\\1', 'g') END), '') AS cb
+  FROM a)
+SELECT did, 'https://conv.example/track?event_type=7&event_time=' || CAST(submit * 1000 AS VARCHAR)
+       || '&callback=' || cb AS url
+FROM enc
+"""

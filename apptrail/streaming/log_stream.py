@@ -176,3 +176,11 @@ def archive_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(paths.output).select(
         "topic", "partition", "offset", "timestamp", "key_text", "value", "day")
 
+
+
+ARCHIVE_MESSAGES_SQL = """
+SELECT topic, partition, "offset", timestamp,
+       CASE WHEN key IS NOT NULL THEN decode(key) END AS key_text, value,
+       CAST(strftime(timestamp, '%Y%m%d') AS INTEGER) AS day
+FROM log_messages
+"""

@@ -150,6 +150,7 @@ def test_callbacks_form_encoding(spark, sf_mid):
     (offsets.stream_offset_bounds_job, offsets.STREAM_OFFSET_BOUNDS_SQL),
     (pe.pack_screening_requests_job, pe.PACK_SCREENING_REQUESTS_SQL),
     (pe.pack_json_batches_job, pe.PACK_JSON_BATCHES_SQL),
+    (pe.build_callbacks_job, pe.BUILD_CALLBACKS_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_exports_match_sql(spark, data_root, sf, job, sql):
@@ -273,3 +274,11 @@ def test_log_decoder_agrees_with_protobuf_library():
         expected.append(fields)
     records, err = wire.decode_log_value(value)
     assert err is None and records == expected
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_archive_matches_sql(spark, data_root, sf):
+    from apptrail.streaming import log_stream
+    folder = f"{data_root}/{sf}"
+    assert assert_same(log_stream.archive_messages_job(spark, folder), folder,
+                       log_stream.ARCHIVE_MESSAGES_SQL) > 0
