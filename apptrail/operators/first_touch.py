@@ -54,11 +54,13 @@ def eligible_events(records: DataFrame, ts_col: str, event: Column | None = None
 
 
 def fact_uuid() -> Column:
+    """Id of a fact, determined by its create time, OS, channel, device and app."""
     return uuid_of(F.col("create_time"), F.col("os"), F.col("channel"), F.col("userdid"),
                    F.col("app_name"))
 
 
 def facts_columns(correct_channel: bool) -> list[str]:
+    """Output columns of the facts, with or without channel correction."""
     if correct_channel:
         return ["create_time", "uuid", "os", "channel", "userdid", "app_name"]
     return ["did", "create_time", "os", "channel", "app_name"]

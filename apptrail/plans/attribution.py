@@ -18,12 +18,14 @@ from ..sources.tables import flat_log, read_table
 
 
 def log_events(app_log: DataFrame) -> DataFrame:
+    """Eligible attribution events of the stored log, in flat columns."""
     rows = flat_log(app_log, "did", "event", "submit", "os", "channel", "app_name",
                     "arrival_ts", "seq").where(F.col("did").isNotNull())
     return eligible_events(rows, ts_col="arrival_ts", event=F.col("event").try_cast("int"))
 
 
 def backfill_facts(app_log: DataFrame) -> DataFrame:
+    """Acquisition facts of the whole stored log under the first-touch rule."""
     return first_touch_batch(log_events(app_log), LOG_ORDER, correct_channel=True)
 
 

@@ -68,6 +68,7 @@ def latest_os(app_log: DataFrame) -> DataFrame:
 
 
 def refresh_client_os(push_clients: DataFrame, app_log: DataFrame) -> DataFrame:
+    """Push clients with the OS of their device's latest log row; others unchanged."""
     changes = latest_os(app_log)
     return keyed.update_columns(push_clients.select("cid", "did", "os", "cid_type"), changes,
                                 "did", {"os": "new_os"})

@@ -19,6 +19,7 @@ from .validation import validate_answers
 
 
 def identity_groups(app_log: DataFrame, account_devices: DataFrame) -> DataFrame:
+    """Each device with the smallest device id of its linked group."""
     log_ids = app_log.select(F.col("uid.did").alias("did"), F.col("uid.adid").alias("adid"))
     nodes = (log_ids.select("did").unionByName(account_devices.select("did"))
              .where(valid_id(F.col("did"))).distinct())

@@ -27,6 +27,7 @@ ORDER = ["queue_id", "queue_offset", "record_index"]
 
 
 def netflow_records(relay_messages: DataFrame) -> DataFrame:
+    """Network records of the relay bodies, keyed by message id and topic."""
     return unpack_avro(relay_messages, keys=("msg_id", "topic"))
 
 

@@ -27,6 +27,7 @@ BATCH_SIZE = 100
 
 
 def screening_requests(app_log: DataFrame, run_day: int, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Request bodies listing the day's logged-in user ids, sorted, in batches."""
     ids = (scan_days(app_log, run_day).select(F.col("uid.uuid").alias("id"))
            .where(F.col("id").isNotNull() & (F.col("id") != "")).distinct())
     ranked = row_positions(ids, ["id"]).withColumn("batch_no", F.floor(F.col("pos") / batch_size))
@@ -55,6 +56,7 @@ def activations(device_daily: DataFrame, app_log: DataFrame, run_day: int) -> Da
 
 
 def conversion_reports(acts: DataFrame, batch_size: int = BATCH_SIZE) -> DataFrame:
+    """Conversion-report bodies of the activations, sorted by time and hashed id, in batches."""
     entries = acts.select(F.col("submit").alias("action_time"),
                           md5_hex(F.col("did")).alias("user_id"), "os")
     ranked = (row_positions(entries, ["action_time", "user_id"])
@@ -68,6 +70,7 @@ def conversion_reports(acts: DataFrame, batch_size: int = BATCH_SIZE) -> DataFra
 
 def callback_urls(acts: DataFrame, base_url: str = "https://conv.example/track",
                   event_type: int = 7) -> DataFrame:
+    """One conversion callback URL per activation with a usable advertising id."""
     usable = acts.where(F.col("adid").isNotNull() & (F.col("adid") != TRACKING_OFF_ADID))
     url = F.concat(F.lit(f"{base_url}?event_type={event_type}&event_time="),
                    (F.col("submit") * 1000).cast("string"),

@@ -83,6 +83,7 @@ def record_run(spark: SparkSession, ledger_path: str, service_id: int, table_nam
 
 
 def run_outcome(spark: SparkSession, service_id: int, table_name: str, run: dict) -> DataFrame:
+    """The one-row outcome of a run: service, table, run id, rows and status."""
     status = "published" if run["rows"] else "empty"
     return spark.createDataFrame([(service_id, table_name, run["task_id"], run["rows"], status)],
                                  RESULT_SCHEMA)

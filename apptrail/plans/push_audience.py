@@ -54,12 +54,14 @@ def label_column(rules) -> Column:
 
 
 def cohort_inputs(spark: SparkSession, folder: str) -> CohortInputs:
+    """The five tables the cohorts read, from a folder of warehouse tables."""
     return CohortInputs(*(read_table(spark, folder, t) for t in
                           ("app_log", "device_daily", "registrations", "account_devices",
                            "sign_ins")))
 
 
 def push_labels(flags: DataFrame, rules=CODED_RULES) -> DataFrame:
+    """Each flagged device with the label of the first matching rule."""
     return flags.select("did", label_column(rules).alias("label"))
 
 

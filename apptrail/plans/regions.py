@@ -20,6 +20,7 @@ from ..sources.tables import read_table, scan_days
 
 
 def first_located(app_log: DataFrame, day: int) -> DataFrame:
+    """Per advertising id, the device and four-character city of its earliest located row."""
     rows = scan_days(app_log, day).where(
         F.col("geo_info.city").isNotNull() & (F.col("geo_info.city") != ""))
     first = (rows.groupBy(F.col("uid.adid").alias("adid"))
@@ -30,6 +31,7 @@ def first_located(app_log: DataFrame, day: int) -> DataFrame:
 
 
 def snapshot_cities(device_daily: DataFrame, day: int) -> DataFrame:
+    """Distinct devices and known cities of one snapshot day."""
     return (scan_days(device_daily, day)
             .where(F.col("geo_info.city").isNotNull() & (F.col("geo_info.city") != "unknown"))
             .select(F.col("uid.did").alias("did"), F.col("geo_info.city").alias("city"))
@@ -51,6 +53,7 @@ def region_rows(app_log: DataFrame, device_daily: DataFrame, push_clients: DataF
 
 
 def region_targets(app_log, device_daily, push_clients, cfg: RunConfig) -> DataFrame:
+    """Push clients with their region tag."""
     return region_rows(app_log, device_daily, push_clients, cfg).select(
         "cid", "cid_type", "os", "tag")
 

@@ -36,6 +36,7 @@ def profiles(store: DataFrame) -> DataFrame:
 
 
 def profile_keys(registrations: DataFrame) -> DataFrame:
+    """Profile row keys of the accounts."""
     return registrations.select(cells.profile_key(F.col("id")).alias("row_key"))
 
 

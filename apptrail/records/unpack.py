@@ -149,6 +149,7 @@ def avro_varint(n: Column) -> Column:
 
 
 def avro_field(c: Column, kind: str) -> Column:
+    """Avro binary encoding of one field as a native expression."""
     if kind == "string":
         raw = F.encode(c, "UTF-8")
         return F.concat(avro_varint(F.octet_length(raw)), raw)

@@ -10,6 +10,7 @@ headerless Avro binary records concatenated back to back.
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Sequence
 
 
@@ -49,10 +50,12 @@ def write_varint(n: int) -> bytes:
 
 
 def zigzag_decode(n: int) -> int:
+    """Signed value of a zigzag-encoded integer."""
     return (n >> 1) ^ -(n & 1)
 
 
 def zigzag_encode(n: int) -> int:
+    """Zigzag encoding of a signed 64-bit integer."""
     return (n << 1) ^ (n >> 63)
 
 
@@ -184,6 +187,7 @@ def _read_avro_long(buf: bytes, pos: int, end: int) -> tuple[int, int]:
 
 def decode_avro_record(buf: bytes, pos: int, end: int,
                        schema: Sequence[tuple[str, str]]) -> tuple[dict, int]:
+    """One record at ``pos``; returns the record and the position after it."""
     rec = {}
     for name, kind in schema:
         if kind in ("string", "bytes"):
@@ -208,7 +212,6 @@ def decode_avro_record(buf: bytes, pos: int, end: int,
             rec[name] = buf[pos] == 1
             pos += 1
         elif kind in ("float", "double"):
-            import struct
             size = 4 if kind == "float" else 8
             if pos + size > end:
                 raise Malformed(f"{name} overruns the body")
@@ -245,7 +248,6 @@ def encode_avro_record(rec: dict, schema: Sequence[tuple[str, str]]) -> bytes:
         elif kind == "boolean":
             out.append(1 if v else 0)
         elif kind in ("float", "double"):
-            import struct
             out += struct.pack("<f" if kind == "float" else "<d", v)
         else:
             raise ValueError(f"unsupported Avro type {kind}")

@@ -28,6 +28,7 @@ def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame],
 
 
 def tables_with_property(spark: SparkSession, database: str, key: str, value: str) -> list[str]:
+    """Tables of ``database`` whose property ``key`` equals ``value``."""
     names = []
     for t in spark.catalog.listTables(database):
         if t.isTemporary:
@@ -47,6 +48,7 @@ def data_bytes(spark: SparkSession, location: str) -> int:
 
 
 def table_location(spark: SparkSession, table: str) -> str:
+    """Storage location of a catalog table."""
     rows = spark.sql(f"DESCRIBE TABLE EXTENDED {table}").collect()
     for r in rows:
         if r.col_name == "Location":

@@ -19,6 +19,7 @@ WAREHOUSE_TABLES = (
 
 
 def table_path(folder: str, name: str) -> str:
+    """Location of a warehouse table in a folder."""
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 

@@ -122,6 +122,7 @@ def _existing_ids(spark: SparkSession, facts_dir: str, batch_id: int, key: str):
 
 
 def attribution_facts(spark: SparkSession, paths: StreamPaths, correct_channel: bool = True):
+    """Facts written by the attribution query."""
     return spark.read.parquet(f"{paths.output}/facts").select(*facts_columns(correct_channel))
 
 

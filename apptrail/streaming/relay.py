@@ -25,6 +25,7 @@ STATS_COLUMNS = ["topic", "time", "count", "bytes", "borngap", "storegap"]
 
 
 def forward_rows(messages: DataFrame, partitions: int = 3) -> DataFrame:
+    """Rows to publish: body unchanged, null key, round-robin target partition."""
     return messages.select(
         "msg_id", "topic",
         F.pmod(F.col("queue_offset") + 1, F.lit(partitions)).cast("int").alias("partition"),
