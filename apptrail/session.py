@@ -31,6 +31,8 @@ def build_session(master: str | None = None, app_name: str = "apptrail",
         # disk instead of the executor heap, so it can grow with the number of devices.
         "spark.sql.streaming.stateStore.providerClass":
             "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        # Each micro-batch commit uploads only the state change log, not state snapshots.
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     }
     if shuffle_partitions:
         settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
