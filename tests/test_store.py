@@ -40,3 +40,20 @@ def test_put_get_delete_scenario(spark):
     compacted = cells.compact(st)
     assert cells.compact(compacted).exceptAll(compacted).count() == 0
     assert compacted.where(F.col("qualifier") == "username").count() == 3
+
+
+def test_lookup_miss_forms(spark):
+    from apptrail.operators import cells
+    store = spark.createDataFrame([("user-1", "information", "age", "30", 1),
+                                   ("user-1", "contact", "age", "31", 1)],
+                                  "row_key string, family string, qualifier string, "
+                                  "value string, version long")
+    keys = spark.createDataFrame([("user-1",), ("user-2",)], "row_key string")
+
+    def view(**kw):
+        return {r.row_key: r.json for r in cells.rows_as_json(store, keys, **kw).collect()}
+    # the same qualifier in two families: the greater family name wins
+    assert view()["user-1"] == '{"id":"user-1","age":"30","isHit":"true"}'
+    assert view(miss="null")["user-2"] is None
+    assert view(miss="id")["user-2"] == '{"id":"user-2"}'
+    assert view(hit_field=None)["user-1"] == '{"id":"user-1","age":"30"}'
