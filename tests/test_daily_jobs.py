@@ -128,3 +128,17 @@ def test_registered_runs_expire_from_the_catalog(spark, scratch):
     dropped = publish.drop_expired_partitions(spark, table, publish.expired_runs(ledger, 20240106))
     assert dropped == 1
     assert [r.task_id for r in spark.table(table).select("task_id").collect()] == ["20240105001"]
+
+
+def test_md5_digests_match_known_vectors(spark):
+    import hashlib
+    from pyspark.sql import functions as F
+    from apptrail.functions.text import md5_hex
+    # RFC 1321 test vectors, plus made-up ids with non-ASCII text and a trailing space
+    ids = ["", "a", "abc", "message digest", "ÄÖ-设备", "HuaWei "]
+    got = {r.i: r.d for r in spark.createDataFrame([(i,) for i in ids], "i string")
+           .select("i", md5_hex(F.col("i")).alias("d")).collect()}
+    assert got[""] == "d41d8cd98f00b204e9800998ecf8427e"
+    assert got["abc"] == "900150983cd24fb0d6963f7d28e17f72"
+    assert got["message digest"] == "f96b697d7cb7938d525a2f31aaf161d0"
+    assert all(got[i] == hashlib.md5(i.encode("utf-8")).hexdigest() for i in ids)
