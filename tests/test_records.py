@@ -282,3 +282,25 @@ def test_archive_matches_sql(spark, data_root, sf):
     folder = f"{data_root}/{sf}"
     assert assert_same(log_stream.archive_messages_job(spark, folder), folder,
                        log_stream.ARCHIVE_MESSAGES_SQL) > 0
+
+
+def test_decoders_never_raise_on_garbage():
+    import random
+    rnd = random.Random(3)
+    good = _log_record("d1", 36, 1710374400, "huawei", "110000")
+    avro_good = wire.encode_avro_record(
+        {"C_TIME": "2024-03-01 00:00:00", "C_PCODE": "11", "C_NODEIP": 1, "C_PROTOCOL": 6,
+         "C_SIP": 2, "C_DIP": 3, "C_DOMAIN": "a.example"}, NETFLOW_SCHEMA)
+    # made-up corrupt values: random bytes, truncations and single-byte flips of good records
+    samples = [bytes(rnd.getrandbits(8) for _ in range(rnd.randint(0, 64))) for _ in range(3000)]
+    for base in (good, avro_good):
+        samples += [base[:k] for k in range(len(base))]
+        for _ in range(500):
+            b = bytearray(base * 2)
+            b[rnd.randrange(len(b))] = rnd.getrandbits(8)
+            samples.append(bytes(b))
+    for value in samples:
+        records, err = wire.decode_log_value(value)
+        assert err is None or isinstance(err[1], str)
+        records, err = wire.decode_avro_body(value, NETFLOW_SCHEMA)
+        assert err is None or isinstance(err[1], str)
