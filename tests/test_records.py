@@ -304,3 +304,19 @@ def test_decoders_never_raise_on_garbage():
         assert err is None or isinstance(err[1], str)
         records, err = wire.decode_avro_body(value, NETFLOW_SCHEMA)
         assert err is None or isinstance(err[1], str)
+
+
+def test_positions_with_a_hot_key(spark):
+    from apptrail.operators.ranking import row_positions
+    # a third of the rows share one order key
+    df = spark.range(3000).select(
+        F.when(F.col("id") % 3 == 0, F.lit(7)).otherwise(F.col("id")).alias("k"),
+        (F.col("id") % 2).cast("string").alias("g"))
+    ranked = row_positions(df, ["k"], partition_by=["g"], slices=5)
+    for r in ranked.groupBy("g").agg(F.count("*").alias("n"), F.count_distinct("pos").alias("d"),
+                                     F.min("pos").alias("lo"), F.max("pos").alias("hi")).collect():
+        assert r.n == r.d == r.hi + 1 and r.lo == 0
+    # positions follow the order: every row of key 7 sits between smaller and larger keys
+    rows = ranked.where(F.col("g") == "0").orderBy("pos").select("k").collect()
+    keys = [r.k for r in rows]
+    assert keys == sorted(keys)
