@@ -142,3 +142,30 @@ def test_md5_digests_match_known_vectors(spark):
     assert got["abc"] == "900150983cd24fb0d6963f7d28e17f72"
     assert got["message digest"] == "f96b697d7cb7938d525a2f31aaf161d0"
     assert all(got[i] == hashlib.md5(i.encode("utf-8")).hexdigest() for i in ids)
+
+
+def test_first_located_with_hot_adid_matches_brute_force(spark):
+    import random
+    from pyspark.sql import functions as F
+    rnd = random.Random(9)
+    zero = "00000000-0000-0000-0000-000000000000"
+    # made-up log rows: a third carry the tracking-off id, some adids and dids are null
+    rows = []
+    for seq in range(1200):
+        adid = zero if seq % 3 == 0 else rnd.choice([None, "a1", "a2", "a3", f"x{seq % 40}"])
+        did = rnd.choice([None, f"d{rnd.randint(0, 80)}"])
+        city = rnd.choice(["", "110101", "220202", "330303", None])
+        rows.append((seq, did, adid, city, rnd.choice([None, rnd.randint(0, 50)]), 20240313))
+    df = spark.createDataFrame(rows, "seq long, did string, adid string, city string, "
+                                     "submit long, dt int").select(
+        "seq", F.struct("did", "adid").alias("uid"), F.struct("city").alias("geo_info"),
+        F.struct("submit").alias("log_time"), "dt")
+    got = sorted((r.did or "", r.city) for r in regions.first_located(df, 20240313).collect())
+    best = {}
+    for seq, did, adid, city, submit, _ in rows:
+        if city in (None, ""):
+            continue
+        key = ((submit is not None, submit or 0), (did is not None, did or ""), city)
+        if adid not in best or key < best[adid][0]:
+            best[adid] = (key, did, city[:4])
+    assert got == sorted((d or "", c) for _, d, c in best.values())
