@@ -7,8 +7,8 @@ by a huge number of nodes is reduced map-side), every node takes the smallest la
 hubs, and then every node jumps to its label's label (pointer jumping), which roughly halves
 the remaining distance to the component minimum each round. Labels only ever decrease and
 stay inside the component; at the fixpoint every node carries the smallest node id of its
-component. Each round's labels are written to a table in the checkpoint folder, so the lineage
-stays one round deep and a lost executor recomputes at most one round.
+component. Each half round is written once to a table in the checkpoint folder and the one before
+is deleted, so a lost executor recomputes at most half a round and the disk holds one round.
 """
 
 from __future__ import annotations
@@ -16,7 +16,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ..sources.sinks import materialize
+from ..sources.sinks import materialize, release
 
 
 def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "did",
@@ -30,19 +30,22 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "did",
     labels = materialize(nodes.select(node).distinct().withColumn("label", F.col(node)),
                          "component_labels")
     while True:
-        hub_min = (edges.join(labels, node).groupBy(hub).agg(F.min("label").alias("hub_label")))
-        via_hub = (edges.join(hub_min, hub).groupBy(node)
-                   .agg(F.min("hub_label").alias("cand")))
-        stepped = (labels.join(via_hub, node, "left")
-                   .select(node, F.col("label").alias("__old"),
-                           F.least("label", F.coalesce("cand", "label")).alias("label")))
-        target = stepped.select(F.col(node).alias("__t"), F.col("label").alias("__tl"))
-        jumped = (stepped.join(target, stepped["label"] == target["__t"], "left")
-                  .select(node, F.least("label", F.coalesce("__tl", "label")).alias("label"),
-                          "__old"))
-        written = materialize(jumped.select(node, "label",
-                                            (F.col("label") != F.col("__old")).alias("changed")),
-                              "component_labels")
-        labels = written.select(node, "label")
-        if written.where(F.col("changed")).limit(1).count() == 0:
+        hub_min = edges.join(labels, node).groupBy(hub).agg(F.min("label").alias("hub_label"))
+        via_hub = edges.join(hub_min, hub).groupBy(node).agg(F.min("hub_label").alias("cand"))
+        stepped = materialize(
+            labels.join(via_hub, node, "left")
+            .select(node, F.col("label").alias("old"),
+                    F.least("label", F.coalesce("cand", "label")).alias("label")),
+            "component_step")
+        # Few labels are left after the first rounds, each with many nodes: one row per label.
+        target = (stepped.join(stepped.select(F.col("label").alias(node)).distinct(), node)
+                  .select(F.col(node).alias("label"), F.col("label").alias("next")))
+        following = materialize(
+            stepped.join(target, "label", "left")
+            .select(node, F.least("label", F.coalesce("next", "label")).alias("label"), "old"),
+            "component_labels")
+        release(labels, stepped)
+        labels = following
+        if labels.where(F.col("label") != F.col("old")).isEmpty():
+            release(edges)
             return labels.select(node, F.col("label").alias(out))

@@ -2,10 +2,16 @@
 
 from __future__ import annotations
 
+import weakref
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from ..session import new_work_dir
+
+#: Folder of each table that `materialize` wrote in this process, by the frame that reads it.
+_WRITTEN: dict[int, tuple[weakref.ref, str]] = {}
+
 
 def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
                   mode: str = "overwrite", sort_by: Sequence[str] = ()) -> DataFrame:
@@ -32,7 +38,21 @@ def materialize(df: DataFrame, name: str) -> DataFrame:
     RDD checkpoint runs its input a second time to save it), and the files live in the shared
     folder the cluster names, so a lost executor never forces recomputation of the input.
     """
-    from ..session import new_work_dir
     path = new_work_dir(df.sparkSession, name)
     df.write.parquet(path)
-    return df.sparkSession.read.parquet(path)
+    out = df.sparkSession.read.parquet(path)
+    _WRITTEN[id(out)] = (weakref.ref(out), path)
+    return out
+
+
+def release(*tables: DataFrame) -> None:
+    """Delete the files of tables that `materialize` returned, once nothing reads them any more.
+
+    Frames that come from elsewhere are left alone, so callers need not know where one is from.
+    """
+    for df in tables:
+        made, path = _WRITTEN.pop(id(df), (None, None))
+        if made is not None and made() is df:
+            target = df.sparkSession._jvm.org.apache.hadoop.fs.Path(path)
+            conf = df.sparkSession._jsc.hadoopConfiguration()
+            target.getFileSystem(conf).delete(target, True)
