@@ -1,9 +1,9 @@
 """License mentions in whole texts, by a positional index of rare licence words.
 
-Each licence phrase is a template of words. Its anchor is the template word that fewest documents
-hold, measured over the whole corpus. Only documents with an anchor are cut into words; every
-anchor there proposes the place where its template would begin, and the template's other words
-are checked at their relative positions. A short mandatory phrase that stands whole is a base
+Each licence phrase is a template of words. Its anchors are the template words that fewest
+documents hold, measured over the whole corpus. Only documents with an anchor are cut into words;
+every anchor there proposes the place where its template would begin, and the template's other
+words are checked at their relative positions. A short mandatory phrase that stands whole is a base
 mention; a longer template counts when enough of its words stand in place, so that licence texts
 with small changes are found too. Everything runs as built-in column functions.
 """
@@ -36,6 +36,8 @@ TEMPLATES = {
     "all rights reserved": "all-rights-reserved",
 }
 PRESENT = 0.8
+#: Rarest words of a longer template that are looked up.
+TEMPLATE_ANCHORS = 3
 SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 CAPITALS, SMALL = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
@@ -87,9 +89,11 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     held = document_counts(docs, [words for words, _, _ in wanted])
     places, anchors = [], set()
     for words, label, base in wanted:
-        anchor = min(words, key=lambda word: (held[word], -len(word), word))
-        anchors.add(anchor)
-        found = _proposed(words, label, base, anchor)
+        rare = sorted({*words}, key=lambda word: (held[word], -len(word), word))
+        # A whole phrase has all its words; a changed licence text may lack any one of them.
+        rare = rare[:1] if base else [word for word in rare if held[word]][:TEMPLATE_ANCHORS]
+        anchors |= {*rare}
+        found = F.array_distinct(F.concat(*(_proposed(words, label, base, anchor) for anchor in rare or words[:1])))
         places.append(F.filter(found, lambda place: place["share"] >= F.when(
             place["base"], 1.0).otherwise(present)))
     lowered = F.lower("text")
