@@ -12,7 +12,7 @@ orders of the shingles, and only pairs that pass all of them are verified on the
 A large family of near copies would still give all its pairs. So every set is first compared with
 one hub, the member of its lists that has the fewest shingles of its own. What this links is one
 component, and only pairs between different components are looked at after that, with a bound
-on their overlap from the shingles that each has alone. No pair that could link is left out.
+on their overlap from the place of the first shared shingle. No pair that could link is left out.
 """
 
 from __future__ import annotations
@@ -143,15 +143,17 @@ def _components(links: DataFrame) -> DataFrame:
 
 def similar_sets(sets: DataFrame, percent: int) -> DataFrame:
     """`(set, group)` of each set that is linked with another; sets are named by `(a, b)`."""
-    lists = sets.select(F.struct("a", "b").alias("set"), "n", "own", F.explode("prefix").alias("token"))
+    lists = sets.select(F.struct("a", "b").alias("set"), "n", "own", F.posexplode("prefix").alias("before", "token"))
     hubs = lists.groupBy("token").agg(F.min(F.struct(F.col("own") / F.col("n"), "set")).alias("hub"))
     first = (lists.join(hubs, "token").groupBy(F.col("set").alias("x")).agg(F.min("hub").alias("hub"))
              .select("x", F.col("hub")["set"].alias("y")).where("x != y"))
     links = materialize(_verified(first, sets, percent), "jaccard_links")
     grouped = _components(links)
     lists = (lists.join(grouped, "set", "left").withColumn("group", F.coalesce("group", "set")))
-    x, y = (lists.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("set", "n", "own", "group"))) for side in "xy")
-    overlap = F.least(F.col("x_n") - F.col("x_own"), F.col("y_n") - F.col("y_own"))
+    # At the first shingle that two sets share in this order, all their overlap lies from there on.
+    lists = lists.withColumn("rest", F.col("n") - F.col("own") - F.col("before"))
+    x, y = (lists.select("token", *(F.col(c).alias(f"{side}_{c}") for c in ("set", "n", "rest", "group"))) for side in "xy")
+    overlap = F.least("x_rest", "y_rest")
     rest = (x.join(y, (x["token"] == y["token"]) & (F.col("x_set") < F.col("y_set")) & (F.col("x_group") != F.col("y_group"))
                    & ((100 + percent) * overlap >= percent * (F.col("x_n") + F.col("y_n"))))
             .select(F.col("x_set").alias("x"), F.col("y_set").alias("y")).distinct())
@@ -186,17 +188,19 @@ def keep_one_of_each(docs: DataFrame, size: int = 5, percent: int = 80) -> DataF
     Texts without words all stay. Of repeated rows one stays.
     """
     linked = materialize(link_documents(docs, size, percent), "jaccard_documents")
-    kept = (linked.where("n_shingles > 0").groupBy("a", "b")
-            .agg(F.min(F.struct("doc_id", "text_hash")).alias("row")).select("row.*"))
-    copies = linked.groupBy("doc_id", "text_hash").agg(F.count("*").alias("copies"), F.max("n_shingles").alias("n"))
-    kept = (kept.withColumnsRenamed({"doc_id": "kept_id", "text_hash": "kept_hash"})
-            .join(copies, F.col("kept_id").eqNullSafe(F.col("doc_id")) & (F.col("kept_hash") == F.col("text_hash")))
-            .select("kept_id", "kept_hash", "copies")
-            .union(copies.where("n = 0").select("doc_id", "text_hash", F.lit(1))))
-    found = docs.join(kept, docs["doc_id"].eqNullSafe(kept["kept_id"]) & (F.xxhash64(docs["text"]) == kept["kept_hash"]))
+    row = F.struct("doc_id", "text_hash")
+    groups = (linked.where("n_shingles > 0").groupBy("a", "b")
+              .agg(F.min(row).alias("kept"), F.count("*").alias("members")).where("members > 1"))
+    marked = (linked.join(groups, ["a", "b"]).groupBy(row.alias("row"), "kept").agg(F.count("*").alias("copies"))
+              .withColumn("stays", F.col("row").eqNullSafe(F.col("kept"))).where("copies > 1 or not stays")
+              .select(F.col("row.doc_id").alias("marked_id"), F.col("row.text_hash").alias("marked_hash"), "stays"))
+    if marked.count() <= BROADCAST_IDS:
+        marked = F.broadcast(marked)
+    found = docs.join(marked, docs["doc_id"].eqNullSafe(marked["marked_id"])
+                      & (F.xxhash64(docs["text"]) == marked["marked_hash"]), "left")
     columns = [docs[name] for name in docs.columns]
-    single = found.where(kept["copies"] == 1).select(*columns)
-    return single.union(found.where(kept["copies"] > 1).select(*columns).dropDuplicates(["doc_id", "text"]))
+    single = found.where(marked["marked_hash"].isNull()).select(*columns)
+    return single.union(found.where(marked["stays"]).select(*columns).dropDuplicates(["doc_id", "text"]))
 
 
 def document_groups(spark: SparkSession, folder: str) -> DataFrame:
