@@ -35,4 +35,5 @@ def form_encode(c: Column) -> Column:
 
 def json_string(c: Column) -> Column:
     """The text as a JSON string literal, quotes and escapes included."""
-    return F.regexp_extract(F.to_json(F.array(c)), r"^\[(.*)\]$", 1)
+    listed = F.to_json(F.array(c))
+    return F.substr(listed, F.lit(2), F.length(listed) - 2)

@@ -31,16 +31,16 @@ def daily_activity(app_log: DataFrame) -> DataFrame:
         F.count_distinct(F.when(uuid != "", uuid)).alias("users"))
 
 
-def approx_reach(app_log: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct devices per day and city (HyperLogLog++).
+def approx_reach(app_log: DataFrame, log_buckets: int = 14) -> DataFrame:
+    """Approximate distinct devices per day and city (HyperLogLog sketches).
 
-    ``rsd`` is the relative standard deviation of the sketch; 0.01 keeps estimates well inside
-    a 5% error. Null and empty cities form one group ``''``.
+    Sketches have ``2 ** log_buckets`` buckets at most: small groups are counted exactly, and 14
+    keeps large ones well inside a 5% error. Null and empty cities form one group ``''``.
     """
     city = F.coalesce(F.col("geo_info.city"), F.lit(""))
     return (app_log.select("dt", city.alias("city"), F.col("uid.did").alias("did"))
             .groupBy("dt", "city")
-            .agg(F.approx_count_distinct("did", rsd).cast("double").alias("devices")))
+            .agg(F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg("did", log_buckets)), F.lit(0)).cast("double").alias("devices")))
 
 
 def quality_report(app_log: DataFrame) -> DataFrame:

@@ -18,6 +18,8 @@ from pyspark.sql import functions as F
 from ..config import AD_CLICK_EVENT, AD_EXPOSURE_EVENT, RunConfig
 from ..functions.json_fields import top_level_text
 from ..operators import cells
+from ..session import new_work_dir
+from ..sources.sinks import write_parquet
 from ..sources.tables import read_table, scan_days
 
 METRIC_FAMILY = "user"
@@ -95,12 +97,12 @@ def user_metrics(user_daily: DataFrame, risk_results: DataFrame, app_log: DataFr
 def metric_rows(store: DataFrame) -> DataFrame:
     """One typed record per metric row ``<userid>_<yyyyMMdd>`` from the latest metric cells."""
     metric = store.where((F.col("family") == METRIC_FAMILY)
-                         & F.col("row_key").rlike("_[0-9]{8}$"))
+                         & F.col("row_key").rlike(r"_[0-9]{8}\z"))
     latest = cells.compact(metric)
     pivot = cells.pivot_cells(latest, {q: (METRIC_FAMILY, q) for q in METRIC_QUALIFIERS})
     return pivot.select(
         "row_key",
-        F.regexp_extract("row_key", r"^(.*)_[0-9]{8}$", 1).alias("userid"),
+        F.regexp_extract("row_key", r"(?s)^(.*)_[0-9]{8}\z", 1).alias("userid"),
         F.substring("row_key", -8, 8).cast("int").alias("day"),
         *METRIC_QUALIFIERS)
 
@@ -142,11 +144,12 @@ def user_risk_backfill_job(spark: SparkSession, folder: str,
 
 
 def user_metrics_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
-    """The metrics store after merging the run day's risk and ad cells."""
-    return user_metrics(read_table(spark, folder, "user_daily"),
-                        read_table(spark, folder, "risk_results"),
-                        read_table(spark, folder, "app_log"),
-                        read_table(spark, folder, "user_cells"), config.run_day)
+    """The metrics store after merging the run day's risk and ad cells, written as a new table."""
+    merged = user_metrics(read_table(spark, folder, "user_daily"),
+                          read_table(spark, folder, "risk_results"),
+                          read_table(spark, folder, "app_log"),
+                          read_table(spark, folder, "user_cells"), config.run_day)
+    return write_parquet(merged, new_work_dir(spark, "user_metrics_store"))
 
 
 def ad_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:

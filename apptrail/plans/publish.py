@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunConfig, days_before
+from ..session import new_work_dir
 from ..sources.tables import read_table
 from . import push_audience
 
@@ -127,7 +128,8 @@ def drop_expired_partitions(spark: SparkSession, table: str, expired: DataFrame)
     Only partitions the catalog lists are touched; the list of expired ids is small (one per
     run) and is read on the driver to issue the statements.
     """
-    ids = [r.task_id for r in expired.where(F.col("expired") & (F.col("table_name") == table))
+    name = table.rsplit(".", 1)[-1].strip("`")
+    ids = [r.task_id for r in expired.where(F.col("expired") & (F.col("table_name") == name))
            .select("task_id").distinct().collect()]
     for task_id in ids:
         spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (task_id='{task_id}')")
@@ -163,6 +165,28 @@ def publish_push_labels(spark: SparkSession, folder: str, ledger_path: str, tabl
     return run_outcome(spark, 1, "push_labels", run)
 
 
+def _labels_of_new_run(spark: SparkSession, folder: str, config: RunConfig, rules) -> DataFrame:
+    """Publish a run over a copy of the ledger and read its partition back."""
+    work = new_work_dir(spark, "push_labels_run")
+    read_table(spark, folder, "run_ledger").write.parquet(f"{work}/run_ledger")
+    run = publish_push_labels(spark, folder, f"{work}/run_ledger", f"{work}/push_labels", config,
+                              rules=rules).first()
+    if run.status == "empty":
+        return spark.createDataFrame([], "did string, label int")
+    return spark.read.parquet(f"{work}/push_labels/task_id={run.task_id}")
+
+
+def push_labels_run_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """The day's push labels as a numbered run: the rows of the partition it wrote."""
+    return _labels_of_new_run(spark, folder, config, push_audience.CODED_RULES)
+
+
+def push_labels_commented_run_job(spark: SparkSession, folder: str,
+                                  config: RunConfig = RunConfig()) -> DataFrame:
+    """The same run under the documented rule set."""
+    return _labels_of_new_run(spark, folder, config, push_audience.COMMENTED_RULES)
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------------
 
 RETAIN_RUNS_SQL = """

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
+from ..session import new_work_dir
 from ..sources.tables import read_table, scan_days
 
 
@@ -76,6 +77,18 @@ def region_targets_job(spark: SparkSession, folder: str, config: RunConfig = Run
     return region_targets(*_inputs(spark, folder), config)
 
 
+def region_targets_run_job(spark: SparkSession, folder: str,
+                           config: RunConfig = RunConfig()) -> DataFrame:
+    """The regional job as a numbered run over a copy of the ledger: the rows that it wrote."""
+    work = new_work_dir(spark, "region_targets_run")
+    read_table(spark, folder, "run_ledger").write.parquet(f"{work}/run_ledger")
+    run = publish_region_targets(spark, folder, f"{work}/run_ledger", f"{work}/region_targets",
+                                 config).first()
+    if run.status == "empty":
+        return region_targets(*_inputs(spark, folder), config).limit(0)
+    return spark.read.parquet(f"{work}/region_targets/task_id={run.task_id}")
+
+
 def region_audience_sizes_job(spark: SparkSession, folder: str,
                               config: RunConfig = RunConfig()) -> DataFrame:
     """Push clients (distinct) and joined rows reached by each region tag on the run day."""

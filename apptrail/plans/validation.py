@@ -18,8 +18,8 @@ from ..session import new_work_dir
 from ..sources.sinks import write_parquet
 from ..sources.tables import read_table
 
-INT_PATTERN = r"^[+-]?[0-9]+$"
-DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+INT_PATTERN = r"^[+-]?[0-9]+\z"
+DECIMAL_PATTERN = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 
 def validate_answers(risk_results: DataFrame) -> DataFrame:

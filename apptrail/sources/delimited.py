@@ -15,7 +15,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 NULL_MARK = "\\N"
-INT_TEXT = r"^-?[0-9]+$"
+INT_TEXT = r"^-?[0-9]+\z"
+#: Lines end here alone, so a carriage return inside a field stays text.
+LINE_END = "\n"
 
 
 def to_lines(df: DataFrame) -> DataFrame:
@@ -27,7 +29,7 @@ def to_lines(df: DataFrame) -> DataFrame:
 def export_delimited(df: DataFrame, path: str) -> DataFrame:
     """Write ``df`` as text lines under ``path`` (replacing it) and return the lines."""
     to_lines(df).write.mode("overwrite").text(path)
-    return df.sparkSession.read.text(path).select(F.col("value").alias("line"))
+    return df.sparkSession.read.text(path, lineSep=LINE_END).select(F.col("value").alias("line"))
 
 
 def _typed(field: Column, type_name: str, name: str) -> Column:
@@ -57,7 +59,7 @@ def parse_lines(lines: DataFrame, schema: Sequence[tuple[str, str]],
 def load_delimited(spark: SparkSession, path: str, schema: Sequence[tuple[str, str]],
                    table: str | None = None, output: str | None = None) -> DataFrame:
     """Load text files under ``path`` into ``table`` (``insertInto``) or a Parquet ``output``."""
-    rows = parse_lines(spark.read.text(path).withColumnRenamed("value", "line"), schema)
+    rows = parse_lines(spark.read.text(path, lineSep=LINE_END).withColumnRenamed("value", "line"), schema)
     if table is not None:
         rows.write.insertInto(table)
         return spark.table(table)

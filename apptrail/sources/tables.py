@@ -9,7 +9,6 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 # The tables of the app analytics warehouse.
 WAREHOUSE_TABLES = (
@@ -23,33 +22,9 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
-_SCHEMAS: dict[tuple[str, int, int], StructType] = {}
-
-
-def _stamp(spark: SparkSession, path: str) -> tuple[str, int, int]:
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    status = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(hpath)
-    return path, status.getModificationTime(), status.getLen()
-
-
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read one warehouse table stored as ``<folder>/<name>.parquet``.
-
-    The schema inferred from the Parquet footers is remembered per path, modification time and
-    length, so reopening an unchanged table skips the footer read on the driver.
-    """
-    path = table_path(folder, name)
-    try:
-        key = _stamp(spark, path)
-    except Exception:
-        return spark.read.parquet(path)
-    schema = _SCHEMAS.get(key)
-    if schema is None:
-        df = spark.read.parquet(path)
-        _SCHEMAS[key] = df.schema
-        return df
-    return spark.read.schema(schema).parquet(path)
+    """Read one warehouse table stored as ``<folder>/<name>.parquet``, a file or a folder of files."""
+    return spark.read.parquet(table_path(folder, name))
 
 
 def scan_days(df: DataFrame, first: int, last: int | None = None, column: str = "dt") -> DataFrame:

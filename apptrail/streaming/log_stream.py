@@ -17,6 +17,7 @@ import logging
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQueryListener
 
 from ..operators.first_touch import (STREAM_ORDER, eligible_events, facts_columns,
                                      first_touch_stateful)
@@ -70,7 +71,9 @@ def attribution(messages: DataFrame, paths: StreamPaths, correct_channel: bool =
     Records are decoded (a malformed record and the rest of its value are skipped and counted),
     filtered to eligible events dated on their arrival day, then keyed by device through a
     stateful operator that remembers each device's stored channel forever. The emitted facts
-    are inserted into ``<out>/facts``, ignoring ids already present.
+    are inserted into ``<out>/facts`` by day, ignoring ids already present on the same days: a
+    fact's id includes its creation time. Without correction the state alone keeps a device from
+    being emitted twice, so nothing is looked up. Undecodable records are logged for every batch.
     """
     decoded = decode_stream(messages).observe(
         "log_decode", F.count_if(F.col("error").isNotNull()).alias("undecodable"))
@@ -79,14 +82,19 @@ def attribution(messages: DataFrame, paths: StreamPaths, correct_channel: bool =
     facts = first_touch_stateful(events, STREAM_ORDER, correct_channel)
     facts_dir = f"{paths.output}/facts"
 
+    _log_undecodable(messages.sparkSession)
+
     def write(batch: DataFrame, batch_id: int) -> None:
-        rows = batch.select(*facts_columns(correct_channel))
-        existing = _existing_ids(batch.sparkSession, facts_dir, batch_id,
-                                 "uuid" if correct_channel else "did")
-        if existing is not None:
-            key = "uuid" if correct_channel else "did"
-            rows = rows.join(existing, key, "left_anti")
-        rows.write.mode("overwrite").parquet(_batch_folder(facts_dir, batch_id))
+        rows = batch.select(*facts_columns(correct_channel),
+                            F.substring("create_time", 1, 10).alias("day"))
+        if correct_channel:
+            rows = rows.persist()
+            days = [row.day for row in rows.select("day").distinct().collect()]
+            new = rows.join(_existing_ids(rows, facts_dir, batch_id, days), "uuid", "left_anti")
+        else:
+            new = rows
+        new.write.mode("overwrite").partitionBy("day").parquet(_batch_folder(facts_dir, batch_id))
+        rows.unpersist()
 
     fact_query = (facts.writeStream.outputMode("append").foreachBatch(write)
                   .option("checkpointLocation", paths.checkpoint))
@@ -95,30 +103,50 @@ def attribution(messages: DataFrame, paths: StreamPaths, correct_channel: bool =
     return fact_query.start()
 
 
-def undecodable_counts(query) -> list[tuple[int, int]]:
-    """``(batch_id, undecodable records)`` of the micro-batches the query reported, from the
-    ``observe`` metric on the decoded stream; each count is also logged."""
-    out = []
-    for progress in query.recentProgress:
-        metrics = progress.observedMetrics.get("log_decode")
-        if metrics is not None:
-            n = metrics["undecodable"]
-            out.append((progress.batchId, n))
-            if n:
-                log.warning("batch %s: %s undecodable log records", progress.batchId, n)
-    return out
-
-
-def _existing_ids(spark: SparkSession, facts_dir: str, batch_id: int, key: str):
-    """Ids written by earlier micro-batches (the current batch's own folder is excluded, so a
-    replayed batch rewrites the same rows)."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(facts_dir)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return None
-    return (spark.read.parquet(facts_dir).where(F.col("batch_id") != batch_id)
-            .select(key).distinct())
+class DecodeLog(StreamingQueryListener):
+    """Logs the undecodable records of every micro-batch as it ends, and keeps their total."""
+
+    def __init__(self) -> None:
+        self.total = 0
+
+    def onQueryStarted(self, event) -> None:
+        pass
+
+    def onQueryProgress(self, event) -> None:
+        decoded = event.progress.observedMetrics.get("log_decode")
+        if decoded is not None and decoded["undecodable"]:
+            self.total += decoded["undecodable"]
+            log.warning("batch %s: %s undecodable log records", event.progress.batchId,
+                        decoded["undecodable"])
+
+    def onQueryTerminated(self, event) -> None:
+        pass
+
+
+_DECODE_LOGS: dict[str, DecodeLog] = {}
+
+
+def _log_undecodable(spark: SparkSession) -> None:
+    """Attach one log to the session's streams, however many queries it runs."""
+    session = spark.sparkContext.applicationId
+    if session not in _DECODE_LOGS:
+        _DECODE_LOGS[session] = DecodeLog()
+        spark.streams.addListener(_DECODE_LOGS[session])
+
+
+def _existing_ids(rows: DataFrame, facts_dir: str, batch_id: int, days: list[str]) -> DataFrame:
+    """Ids that earlier micro-batches wrote on the given days.
+
+    The current batch's own folder is left out, so a replayed batch rewrites the same rows. The
+    schema is given, so folders that a crash left without files read as empty.
+    """
+    spark = rows.sparkSession
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(facts_dir)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return rows.select("uuid").where("false")
+    schema = rows.select("uuid", "day", F.lit(0).alias("batch_id")).schema
+    return (spark.read.schema(schema).parquet(facts_dir)
+            .where((F.col("batch_id") != batch_id) & F.col("day").isin(days)).select("uuid"))
 
 
 def attribution_facts(spark: SparkSession, paths: StreamPaths, correct_channel: bool = True):
@@ -151,13 +179,16 @@ def log_stream_landing_job(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def channel_attribution_job(spark: SparkSession, folder: str,
-                            max_files_per_trigger: int = 1) -> DataFrame:
-    """Acquisition facts of the binary log stream, read in rate-limited micro-batches."""
+                            max_files_per_trigger: int | None = None) -> DataFrame:
+    """Acquisition facts of the binary log stream.
+
+    All stored messages are one micro-batch unless a limit is given: files of a table are in no
+    order, and a device's first record must not wait behind a later one.
+    """
     paths = StreamPaths.fresh(spark, "channel_attribution")
     query = attribution(table_stream(spark, folder, "log_messages", max_files_per_trigger),
                         paths, correct_channel=True)
     run_available(query)
-    undecodable_counts(query)
     return attribution_facts(spark, paths, True)
 
 
@@ -166,7 +197,6 @@ def stream_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:
     paths = StreamPaths.fresh(spark, "first_seen")
     query = attribution(table_stream(spark, folder, "log_messages"), paths, correct_channel=False)
     run_available(query)
-    undecodable_counts(query)
     return attribution_facts(spark, paths, False)
 
 

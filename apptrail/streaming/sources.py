@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from ..session import new_work_dir
+from ..sources.tables import table_path
 
 
 def file_stream(spark: SparkSession, folder: str, schema: StructType, pattern: str | None = None,
@@ -45,8 +46,12 @@ def kafka_stream(spark: SparkSession, servers: str, topics: str,
 
 def table_stream(spark: SparkSession, folder: str, table: str,
                  max_files_per_trigger: int | None = None) -> DataFrame:
-    """Stream one warehouse table stored as ``<folder>/<table>.parquet``."""
-    schema = spark.read.parquet(f"{folder.rstrip('/')}/{table}.parquet").schema
+    """Stream one warehouse table stored as ``<folder>/<table>.parquet``, a file or a folder of files."""
+    path = table_path(folder, table)
+    schema = spark.read.parquet(path).schema
+    target = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    if target.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).getFileStatus(target).isDirectory():
+        return file_stream(spark, path, schema, max_files_per_trigger=max_files_per_trigger)
     return file_stream(spark, folder, schema, pattern=f"{table}.parquet",
                        max_files_per_trigger=max_files_per_trigger)
 
