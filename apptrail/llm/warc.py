@@ -6,9 +6,9 @@ a whole archive, and a reader holds one chunk of an oversized payload at a time:
 sorted by record and number, and a SHA-256 is carried from one to the next.
 
 A page whose payload another page already stores is a `revisit` without payload. Archives are
-plain WARC 1.1 text files in any storage Spark writes to. Each record names its archive in a
-header field; the name is new for each archive, so no payload holds it, and it marks where a
-record begins even when an archive is read in splits.
+gzipped WARC 1.1 files in any storage Spark writes to, one for each task. Each record names its
+archive in a header field; the name is new for each archive, so no payload holds it, and it marks
+where a record begins.
 """
 
 from __future__ import annotations
@@ -79,7 +79,7 @@ def write_archive(pages: DataFrame, path: str, **chunking: int) -> str:
     record = F.concat(F.lit(_marker(path)), F.concat_ws(END, *fields), F.lit(END * 2),
                       F.col("chunk").cast("string"))
     (chunk_pages(pages, **chunking).select(record.alias("value"))
-     .write.option("lineSep", END * 2).text(path))
+     .write.option("lineSep", END * 2).option("compression", "gzip").text(path))
     return path
 
 

@@ -1,3 +1,4 @@
+import gzip
 import hashlib
 import re
 from collections import Counter
@@ -34,7 +35,7 @@ def test_files_parse_by_content_length(spark, scratch):
     path = write_archive(pages, f"{scratch}/pages-two")
     records = 0
     for file in Path(path).glob("part-*"):
-        data = file.read_bytes()
+        data = gzip.decompress(file.read_bytes())
         while data:
             head, _, rest = data.partition(b"\r\n\r\n")
             assert head.startswith(b"WARC/1.1\r\n")
