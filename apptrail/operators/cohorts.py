@@ -1,9 +1,8 @@
 """Device cohorts of the push-audience job.
 
-Cohorts are ``(cohort, did)`` rows of one tagged union, never collected: membership is tested
-with one shuffle aggregation over that union, so no cohort is shipped through the driver or
-broadcast whatever its size (small lookup sides such as recent registrations may still be
-broadcast by the planner after measuring them).
+Each input table is read once: its rows become facts about a device, and one aggregation per
+device turns all facts into cohort flags. No cohort is shipped through the driver or broadcast
+whatever its size (small lookup sides may still be broadcast by the planner after measuring them).
 
 ``D`` is the run day. Ids are exact text; null, ``''`` and ``'NULL'`` device ids never count.
 
@@ -28,6 +27,7 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from ..config import RunConfig, day_end, day_start
 
@@ -55,39 +55,50 @@ class CohortInputs:
 
 _VALID_DID = "{c} IS NOT NULL AND {c} NOT IN ('', 'NULL')"
 
-# The cohorts as one statement over the input tables; parameters are named markers.
-TAGGED_COHORTS_SQL = """
-WITH started AS (
-  SELECT uid.did AS did FROM {app_log} WHERE dt = :d AND %(log_did)s),
-snap AS (
-  SELECT uid.did AS did, last_date FROM {device_daily} WHERE dt = :d1 AND %(log_did)s),
-devices AS (
-  SELECT userid, did FROM {account_devices} WHERE %(dev_did)s),
-yesterday AS (
-  SELECT userid, sign_count FROM {sign_ins}
-  WHERE last_modify_time BETWEEN :d1_start AND :d1_end)
-SELECT 'active' AS cohort, did FROM snap WHERE last_date >= :d6
-UNION ALL SELECT 'active', did FROM started
-UNION ALL SELECT 'registered', d.did FROM {registrations} r JOIN devices d ON d.userid = r.id
-  WHERE r.create_time BETWEEN :d6_start AND :now
-UNION ALL SELECT 'new', did FROM started LEFT ANTI JOIN snap USING (did)
-UNION ALL SELECT 'new', uid.did FROM {device_daily}
-  WHERE dt BETWEEN :d6 AND :d1 AND is_new AND %(log_did)s
-UNION ALL SELECT 'started_today', did FROM started
-UNION ALL SELECT 'signed_today', d.did FROM {sign_ins} s JOIN devices d USING (userid)
-  WHERE s.last_modify_time >= :d_start
-UNION ALL SELECT 'streak', d.did FROM yesterday y JOIN devices d USING (userid)
-  WHERE y.sign_count > '0'
-UNION ALL SELECT 'streak_milestone', d.did FROM yesterday y JOIN devices d USING (userid)
-  WHERE pmod(try_cast(trim(y.sign_count) AS INT), 7) = 6
-UNION ALL SELECT 'recent', did FROM snap WHERE last_date >= :d3
-UNION ALL SELECT 'recent', did FROM started
-UNION ALL SELECT 'lapsing', did FROM snap WHERE last_date >= :d6 AND last_date < :d3
+# Facts of each table, then one row per device; parameters are named markers. A user's facts are
+# combined before they meet the user's devices.
+DEVICE_COHORTS_SQL = """
+WITH user_facts AS (
+  SELECT id AS userid, true AS registered, false AS signed_today, false AS streak,
+    false AS streak_milestone
+  FROM {registrations} WHERE create_time BETWEEN :d6_start AND :now
+  UNION ALL
+  SELECT userid, false, last_modify_time >= :d_start,
+    last_modify_time <= :d1_end AND sign_count > '0',
+    last_modify_time <= :d1_end AND pmod(try_cast(trim(sign_count) AS INT), 7) = 6
+  FROM {sign_ins} WHERE last_modify_time >= :d1_start),
+users AS (
+  SELECT userid, bool_or(registered) AS registered, bool_or(signed_today) AS signed_today,
+    bool_or(streak) AS streak, bool_or(streak_milestone) AS streak_milestone
+  FROM user_facts GROUP BY userid),
+facts AS (
+  SELECT uid.did AS did, true AS started_today, false AS known, false AS flagged_new,
+    CAST(NULL AS INT) AS last_date, false AS registered, false AS signed_today, false AS streak,
+    false AS streak_milestone
+  FROM {app_log} WHERE dt = :d AND %(log_did)s
+  UNION ALL
+  SELECT uid.did, false, dt = :d1, is_new, CASE WHEN dt = :d1 THEN last_date END,
+    false, false, false, false
+  FROM {device_daily} WHERE dt BETWEEN :d6 AND :d1 AND (dt = :d1 OR is_new) AND %(log_did)s
+  UNION ALL
+  SELECT did, false, false, false, NULL, registered, signed_today, streak, streak_milestone
+  FROM users JOIN {account_devices} USING (userid) WHERE %(dev_did)s)
+SELECT did,
+  bool_or(started_today OR coalesce(last_date >= :d6, false)) AS active,
+  bool_or(registered) AS registered,
+  bool_or(started_today) AND NOT bool_or(known) OR coalesce(bool_or(flagged_new), false) AS new,
+  bool_or(started_today) AS started_today,
+  bool_or(signed_today) AS signed_today,
+  coalesce(bool_or(streak), false) AS streak,
+  coalesce(bool_or(streak_milestone), false) AS streak_milestone,
+  bool_or(started_today OR coalesce(last_date >= :d3, false)) AS recent,
+  bool_or(coalesce(last_date >= :d6 AND last_date < :d3, false)) AS lapsing
+FROM facts GROUP BY did
 """ % {"log_did": _VALID_DID.format(c="uid.did"), "dev_did": _VALID_DID.format(c="did")}
 
 
-def tagged_cohorts(inp: CohortInputs, cfg: RunConfig) -> DataFrame:
-    """All cohorts as ``(cohort, did)`` rows; a device may repeat within a cohort.
+def device_cohorts(inp: CohortInputs, cfg: RunConfig) -> DataFrame:
+    """One row per device that any table knows, with a boolean per cohort name.
 
     Written as one SQL statement over the inputs, so the plan is parsed and analysed once;
     Catalyst pushes each ``dt`` and time-text filter into its Parquet scan.
@@ -98,24 +109,18 @@ def tagged_cohorts(inp: CohortInputs, cfg: RunConfig) -> DataFrame:
             "d_start": day_start(d), "d1_start": day_start(cfg.before(1)),
             "d1_end": day_end(cfg.before(1)), "d6_start": day_start(cfg.before(6)),
             "now": cfg.now}
-    return spark.sql(TAGGED_COHORTS_SQL, args=args, app_log=inp.app_log,
+    return spark.sql(DEVICE_COHORTS_SQL, args=args, app_log=inp.app_log,
                      device_daily=inp.device_daily, registrations=inp.registrations,
                      account_devices=inp.account_devices, sign_ins=inp.sign_ins)
 
 
 def cohort_members(inp: CohortInputs, cfg: RunConfig) -> DataFrame:
     """One row per ``(cohort, did)``, no repeats."""
-    return tagged_cohorts(inp, cfg).distinct()
+    names = F.array_compact(F.array(*(F.when(F.col(name), name) for name in COHORT_NAMES)))
+    return device_cohorts(inp, cfg).select(F.explode(names).alias("cohort"), "did")
 
 
 def cohort_flags(inp: CohortInputs, cfg: RunConfig) -> DataFrame:
-    """One row per active device with a boolean per cohort.
-
-    A single aggregation over the tagged union: partial aggregation collapses repeats on the
-    map side, and only active devices are kept.
-    """
-    flags = ", ".join(f"coalesce(max(cohort = '{name}'), false) AS {flag}"
-                      for name, flag in COHORT_FLAGS.items())
-    return inp.app_log.sparkSession.sql(
-        f"SELECT did, {flags} FROM {{tagged}} GROUP BY did HAVING max(cohort = 'active')",
-        tagged=tagged_cohorts(inp, cfg))
+    """One row per active device with a boolean per cohort."""
+    return device_cohorts(inp, cfg).where("active").select(
+        "did", *(F.col(name).alias(flag) for name, flag in COHORT_FLAGS.items()))

@@ -29,8 +29,14 @@ def test_no_python_and_no_cartesian(spark, sf_small, job):
 
 def test_day_filters_reach_the_scan(spark, sf_small):
     plan = _plan(push_audience.push_labels_job(spark, sf_small))
-    assert "EqualTo(dt,20240314)" in plan and "EqualTo(dt,20240313)" in plan
-    assert "GreaterThanOrEqual(dt,20240308)" in plan
+    assert "EqualTo(dt,20240314)" in plan
+    assert "GreaterThanOrEqual(dt,20240308), LessThanOrEqual(dt,20240313), Or(EqualTo(dt," in plan
+
+
+def test_cohorts_read_each_table_once(spark, sf_small):
+    plan = _plan(push_audience.device_cohort_flags_job(spark, sf_small))
+    for table in ("app_log", "device_daily", "registrations", "account_devices", "sign_ins"):
+        assert plan.count(f"/{table}.parquet") == 1, plan
 
 
 def test_nested_columns_are_pruned(spark, sf_small):
