@@ -11,12 +11,14 @@ trust only runs listed in the ledger never see a half-written run.
 
 from __future__ import annotations
 
+from dataclasses import replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunConfig, days_before
+from ..operators.cohorts import cohort_flags
 from ..session import new_work_dir
 from ..sources.tables import read_table
 from . import push_audience
@@ -187,6 +189,43 @@ def push_labels_commented_run_job(spark: SparkSession, folder: str,
     return _labels_of_new_run(spark, folder, config, push_audience.COMMENTED_RULES)
 
 
+def published_labels(spark: SparkSession, table_path: str, task_id: str) -> DataFrame:
+    """The labels `(did, label)` of one published run; a run that wrote nothing has no rows."""
+    table = spark.read.schema("did string, label int, task_id string").parquet(table_path)
+    return table.where(F.col("task_id") == task_id).select("did", "label")
+
+
+def label_transitions(earlier: DataFrame, later: DataFrame) -> DataFrame:
+    """Devices whose label differs between two runs; null is the label of an absent device."""
+    return (earlier.select("did", F.col("label").alias("old_label"))
+            .join(later.select("did", F.col("label").alias("new_label")), "did", "full")
+            .where(~F.col("old_label").eqNullSafe(F.col("new_label"))))
+
+
+def push_label_transitions_job(spark: SparkSession, folder: str,
+                               earlier: RunConfig = RunConfig(20240313),
+                               later: RunConfig = RunConfig()) -> DataFrame:
+    """Publish the push labels of two days as runs and compare them.
+
+    The earlier run must not see what happened after its clock, so later sign-ins are left out.
+    """
+    work = new_work_dir(spark, "push_label_transitions")
+    ledger, table = f"{work}/run_ledger", f"{work}/push_labels"
+    read_table(spark, folder, "run_ledger").select(
+        *(F.col(c.split()[0]) for c in LEDGER_SCHEMA.split(", "))).write.parquet(ledger)
+    now = push_audience.cohort_inputs(spark, folder)
+    then = replace(now, sign_ins=now.sign_ins.where(F.col("last_modify_time") <= earlier.now))
+    runs = []
+    for config, inputs in ((earlier, then), (later, now)):
+        labels = push_audience.push_labels(cohort_flags(inputs, config))
+        run = write_run(labels, ledger=spark.read.parquet(ledger), table_path=table, service_id=1,
+                        run_day=config.run_day)
+        if run["rows"]:
+            record_run(spark, ledger, 1, "push_labels", run)
+        runs.append(published_labels(spark, table, run["task_id"]))
+    return label_transitions(*runs)
+
+
 # --- reference SQL (DuckDB) -----------------------------------------------------------------------
 
 RETAIN_RUNS_SQL = """

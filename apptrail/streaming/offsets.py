@@ -42,8 +42,11 @@ def start_offsets(bounds: DataFrame, saved: DataFrame, policy: str = "earliest")
 
 
 def unread(messages: DataFrame, starts: DataFrame) -> DataFrame:
-    """Messages at or after their partition's start offset."""
-    return (messages.join(starts, PARTITION)
+    """Messages at or after their partition's start offset.
+
+    ``starts`` has one row per topic partition, so it is broadcast and no message is shuffled.
+    """
+    return (messages.join(F.broadcast(starts), PARTITION)
             .where(F.col("offset") >= F.col("start")).drop("start"))
 
 

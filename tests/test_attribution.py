@@ -7,6 +7,7 @@ from tests.compare import assert_same
 @pytest.mark.parametrize("job,sql", [
     (attribution.channel_attribution_backfill_job, attribution.CHANNEL_ATTRIBUTION_BACKFILL_SQL),
     (attribution.channel_new_devices_job, attribution.CHANNEL_NEW_DEVICES_SQL),
+    (attribution.channel_quality_job, attribution.CHANNEL_QUALITY_SQL),
 ])
 @pytest.mark.parametrize("sf", ["sf0.01", "odd"])
 def test_attribution_matches_sql(spark, data_root, sf, job, sql):

@@ -1,5 +1,7 @@
 import pytest
 
+from apptrail.config import RunConfig
+from apptrail.plans import publish
 from apptrail.plans import push_audience as pa
 from tests.compare import assert_same
 
@@ -11,7 +13,7 @@ from tests.compare import assert_same
     (pa.cohort_members_job, pa.COHORT_MEMBERS_SQL),
     (pa.push_label_counts_job, pa.PUSH_LABEL_COUNTS_SQL),
 ])
-@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01"])
+@pytest.mark.parametrize("sf", ["sf0.001", "sf0.01", "odd"])
 def test_push_audience_matches_sql(spark, data_root, sf, job, sql):
     folder = f"{data_root}/{sf}"
     assert assert_same(job(spark, folder), folder, sql) > 0
@@ -65,3 +67,23 @@ def test_coded_rule_table(spark):
            .orderBy("did").collect()]
     order = sorted(range(len(combos)), key=lambda i: f"d{i}")
     assert [got[order.index(i)] for i in range(len(combos))] == list(cases.values())
+
+
+def test_label_transitions(spark):
+    earlier = spark.createDataFrame([("same", 0), ("moved", 3), ("left", 0)], "did string, label int")
+    later = spark.createDataFrame([("same", 0), ("moved", 0), ("joined", 1)], "did string, label int")
+    rows = {tuple(r) for r in publish.label_transitions(earlier, later).collect()}
+    assert rows == {("moved", 3, 0), ("left", 0, None), ("joined", None, 1)}
+    assert {(d, new, old) for d, old, new in rows} == {
+        tuple(r) for r in publish.label_transitions(later, earlier).collect()}
+    assert publish.label_transitions(later, later).isEmpty()
+
+
+def test_transitions_lead_from_one_published_run_to_the_next(spark, sf_mid):
+    day_before = RunConfig(20240313)
+    moved = {r.did: (r.old_label, r.new_label) for r in publish.push_label_transitions_job(spark, sf_mid).collect()}
+    later = {r.did: r.label for r in pa.push_labels_job(spark, sf_mid).collect()}
+    active_before = {r.did for r in pa.device_cohort_flags_job(spark, sf_mid, day_before).collect()}
+    assert moved and all(new == later.get(did) and old != new for did, (old, new) in moved.items())
+    assert {did for did, (old, _) in moved.items() if old is None} == later.keys() - active_before
+    assert {did for did, (_, new) in moved.items() if new is None} == active_before - later.keys()
