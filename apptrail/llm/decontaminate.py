@@ -18,6 +18,8 @@ from .license_scan import SEPARATORS, WORD, word_list
 WINDOW = 10
 #: Benchmark windows that are sent to every executor at most; more are joined by shuffling.
 BROADCAST_WINDOWS = 1_000_000
+#: Windows scanned beside each other: a window travels with its block's words until it is confirmed.
+BLOCK = 256
 #: A row's identity: equal ids with different texts stay apart, repeated rows share one result.
 KEY = ("doc_id", "text_hash")
 
@@ -48,15 +50,27 @@ def find_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
     known = benchmark_windows(benchmark, window).cache()
     phrases = known.select("size", "hash", "phrase").distinct()
     sizes = [row["size"] for row in phrases.groupBy("size").count().collect()]  # at most `window`
-    if phrases.count() <= BROADCAST_WINDOWS:
+    sent = phrases.count() <= BROADCAST_WINDOWS
+    if sent:
         phrases = F.broadcast(phrases)
     words = docs.where("text is not null").select(
         "doc_id", F.xxhash64("text").alias("text_hash"), word_list(F.col("text")).alias("words"))
-    scans = [words.select(*KEY, "words", F.posexplode(_windows(size)).alias("at", "hash"))
-             .join(phrases.where(F.col("size") == size), "hash")
-             .where(F.array_join(F.slice("words", F.col("at") + 1, size), " ") == F.col("phrase"))
-             .select(*KEY, F.struct("at", (F.col("at") + size).alias("end")).alias("span"), "phrase")
-             for size in sorted(sizes)]
+
+    def scan(size: int) -> DataFrame:
+        blocks = F.when(F.size("words") >= size, F.transform(
+            F.sequence(F.lit(0), F.size("words") - size, F.lit(BLOCK)),
+            lambda first: F.struct(first.alias("first"), F.slice("words", first + 1, BLOCK + size - 1).alias("words"))))
+        places = (words.select(*KEY, F.explode(blocks).alias("block")).select(*KEY, "block.*")
+                  .select(*KEY, "first", "words", F.posexplode(_windows(size)).alias("at", "hash")))
+        here = F.array_join(F.slice("words", F.col("at") + 1, size), " ")
+        if not sent:
+            # A shuffled row carries its own window, not the words of the whole text.
+            places, here = places.select(*KEY, "first", "at", "hash", here.alias("here")), F.col("here")
+        return (places.join(phrases.where(F.col("size") == size), "hash").where(here == F.col("phrase"))
+                .withColumn("at", F.col("first") + F.col("at"))
+                .select(*KEY, F.struct("at", (F.col("at") + size).alias("end")).alias("span"), "phrase"))
+
+    scans = [scan(size) for size in sorted(sizes)]
     if not scans:
         scans = [words.where("false").select(*KEY, F.expr("struct(0 as at, 0 as end)").alias("span"),
                                              F.lit("").alias("phrase"))]
@@ -74,17 +88,19 @@ def _covered(spans: str) -> Column:
         F.greatest(seen["end"], span["end"]).alias("end")), lambda seen: seen["words"].cast("long"))
 
 
-def _with_passages(docs: DataFrame, found: DataFrame) -> DataFrame:
-    found = found.select(F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"),
-                         F.col("spans").alias("found_spans"), F.col("items").alias("found_items"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(F.col("found_id"))
-                     & (F.xxhash64(docs["text"]) == F.col("found_hash")), "left")
+def _with_passages(docs: DataFrame, benchmark: DataFrame, window: int, how: str) -> tuple[DataFrame, DataFrame]:
+    """The documents joined with their passages, and the passages to name columns by."""
+    found = find_passages(docs, benchmark, window).select(
+        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.col("spans").alias("found_spans"),
+        F.col("items").alias("found_items"))
+    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"])
+                     & (F.xxhash64(docs["text"]) == found["found_hash"]), how), found
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document, its words, those in benchmark windows, and the items they come from."""
     rows = docs.select("doc_id", "text")
-    joined = _with_passages(rows, find_passages(rows, benchmark, window))
+    joined, _ = _with_passages(rows, benchmark, window, "left")
     items = F.coalesce("found_items", F.array())
     return joined.select(
         "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
@@ -96,17 +112,16 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """The documents without any benchmark window, with all their columns."""
-    joined = _with_passages(docs, find_passages(docs, benchmark, window))
-    return joined.where("found_hash is null").select(*(docs[name] for name in docs.columns))
+    return _with_passages(docs, benchmark, window, "left_anti")[0]
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """All documents, without the words of benchmark windows and the separators after them."""
-    joined = _with_passages(docs, find_passages(docs, benchmark, window))
+    joined, found = _with_passages(docs, benchmark, window, "left")
     parts = F.regexp_extract_all("text", F.lit(f"({WORD})(?:{SEPARATORS})?"), F.lit(0))
     kept = F.filter(parts, lambda part, i: ~F.exists(
-        "found_spans", lambda span: (span["at"] <= i) & (i < span["end"])))
-    text = F.when(F.col("found_hash").isNull(), docs["text"]).otherwise(F.concat(
+        found["found_spans"], lambda span: (span["at"] <= i) & (i < span["end"])))
+    text = F.when(found["found_hash"].isNull(), docs["text"]).otherwise(F.concat(
         F.regexp_extract("text", f"^(?:{SEPARATORS})?", 0), F.array_join(kept, "")))
     return joined.select(*(text.alias(name) if name == "text" else docs[name] for name in docs.columns))
 
