@@ -179,7 +179,8 @@ def judge_texts(docs: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = materialize(text_statistics(docs).withColumn("base_failed", failed), "text_statistics")
     usable = rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    own, pooled = F.to_json(F.struct("lang", "source")), F.to_json(F.struct("lang"))
+    # With its null written out, a missing source is not taken for the pool of small sources.
+    own, pooled = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}), F.to_json(F.struct("lang"))
     groups = usable.select(F.col("lang").alias("l"), F.col("source").alias("s"), F.when(
         F.col("n") >= MIN_GROUP, own).otherwise(pooled).alias("group"))
     rows = rows.join(groups, rows["lang"].eqNullSafe(groups["l"]) & rows["source"].eqNullSafe(groups["s"]),
