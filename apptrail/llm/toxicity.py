@@ -246,8 +246,9 @@ def toxic_spans(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> Da
                  pa.array(words.ends[at] - words.offsets[rows]), pa.array(p)],
                 ["doc_id", "start", "end", "probability"])
 
+    kind = docs.schema["doc_id"].dataType.simpleString()
     return docs.select("doc_id", "text").mapInArrow(
-        tagged, "doc_id long, start long, end long, probability double")
+        tagged, f"doc_id {kind}, start long, end long, probability double")
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, least: float = 0.5) -> DataFrame:
