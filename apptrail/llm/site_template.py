@@ -4,7 +4,8 @@ Pages are read as trees of block elements. Every subtree outside running text is
 counts on how many different pages of the same host each hash occurs. Subtrees that recur on many
 of them are the site's template and are deleted. What a page marks itself as menu, header, footer,
 sidebar, advert, notice, form or reader comment goes as well, even when its text changes on
-every page; of pages with an `article` or `main` element, only that is read.
+every page; of pages with an `article` or `main` element, only that is read. Class names such as
+`content-sidebar-wrap` also stand on wrappers of whole pages, so they never take an article along.
 """
 
 from __future__ import annotations
@@ -24,18 +25,21 @@ TEMPLATE_SHARE, TEMPLATE_PAGES = 0.3, 5
 #: Elements whose text is never read, and those that are boilerplate outside an article.
 HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas",
           "select", "textarea", "button"}
-BOILERPLATE = {"nav", "menu", "footer", "aside", "form", "dialog"}
-#: Words in a class, id or role that mark boilerplate.
-MARKED = re.compile(
-    r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|consent|notice|popup|modal|"
-    r"nav\w*|menu|breadcrumbs?|header|footer|sidebar|widget|comments?|respond|disqus|related|share|"
-    r"social|newsletter|subscribe|login|search)(?:$|[\s_-])", re.I)
+BOILERPLATE = {"nav", "menu", "footer", "aside", "dialog"}
+#: Words in a class, id or role that mark boilerplate, but not in `has-sidebar` or `no-sidebar`.
+MARKS = (r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|"
+         r"consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|footer|sidebar|widget|comments?|respond|disqus|"
+         r"related|share|social|newsletter|subscribe|login|search%s)(?:$|[\s_-])")
+#: The header of an article holds its title.
+MARKED, MARKED_IN_ARTICLE = re.compile(MARKS % "|header", re.I), re.compile(MARKS % "", re.I)
+#: Names of an `article` that is a reader's comment.
+COMMENT = re.compile(r"(?:^|\s)comment(?:[_-](?:body|item|content|text|\d+))?(?:$|\s)", re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 MAIN = {"article", "main"}
 TEXT_BLOCKS = {"p", "h1", "h2", "h3", "h4", "h5", "h6", "li", "dt", "dd", "pre", "blockquote", "td",
                "th", "figcaption", "caption", "summary"}
 BLOCKS = TEXT_BLOCKS | MAIN | BOILERPLATE | {
-    "html", "body", "div", "section", "header", "ul", "ol", "dl", "table", "thead", "tbody", "tfoot",
+    "form", "html", "body", "div", "section", "header", "ul", "ol", "dl", "table", "thead", "tbody", "tfoot",
     "tr", "figure", "details", "fieldset", "address", "center", "hgroup"}
 #: Start tags that end an open element of the same group.
 ENDS = {"li": {"li"}, "dt": {"dt", "dd"}, "dd": {"dt", "dd"}, "tr": {"tr", "td", "th"},
@@ -51,12 +55,23 @@ MARKUP = re.compile(
 class Element:
     """An open block element; once closed, its subtree's hash and text blocks."""
 
-    __slots__ = ("tag", "skipped", "main", "parts", "hash", "blocks")
-
-    def __init__(self, tag: str = "", skipped: bool = False, main: bool = False):
-        self.tag, self.skipped, self.main = tag, skipped, main
+    __slots__ = ("tag", "skipped", "marked", "main", "alone", "parts", "hash", "blocks")
+
+    def __init__(self, tag: str = "", parent: Element | None = None, names: str = ""):
+        self.tag, main, marked, alone = tag, 0, False, False
+        if parent:
+            main, marked, alone = parent.main, parent.marked, parent.alone
+        #: How many articles and mains the element is in, itself included.
+        self.main = main + (tag in MAIN)
+        #: Skipped elements lose all their text, marked ones all but that of articles in them.
+        self.skipped = (tag in BOILERPLATE or tag == "header" and not main
+                        or tag == "article" and bool(main or marked) and bool(COMMENT.search(names)))
+        self.marked = tag not in MAIN and (marked or tag == "form" or bool(names) and tag not in (
+            "html", "body", "header") and bool((MARKED_IN_ARTICLE if main else MARKED).search(names)))
+        #: If text outside articles goes unread; an article in a marked element may be a mere teaser.
+        self.alone = alone or tag == "main" or tag == "article" and not main and not marked
         self.parts: list[str | Element] = []
-        self.blocks: list[tuple[bool, str]] = []
+        self.blocks: list[tuple[int, bool, str]] = []
 
     @property
     def can_be_template(self) -> bool:
@@ -70,7 +85,7 @@ class Element:
                 line += part
                 continue
             if line := " ".join(line.split()):
-                self.blocks.append((self.main, line))
+                self.blocks.append((self.main, self.alone, line))
                 content.append(line)
             if part.tag:
                 self.blocks += part.blocks
@@ -80,6 +95,8 @@ class Element:
         self.hash = xxhash.xxh64_intdigest("\0".join(content)) - (1 << 63)
         if self.skipped or self.can_be_template and self.hash in template:
             self.blocks = []
+        elif self.marked:
+            self.blocks = [block for block in self.blocks if block[0] > self.main]
 
 
 def parse_page(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> Element:
@@ -106,11 +123,8 @@ def parse_page(page: str | None, template: frozenset[int] | set[int] = frozenset
             continue
         while stack[-1].tag in ENDS.get(tag, {"p"}) or stack[-1].tag == "p":
             close_last()
-        main = stack[-1].main or tag in MAIN
         names = " ".join(name for found in ATTRIBUTE.findall(match["rest"]) for name in found if name)
-        skipped = (tag in BOILERPLATE or tag == "header" and not main
-                   or tag not in ("html", "body", *MAIN) and bool(MARKED.search(names)))
-        stack.append(Element(tag, skipped, main))
+        stack.append(Element(tag, stack[-1], names))
     stack[-1].parts.append(html.unescape(page[at:]))
     while len(stack) > 1:
         close_last()
@@ -121,8 +135,8 @@ def parse_page(page: str | None, template: frozenset[int] | set[int] = frozenset
 def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
     """Text blocks of a page in order, joined by two line breaks."""
     blocks = parse_page(page, template).blocks
-    only_main = any(main for main, _ in blocks)
-    return "\n\n".join(text for main, text in blocks if main or not only_main)
+    only_main = any(alone for _, alone, _ in blocks)
+    return "\n\n".join(text for main, _, text in blocks if main or not only_main)
 
 
 def _page_hashes(batches):

@@ -35,3 +35,20 @@ def test_quoted_paragraphs_of_articles_stay(spark):
     rows = [(i, f"http://a.example/{i}", f"<article><p>Quote</p><p>{i}</p><div>Share it</div></article>") for i in range(9)]
     texts = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
     assert {row.text for row in texts.collect()} == {f"Quote\n\n{i}" for i in range(9)}
+
+
+def test_wrappers_named_after_their_parts_keep_the_article():
+    for wrapper in ('div class="content-sidebar-wrap"', 'div class="site has-sidebar"', "form id=search", 'div role="banner"'):
+        for inner in ("main", "article"):
+            page = (f"<body><{wrapper}><p class='menu'>Menu</p><{inner}><header class='entry-header'><h1>Title</h1></header>"
+                    f"<div class='widget'>Ad</div><p>Text</p></{inner}><div class='sidebar'>More</div></{wrapper.split()[0]}>")
+            assert main_text(page) == "Title\n\nText", page
+    assert main_text("<main><div class='has-sidebar'><article><p>Text</p></article></div></main>") == "Text"
+    assert main_text("<div class='no-sidebar'><p>Text</p><div class='left-sidebar'>Links</div></div>") == "Text"
+
+
+def test_comments_and_teasers_do_not_stand_for_the_article():
+    comments = "<div class='comments-area'><p>Replies</p><article class='comment-body'><p>first!</p></article></div>"
+    assert main_text(f"<main><article><p>Text</p></article>{comments}</main>") == "Text"
+    assert main_text(f"<p>Text</p>{comments}") == "Text"
+    assert main_text("<p>Text</p><div class='related'><article>Next</article></div>") == "Text\n\nNext"
