@@ -32,8 +32,10 @@ CORE, STEPS = 0.75, 4
 #: Spread that is always typical, by feature on the transformed scale: most groups hold almost no
 #: symbols or repeats, and a covariance of zeros would reject any text with a phone number or list.
 FLOORS = (0.1, 0.05, 0.1, 0.1, 0.05, 0.3, 0.3)
-#: Groups with fewer documents are pooled by language.
+#: Groups with fewer documents are judged by a wider one.
 MIN_GROUP = 100
+#: Estimates that are sent to every executor at most; more are joined by shuffling.
+BROADCAST_GROUPS = 50_000
 #: Normal deviate of the cut-off: one in a thousand typical texts exceeds it.
 CUT_OFF = 3.1
 
@@ -143,7 +145,10 @@ def _quantile(rows: DataFrame, share: float) -> DataFrame:
 
 
 def fit_groups(rows: DataFrame) -> DataFrame:
-    """`(group, center, precision, scale)`: a robust estimate for each `group` of feature rows."""
+    """`(group, center, precision, scale)`: a robust estimate for each `group` of feature rows.
+
+    Up to `BROADCAST_GROUPS` of them are marked for broadcast, as one group can hold most rows.
+    """
     middle = rows.groupBy("group").agg(*(F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name)
                                          for name in FEATURES))
     k = len(FEATURES)
@@ -152,19 +157,47 @@ def fit_groups(rows: DataFrame) -> DataFrame:
     model = middle.select("group", F.array(*(F.col(name)[1] for name in FEATURES)).alias("center"),
                           F.array(*(spread[i // k] if i // k == i % k else F.lit(0.0)
                                     for i in range(k * k))).alias("precision"))
+    model = materialize(model, "outlier_model")
+    sent = F.broadcast if model.count() <= BROADCAST_GROUPS else lambda groups: groups
     products = [F.col(FEATURES[i]) * F.col(FEATURES[j]) for i in range(k) for j in range(i, k)]
     for _ in range(STEPS):
-        measured = rows.join(materialize(model, "outlier_model"), "group").withColumn("distance", _distance())
-        core = measured.join(_quantile(measured, CORE), "group").where("distance <= radius")
+        measured = rows.join(sent(model), "group").withColumn("distance", _distance())
+        core = measured.join(sent(_quantile(measured, CORE)), "group").where("distance <= radius")
         sums = core.groupBy("group").agg(
             F.count("*").alias("n"), F.array(*(F.sum(name) for name in FEATURES)).alias("sums"),
             F.array(*(F.sum(product) for product in products)).alias("products"))
-        model = sums.mapInPandas(_invert, "group string, center array<double>, precision array<double>")
+        model = materialize(sums.mapInPandas(
+            _invert, "group string, center array<double>, precision array<double>"), "outlier_model")
     # A core of close rows understates the spread of all; their median distance corrects it.
-    model = materialize(model, "outlier_model")
-    half = _quantile(rows.join(model, "group").withColumn("distance", _distance()), 0.5)
-    return model.join(half, "group").select("group", "center", "precision", (
-        F.greatest(F.col("radius") / _chi_square(k, 0), F.lit(1.0))).alias("scale"))
+    half = _quantile(rows.join(sent(model), "group").withColumn("distance", _distance()), 0.5)
+    return sent(model.join(half, "group").select("group", "center", "precision", (
+        F.greatest(F.col("radius") / _chi_square(k, 0), F.lit(1.0))).alias("scale")))
+
+
+def _assign_groups(usable: DataFrame) -> DataFrame:
+    """`(l, s, group, wider)` of each language and source `(lang, source, n)`.
+
+    `group` is the narrowest of these with `MIN_GROUP` documents: the source, the language's small
+    sources, the language, the corpus. `wider` are the languages and corpora that the source's
+    documents help to describe, because some group is judged by them.
+    """
+    # With its null written out, a missing source is not taken for the pool of small sources.
+    own, language = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}), F.to_json(F.struct("lang"))
+    small = F.when(F.col("n") < MIN_GROUP, F.col("n"))
+    sources = usable.select("lang", "source", "n", own.alias("own"), language.alias("language"))
+    languages = sources.groupBy("language").agg(
+        F.sum("n").alias("n_language"), F.coalesce(F.sum(small), F.lit(0)).alias("n_small"))
+    whole = languages.agg(F.sum("n_language").alias("n_all"), F.max(F.col("n_language") < MIN_GROUP).alias("by_all"))
+    by_language = F.col("n_small").between(1, MIN_GROUP - 1) & (F.col("n_language") >= MIN_GROUP)
+    everything = F.lit("corpus")
+    group = (F.when(F.col("n") >= MIN_GROUP, F.col("own"))
+             .when(F.col("n_small") >= MIN_GROUP, F.concat(F.lit("small "), "language"))
+             .when(F.col("n_language") >= MIN_GROUP, F.col("language"))
+             .when(F.col("n_all") >= MIN_GROUP, everything))
+    wider = F.array_compact(F.array(F.when(by_language, F.col("language")),
+                                    F.when(F.col("by_all") & (F.col("n_all") >= MIN_GROUP), everything)))
+    return sources.join(languages, "language").crossJoin(F.broadcast(whole)).select(
+        F.col("lang").alias("l"), F.col("source").alias("s"), group.alias("group"), wider.alias("wider"))
 
 
 def judge_texts(docs: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
@@ -172,22 +205,20 @@ def judge_texts(docs: DataFrame, cut_off: float = CUT_OFF) -> DataFrame:
 
     A null text has no words and fails the base rule. Null languages and sources are groups of
     their own. Groups of fewer than `MIN_GROUP` usable documents are judged with their language's
-    other small groups, and languages with fewer have no estimate: their documents are kept and
-    `distance` is null. Repeated rows are judged each, and alike.
+    other small groups; if those are too few as well, by all documents of the language, and in a
+    small language by the whole corpus. Only a corpus of fewer documents has no estimate: all are
+    kept and `distance` is null. Repeated rows are judged each, and alike.
     """
     failed = (F.col("n_words") < MIN_WORDS) | (
         100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
     rows = materialize(text_statistics(docs).withColumn("base_failed", failed), "text_statistics")
     usable = rows.where("not base_failed").groupBy("lang", "source").agg(F.count("*").alias("n"))
-    # With its null written out, a missing source is not taken for the pool of small sources.
-    own, pooled = F.to_json(F.struct("lang", "source"), {"ignoreNullFields": "false"}), F.to_json(F.struct("lang"))
-    groups = usable.select(F.col("lang").alias("l"), F.col("source").alias("s"), F.when(
-        F.col("n") >= MIN_GROUP, own).otherwise(pooled).alias("group"))
+    groups = _assign_groups(usable)
     rows = rows.join(groups, rows["lang"].eqNullSafe(groups["l"]) & rows["source"].eqNullSafe(groups["s"]),
                      "left").drop("l", "s")
-    fitted = rows.where("not base_failed")
-    enough = fitted.groupBy("group").agg(F.count("*").alias("n")).where(F.col("n") >= MIN_GROUP)
-    model = fit_groups(fitted.join(enough.select("group"), "group", "left_semi"))
+    fitted = rows.where("not base_failed").select(*FEATURES, F.explode(F.array_distinct(
+        F.concat(F.array("group"), "wider"))).alias("group")).where("group is not null")
+    model = fit_groups(fitted)
     judged = rows.join(model, "group", "left").withColumn("distance", _distance() / F.col("scale"))
     typical = F.coalesce(F.col("distance") <= _chi_square(len(FEATURES), cut_off), F.lit(True))
     return judged.select("doc_id", *COUNTS, "base_failed", (~F.col("base_failed") & typical).alias("kept"),

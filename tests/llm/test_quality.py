@@ -61,3 +61,19 @@ def test_outliers_are_rejected_per_group(spark):
     assert len(kept & set(range(1500))) > 1470
     assert not kept & {*range(2000, 2060), 3000, 3001, 3003} and 3002 in kept
     assert judge_texts(spark.createDataFrame(rows[:0], "doc_id long, text string, lang string, source string")).count() == 0
+
+
+def test_small_groups_are_judged_by_wider_ones(spark):
+    rng = random.Random(9)
+
+    def junk():
+        return " ".join(word + "#$" for word in sentence(rng, 40).split())
+
+    rows = [(i, sentence(rng, rng.randrange(15, 90)), "en", "s") for i in range(1000)]
+    rows += [(2000 + i, junk(), "en", "junk") for i in range(99)]
+    rows += [(3000 + i, junk() if i % 2 else sentence(rng, 40), "xx", None) for i in range(20)]
+    judged = judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    kept = {row.doc_id for row in judged if row.kept}
+    assert len(judged) == len(rows) and all(row.distance is not None for row in judged)
+    assert len(kept & set(range(1000))) > 980 and not kept & set(range(2000, 2099))
+    assert kept & set(range(3000, 3020)) == set(range(3000, 3020, 2))
