@@ -5,7 +5,8 @@ documents hold, measured over the whole corpus. Only documents with an anchor ar
 every anchor there proposes the place where its template would begin, and the template's other
 words are checked at their relative positions. A short mandatory phrase that stands whole is a base
 mention; a longer template counts when enough of its words stand in place, so that licence texts
-with small changes are found too. Everything runs as built-in column functions.
+with small changes are found too. The words that tell a licence from its relatives are mandatory:
+without them in place, no share of the others is enough. Everything runs as built-in column functions.
 """
 
 from __future__ import annotations
@@ -21,19 +22,20 @@ PHRASES = {
     "apache license version 2": "apache-2",
     "cc by nc": "cc-by-nc",
 }
-#: Characteristic sentences of licence texts; PRESENT of their words must stand in place.
+#: Characteristic sentences of licence texts; PRESENT of their words must stand in place, and all marked "!".
 TEMPLATES = {
-    "permission is hereby granted free of charge to any person obtaining a copy": "mit",
-    "licensed under the apache license version 2 0 the license": "apache-2",
-    "redistribution and use in source and binary forms with or without modification": "bsd",
-    "gnu general public license": "gpl",
-    "gnu lesser general public license": "lgpl",
-    "mozilla public license version": "mpl",
-    "permission to use copy modify and or distribute this software for any purpose": "isc",
-    "this is free and unencumbered software released into the public domain": "unlicense",
-    "creative commons attribution": "cc-by",
-    "creative commons attribution sharealike": "cc-by-sa",
-    "all rights reserved": "all-rights-reserved",
+    "permission is hereby granted! free! of charge! to any person obtaining a copy": "mit",
+    "licensed under the apache! license version! 2! 0 the license": "apache-2",
+    "redistribution! and use in source! and binary! forms with or without modification": "bsd",
+    "gnu! general! public! license!": "gpl",
+    "gnu lesser! general! public license": "lgpl",
+    "gnu library! general! public license": "lgpl",  # its name up to version 2
+    "mozilla! public! license! version": "mpl",
+    "permission! to use! copy modify and or distribute! this software for any purpose": "isc",
+    "this is free and unencumbered! software released into the public! domain!": "unlicense",
+    "creative! commons! attribution!": "cc-by",
+    "creative! commons! attribution! sharealike!": "cc-by-sa",
+    "all! rights! reserved!": "all-rights-reserved",
 }
 PRESENT = 0.8
 #: Rarest words of a longer template that are looked up.
@@ -63,15 +65,21 @@ def document_counts(docs: DataFrame, templates: list[list[str]]) -> dict[str, in
     return dict(zip(words, row))
 
 
-def _proposed(words: list[str], label: str, base: bool, anchor: str) -> Column:
-    """Where each anchor word would begin the template, and the share of its words in place."""
+def _proposed(words: list[str], needed: list[int], label: str, base: bool, anchor: str) -> Column:
+    """Where each anchor word would begin the template, and the share of its words in place.
+
+    The share is null if one of the words at the places `needed` is missing.
+    """
     offset = words.index(anchor)
 
     def place(spot: Column) -> Column:
         in_place = [F.coalesce((F.get("words", spot["at"] + (i - offset)) == word).cast("int"), F.lit(0))
                     for i, word in enumerate(words)]
+        share = sum(in_place[1:], in_place[0]) / len(words)
+        if needed:
+            share = F.when(sum((in_place[i] for i in needed[1:]), in_place[needed[0]]) == len(needed), share)
         return F.struct((spot["at"] - offset).cast("long").alias("at"), F.lit(label).alias("label"),
-                        F.lit(base).alias("base"), (sum(in_place[1:], in_place[0]) / len(words)).alias("share"))
+                        F.lit(base).alias("base"), share.alias("share"))
 
     return F.transform(F.filter("anchors", lambda spot: spot["word"] == anchor), place)
 
@@ -81,19 +89,21 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
     """License mentions of every document `(doc_id, text)`.
 
     `n_base`, `first_word`, `last_word` and `base_labels` tell of whole phrases; `labels` adds those
-    of templates; `score` is the best share of a template's words found in place. Null and empty
-    texts have no words, no labels and score 0. Repeated rows are scanned each.
+    of templates; `score` is the best share of a template's words found in place. A "!" after a
+    template's word makes it mandatory. Null and empty texts have no words, no labels and score 0. Repeated rows are scanned each.
     """
-    wanted = [(phrase.split(), label, True) for phrase, label in phrases.items()]
-    wanted += [(phrase.split(), label, False) for phrase, label in templates.items()]
-    held = document_counts(docs, [words for words, _, _ in wanted])
+    wanted = [(phrase.split(), [], label, True) for phrase, label in phrases.items()]
+    for phrase, label in templates.items():
+        needed = [i for i, word in enumerate(phrase.split()) if word.endswith("!")]
+        wanted.append((phrase.replace("!", "").split(), needed, label, False))
+    held = document_counts(docs, [words for words, *_ in wanted])
     places, anchors = [], set()
-    for words, label, base in wanted:
+    for words, needed, label, base in wanted:
         rare = sorted({*words}, key=lambda word: (held[word], -len(word), word))
         # A whole phrase has all its words; a changed licence text may lack any one of them.
         rare = rare[:1] if base else [word for word in rare if held[word]][:TEMPLATE_ANCHORS]
         anchors |= {*rare}
-        found = F.array_distinct(F.concat(*(_proposed(words, label, base, anchor) for anchor in rare or words[:1])))
+        found = F.array_distinct(F.concat(*(_proposed(words, needed, label, base, anchor) for anchor in rare or words[:1])))
         places.append(F.filter(found, lambda place: place["share"] >= F.when(
             place["base"], 1.0).otherwise(present)))
     lowered = F.lower("text")

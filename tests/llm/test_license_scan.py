@@ -17,3 +17,13 @@ def test_phrases_and_templates(spark):
         5: (13, 0, None, None, "", "mit"), 6: (4, 1, 1, 1, "cc-by-nc", "cc-by-nc")}
     assert all(0 <= row.score <= 1 for row in result)
     assert scan_licenses(docs.limit(0)).count() == 0
+
+
+def test_relatives_of_a_licence_are_not_taken_for_it(spark):
+    texts = {"GNU Affero General Public License": "", "GNU Lesser General Public License": "lgpl",
+             "GNU Library General Public License": "lgpl", "the Lesser General Public License": "lgpl",
+             "Licensed under the Apache License, Version 1.1 (the License)": "",
+             "Licensed under the Apache License, Version 2.0 (the License)": "apache-2",
+             "Licensed under this Apache License, Version 2.0 (a License)": "apache-2"}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row.doc_id: row.labels for row in scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
