@@ -31,7 +31,7 @@ FEATURES = ("word_length", "symbols", "digits", "capitals", "marks", "dup_lines"
 CORE, STEPS = 0.75, 4
 #: Spread that is always typical, by feature on the transformed scale: most groups hold almost no
 #: symbols or repeats, and a covariance of zeros would reject any text with a phone number or list.
-FLOORS = (0.1, 0.05, 0.1, 0.1, 0.05, 0.3, 0.3)
+FLOORS = (0.1, 0.05, 0.1, 0.1, 0.05, 0.1, 0.1)
 #: Groups with fewer documents are judged by a wider one.
 MIN_GROUP = 100
 #: Estimates that are sent to every executor at most; more are joined by shuffling.

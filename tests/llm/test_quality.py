@@ -77,3 +77,16 @@ def test_small_groups_are_judged_by_wider_ones(spark):
     assert len(judged) == len(rows) and all(row.distance is not None for row in judged)
     assert len(kept & set(range(1000))) > 980 and not kept & set(range(2000, 2099))
     assert kept & set(range(3000, 3020)) == set(range(3000, 3020, 2))
+
+
+def test_interleaved_lines_are_rejected_where_they_are_rare(spark):
+    rng = random.Random(10)
+
+    def lines(repeated):
+        return "\n".join(sentence(rng, 12) + "\nread more" * repeated for _ in range(8))
+
+    rows = [(i, lines(i >= 600), "en", "s") for i in range(620)]
+    judged = judge_texts(spark.createDataFrame(rows, "doc_id long, text string, lang string, source string")).collect()
+    kept = {row.doc_id for row in judged if row.kept}
+    assert len(kept & set(range(600))) > 590 and not kept & set(range(600, 620))
+    assert not any(row.base_failed for row in judged)
