@@ -1,8 +1,8 @@
 """Main text of web pages, without the template that a site repeats.
 
 Pages are read as trees of block elements. Every subtree outside running text is hashed, and Spark
-counts on how many different pages of the same host each hash occurs. Subtrees that recur on many
-of them are the site's template and are deleted. What a page marks itself as menu, header, footer,
+counts on how many different pages of the same host, and of the same section of it, each hash
+occurs. Subtrees that recur on many of them are the site's template and are deleted. What a page marks itself as menu, header, footer,
 sidebar, advert, notice, form or reader comment goes as well, even when its text changes on
 every page; of pages with an `article` or `main` element, only that is read. Class names such as
 `content-sidebar-wrap` also stand on wrappers of whole pages, so they never take an article along.
@@ -18,9 +18,10 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.sinks import materialize
 from ..sources.tables import read_table
 
-#: A subtree is template on a host where this share of the different pages have it, and so many.
+#: A subtree is template on a host or in a section where this share of the different pages have it, and so many.
 TEMPLATE_SHARE, TEMPLATE_PAGES = 0.3, 5
 #: Elements whose text is never read, and those that are boilerplate outside an article.
 HIDDEN = {"head", "script", "style", "noscript", "template", "iframe", "object", "svg", "canvas",
@@ -140,10 +141,11 @@ def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset(
 
 
 def _page_hashes(batches):
-    """`(host, page, subtree)` hashes of each page; the page itself counts as subtree 0."""
+    """`(host, section, page, subtree)` hashes of each page; the page itself counts as subtree 0."""
     for batch in batches:
-        hosts, pages, subtrees = [], [], []
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html")):
+        hosts, sections, pages, subtrees = [], [], [], []
+        for host, section, page in zip(batch.column("host").to_pylist(), batch.column("section").to_pylist(),
+                                       batch.column("html")):
             root = parse_page(page.as_py())
             found, rest = {0}, [root]
             while rest:
@@ -152,33 +154,48 @@ def _page_hashes(batches):
                 if element.can_be_template:
                     found.add(element.hash)
             hosts += [host] * len(found)
+            sections += [section] * len(found)
             pages += [root.hash] * len(found)
             subtrees += found
-        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(pages, pa.int64()),
-                                          pa.array(subtrees, pa.int64())], ["host", "page", "subtree"])
+        yield pa.RecordBatch.from_arrays([pa.array(hosts, pa.string()), pa.array(sections, pa.int64()),
+                                          pa.array(pages, pa.int64()), pa.array(subtrees, pa.int64())],
+                                         ["host", "section", "page", "subtree"])
 
 
 def site_templates(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
-    """`(host, template)`: hashes of the subtrees that recur on a host's pages.
+    """`(host, section, template)`: hashes of the subtrees that recur on a host's or a section's pages.
 
-    Copies of a page count once. A list has at most the subtrees of one page over `share` entries.
+    Copies of a page count once, in one section. A list has at most twice the subtrees of one page
+    over `share` entries.
     """
-    hashes = pages.select("host", "html").mapInArrow(_page_hashes, "host string, page long, subtree long")
-    counts = hashes.distinct().groupBy("host", "subtree").agg(F.count("*").alias("n"))
-    totals = counts.where("subtree = 0").select("host", F.col("n").alias("pages"))
-    return (counts.where((F.col("subtree") != 0) & (F.col("n") >= least)).join(totals, "host")
-            .where(F.col("n") >= F.col("pages") * share)
-            .groupBy("host").agg(F.collect_list("subtree").alias("template")))
+    hashes = pages.select("host", "section", "html").mapInArrow(
+        _page_hashes, "host string, section long, page long, subtree long")
+    counts = materialize(hashes.groupBy("host", "page", "subtree").agg(F.min("section").alias("section"))
+                         .groupBy("host", "section", "subtree").agg(F.count("*").alias("n")), "subtree_counts")
+
+    def recurring(counts: DataFrame, keys: list[str], name: str) -> DataFrame:
+        totals = counts.where("subtree = 0").select(*keys, F.col("n").alias("pages"))
+        return (counts.where((F.col("subtree") != 0) & (F.col("n") >= least)).join(totals, keys)
+                .where(F.col("n") >= F.col("pages") * share).groupBy(*keys).agg(F.collect_list("subtree").alias(name)))
+
+    whole = recurring(counts.groupBy("host", "subtree").agg(F.sum("n").alias("n")), ["host"], "of_host")
+    parts = recurring(counts, ["host", "section"], "of_section")
+    none = F.array().cast("array<long>")
+    return (pages.select("host", "section").distinct().join(whole, "host", "left").join(parts, ["host", "section"], "left")
+            .select("host", "section", F.array_union(F.coalesce("of_host", none), F.coalesce("of_section", none)).alias("template"))
+            .where(F.size("template") > 0))
 
 
 def extract_main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least: int = TEMPLATE_PAGES) -> DataFrame:
     """`(page_id, url, text)` of each page `(page_id, url, html)`.
 
     Null html and pages without main text give an empty string. Pages without a host in their url
-    lose only what their own markup calls boilerplate. Repeated rows are extracted each.
+    lose only what their own markup calls boilerplate. A host's sections are the folders that its
+    paths begin with. Repeated rows are extracted each.
     """
     host = F.nullif(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
-    rows = pages.select("page_id", "url", "html", host.alias("host"))
+    section = F.xxhash64(F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*/([^/?#]*)/", 1))
+    rows = pages.select("page_id", "url", "html", host.alias("host"), section.alias("section"))
     templates = site_templates(rows.where("host is not null"), share, least)
 
     def extracted(batches):
@@ -189,7 +206,7 @@ def extract_main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least: in
                                              ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (rows.join(templates, "host", "left").select("page_id", "url", "html", "template")
+    return (rows.join(templates, ["host", "section"], "left").select("page_id", "url", "html", "template")
             .mapInArrow(extracted, f"page_id {kind}, url string, text string"))
 
 

@@ -52,3 +52,13 @@ def test_comments_and_teasers_do_not_stand_for_the_article():
     assert main_text(f"<main><article><p>Text</p></article>{comments}</main>") == "Text"
     assert main_text(f"<p>Text</p>{comments}") == "Text"
     assert main_text("<p>Text</p><div class='related'><article>Next</article></div>") == "Text\n\nNext"
+
+
+def test_each_section_has_a_template(spark):
+    rows = [(i, f"http://a.example/{'abcd'[i % 4]}/{i}", f"<div>Notice of {'abcd'[i % 4]}</div><p>{i}</p>") for i in range(40)]
+    rows += [(40 + i, f"http://a.example/{i}", f"<div>Notice of a</div><p>{40 + i}</p>") for i in range(2)]
+    rows.append((42, "http://a.example/e/0", rows[0][2]))  # a copy in another section
+    texts = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    got = {row.page_id: row.text for row in texts.collect()}
+    assert all(got[i] == str(i) for i in range(40)) and len(got) == len(rows)
+    assert got[40] == "Notice of a\n\n40"
