@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from apptrail.llm import decontaminate, jaccard_join, packing, substring_dedup, toxicity
+from apptrail.llm.license_scan import word_list
 from apptrail.session import new_work_dir
 from apptrail.sources.tables import read_table
 
@@ -32,8 +33,13 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without any ten-word window of a benchmark item."""
-    return decontaminate.drop_contaminated(docs, read_table(spark, sf_dir, "benchmark"))
+    """Documents without any ten-word window of a benchmark item.
+
+    Shorter items, such as answers of one word, also stand in texts that have nothing to do with them.
+    """
+    benchmark = read_table(spark, sf_dir, "benchmark")
+    long_items = benchmark.where(F.size(word_list(F.col("text"))) >= decontaminate.WINDOW)
+    return decontaminate.drop_contaminated(docs, long_items)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
