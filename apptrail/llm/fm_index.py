@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import numpy as np
 
-#: Words of context that order the suffixes; longer patterns can't be searched at once.
+#: Words of context that order the suffixes, by default; longer patterns can't be searched at once.
 DEPTH = 64
 
 
@@ -54,8 +54,8 @@ class WaveletTree:
 class FmIndex:
     """Backward search over symbols from 1 up, each position with a weight; the text ends with 0."""
 
-    def __init__(self, symbols: np.ndarray, weights: np.ndarray):
-        order = suffix_order(symbols)
+    def __init__(self, symbols: np.ndarray, weights: np.ndarray, depth: int = DEPTH):
+        self.depth, order = depth, suffix_order(symbols, depth)
         alphabet = int(symbols.max(initial=0)) + 1
         self.first = np.concatenate([[0], np.cumsum(np.bincount(symbols, minlength=alphabet))])
         self.tree = WaveletTree(symbols[order - 1], alphabet)
@@ -71,7 +71,7 @@ class FmIndex:
 
         For the last word of each span, the search goes back as far as the weight of the matches
         stays above one. Runs that begin earlier must end earlier, so it resumes at the last
-        end that such a run can have. Returns span numbers and each run's first and last word.
+        end that such a run can have. `least` can be the index's depth at most. Returns span numbers and each run's first and last word.
         """
         span = np.flatnonzero(ends - starts >= least)
         end = ends[span] - 1
@@ -81,7 +81,7 @@ class FmIndex:
         while len(span):
             more = self.weight[high] - self.weight[low] > 1
             reached = np.where(more, at, at + 1)
-            done = ~more | (at == starts[span]) | (end - at + 1 >= DEPTH)
+            done = ~more | (at == starts[span]) | (end - at + 1 >= self.depth)
             hit = done & (end - reached + 1 >= least)
             found.append(np.stack([span[hit], reached[hit], end[hit]]))
             end = np.where(done, np.where(hit, reached + least - 2, end - 1), end)

@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from ..sources.sinks import materialize
 from ..sources.tables import read_table
-from .fm_index import FmIndex
+from .fm_index import DEPTH, FmIndex
 from .words import NONSPACE, Words, column_words, mix, span_hashes, text_slices, window_hashes, window_starts
 
 LEAST, ANCHOR = 35, 8
@@ -132,7 +132,9 @@ def _search(least: int):
             text, weights = np.zeros(len(ids) + table.num_rows, np.int64), np.zeros(len(ids) + table.num_rows, np.int64)
             places = np.arange(len(ids)) + words.rows()
             text[places], weights[places] = ids + 1, np.asarray(table.column("copies"))[words.rows()]
-            rows, begin, end = FmIndex(text, weights).repeats(text, starts, starts + words.counts, least)
+            # Some words deeper than a passage, so that a long repeat takes few searches.
+            depth = max(DEPTH, 1 << (3 * least // 2).bit_length())
+            rows, begin, end = FmIndex(text, weights, depth).repeats(text, starts, starts + words.counts, least)
             skip = np.asarray(table.column("skip"))[rows] - starts[rows]
             rows = pa.array(rows)
             return pa.RecordBatch.from_arrays(

@@ -47,7 +47,8 @@ def test_index_counts_patterns():
             assert high[0] - low[0] == sum((text[i:i + size] == pattern).all() for i in range(400 - size + 1))
 
 
-@pytest.mark.parametrize("least, crowd, shard", [(35, 10_000, 500_000), (12, 3, 200), (12, 10_000, 50)])
+@pytest.mark.parametrize("least, crowd, shard", [(35, 10_000, 500_000), (12, 3, 200), (12, 10_000, 50),
+                                                 (70, 10_000, 500_000)])
 def test_kept_words_equal_brute_force(spark, monkeypatch, least, crowd, shard):
     monkeypatch.setattr(substring_dedup, "CROWD", crowd)
     monkeypatch.setattr(substring_dedup, "SHARD_WORDS", shard)
