@@ -81,14 +81,14 @@ class Element:
 
     def close(self, template: frozenset[int] | set[int]) -> None:
         line, content = "", [self.tag]
-        for part in [*self.parts, Element()]:
+        for part in [*self.parts, None]:
             if isinstance(part, str):
                 line += part
                 continue
             if line := " ".join(line.split()):
                 self.blocks.append((self.main, self.alone, line))
                 content.append(line)
-            if part.tag:
+            if part:
                 self.blocks += part.blocks
                 content.append(str(part.hash))
             line = ""
@@ -124,7 +124,7 @@ def parse_page(page: str | None, template: frozenset[int] | set[int] = frozenset
             continue
         while stack[-1].tag in ENDS.get(tag, {"p"}) or stack[-1].tag == "p":
             close_last()
-        names = " ".join(name for found in ATTRIBUTE.findall(match["rest"]) for name in found if name)
+        names = " ".join(name for found in ATTRIBUTE.findall(match["rest"]) for name in found if name) if match["rest"] else ""
         stack.append(Element(tag, stack[-1], names))
     stack[-1].parts.append(html.unescape(page[at:]))
     while len(stack) > 1:
