@@ -28,7 +28,9 @@ from .words import NONSPACE, Words, column_words, mix, span_hashes, text_slices,
 
 LEAST, ANCHOR = 35, 8
 #: Passages around one anchor that stay together, and words that a task indexes at a time.
-CROWD, SHARD_WORDS = 10_000, 500_000
+CROWD, SHARD_WORDS = 10_000, 150_000
+#: Bytes of text that a task scans at a time; with the words above, what a task's memory follows.
+SLICE_BYTES = 1 << 20
 #: Crowded anchors that are sent to every executor at most; more are joined by shuffling.
 BROADCAST_ANCHORS = 1_000_000
 #: What stands between words, and before the first.
@@ -60,7 +62,7 @@ def anchored_runs(words: Words, hashes: np.ndarray, least: int):
 
 def _anchors(least: int):
     def listed(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             words = column_words(batch.column("text"), NONSPACE)
             first, _, rows, anchors, twice = anchored_runs(words, span_hashes(words.data, words.starts, words.ends), least)
             yield pa.RecordBatch.from_arrays(
@@ -73,7 +75,7 @@ def _anchors(least: int):
 def _passages(least: int):
     """Runs whose anchor recurs; each different passage of a slice once with its text and count."""
     def listed(batches):
-        for batch in text_slices(batches):
+        for batch in text_slices(batches, max_bytes=SLICE_BYTES):
             words = column_words(batch.column("text"), NONSPACE)
             first, last, rows, anchors, _ = anchored_runs(words, span_hashes(words.data, words.starts, words.ends), least)
             alone = batch.column("alone")
@@ -98,7 +100,7 @@ def _passages(least: int):
 def _deal(least: int):
     """Passages by shard key; those of crowded anchors as single windows, keyed by their ends too."""
     def dealt(batches):
-        for batch in text_slices(batches, "words"):
+        for batch in text_slices(batches, "words", SLICE_BYTES):
             crowded = np.asarray(batch.column("crowded").fill_null(False))
             whole = batch.filter(pa.array(~crowded)).drop_columns(["crowded"])
             yield whole.append_column("shard", whole.column("anchor")).append_column(
@@ -142,7 +144,7 @@ def _search(least: int):
                  pa.array(begin + skip), pa.array(end + skip + 1)], ["anchor", "passage", "begin", "end"])
 
         waiting, size = [], 0
-        for batch in text_slices(batches, "words", 1 << 20):
+        for batch in text_slices(batches, "words", SLICE_BYTES // 4):
             shards = np.asarray(batch.column("shard"))
             if size >= SHARD_WORDS:
                 other = np.flatnonzero(shards != waiting[-1].column("shard")[-1].as_py())
@@ -193,7 +195,7 @@ def cut_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
     spare = "_" * (1 + max(map(len, names)))  # longer than any name that is taken
 
     def cut(batches):
-        for batch in text_slices(batches, f"{spare}text"):
+        for batch in text_slices(batches, f"{spare}text", SLICE_BYTES):
             words = column_words(batch.column(f"{spare}text"), NONSPACE)
             spans = batch.column(f"{spare}spans")
             rows = np.repeat(np.arange(batch.num_rows), np.asarray(spans.value_lengths().fill_null(0)))

@@ -71,5 +71,8 @@ def test_one_very_long_text(spark, benchmark):
 def test_a_missing_source_is_no_pool_of_small_ones(spark):
     plain = [(i, f"word{'s' * (i % 3)} " * 2 + " ".join("abcdefghijklm"[i % 7:]) + " end", "en", None) for i in range(300)]
     digits = [(1000 + i, " ".join(str(i * j + 1000) for j in range(20)), "en", "tiny") for i in range(1, 40)]
-    judged = judge_texts(spark.createDataFrame(plain + digits, "doc_id long, text string, lang string, source string"))
-    assert judged.where("doc_id >= 1000 and kept and distance is null").count() == len(digits)
+    twin = (2000, plain[1][1], "en", "tiny")
+    judged = judge_texts(spark.createDataFrame([*plain, *digits, twin], "doc_id long, text string, lang string, source string"))
+    distances = {row.doc_id: row.distance for row in judged.collect()}
+    # Documents of the tiny source are judged by their language, those without a source by each other.
+    assert None not in distances.values() and distances[2000] != distances[1]
