@@ -23,10 +23,14 @@ from ..operators.first_touch import (STREAM_ORDER, eligible_events, facts_column
                                      first_touch_stateful)
 from ..records.unpack import unpack_log_messages
 from ..functions.timefmt import epoch_seconds, utc_day_int
-from .sources import StreamPaths, run_available, table_stream
+from .sources import (StreamPaths, ordered_stream, read_written, run_available, table_stream, triggered,
+                      write_batch)
 
 log = logging.getLogger(__name__)
 
+#: Order in which messages arrived.
+MESSAGE_ORDER = ["timestamp", "topic", "partition", "offset"]
+
 LANDED_COLUMNS = ["topic", "partition", "offset", "record_index", "did", "uuid", "adid", "event",
                   "city", "submit", "os", "channel", "app_name", "dt", "error"]
 
@@ -41,7 +45,7 @@ def _batch_folder(base: str, batch_id: int) -> str:
     return f"{base}/batch_id={batch_id}"
 
 
-def landing(messages: DataFrame, paths: StreamPaths, trigger_once: bool = True):
+def landing(messages: DataFrame, paths: StreamPaths, interval: str | None = None):
     """Start the landing query: good rows to ``<out>/good`` by day, errors to ``<out>/errors``."""
     decoded = decode_stream(messages).select(*LANDED_COLUMNS)
 
@@ -54,7 +58,7 @@ def landing(messages: DataFrame, paths: StreamPaths, trigger_once: bool = True):
         batch.unpersist()
 
     writer = decoded.writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint)
-    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    return triggered(writer, interval).start()
 
 
 def landed_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
@@ -65,7 +69,7 @@ def landed_rows(spark: SparkSession, paths: StreamPaths) -> DataFrame:
 
 
 def attribution(messages: DataFrame, paths: StreamPaths, correct_channel: bool = True,
-                trigger_once: bool = True):
+                interval: str | None = None):
     """Start the attribution query.
 
     Records are decoded (a malformed record and the rest of its value are skipped and counted),
@@ -86,21 +90,19 @@ def attribution(messages: DataFrame, paths: StreamPaths, correct_channel: bool =
 
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = batch.select(*facts_columns(correct_channel),
-                            F.substring("create_time", 1, 10).alias("day"))
+                            F.substring("create_time", 1, 8).cast("int").alias("day")).persist()
+        new = rows
         if correct_channel:
-            rows = rows.persist()
             days = [row.day for row in rows.select("day").distinct().collect()]
-            new = rows.join(_existing_ids(rows, facts_dir, batch_id, days), "uuid", "left_anti")
-        else:
-            new = rows
-        new.write.mode("overwrite").partitionBy("day").parquet(_batch_folder(facts_dir, batch_id))
+            # The batch's own folders are left out, so a replayed batch writes the same rows again.
+            known = read_written(batch.sparkSession, facts_dir, "day", days, _facts_schema(True))
+            new = rows.join(known.where(F.col("batch_id") != batch_id).select("uuid"), "uuid", "left_anti")
+        write_batch(new, facts_dir, batch_id, "day")
         rows.unpersist()
 
     fact_query = (facts.writeStream.outputMode("append").foreachBatch(write)
                   .option("checkpointLocation", paths.checkpoint))
-    if trigger_once:
-        fact_query = fact_query.trigger(availableNow=True)
-    return fact_query.start()
+    return triggered(fact_query, interval).start()
 
 
 class DecodeLog(StreamingQueryListener):
@@ -134,27 +136,17 @@ def _log_undecodable(spark: SparkSession) -> None:
         spark.streams.addListener(_DECODE_LOGS[session])
 
 
-def _existing_ids(rows: DataFrame, facts_dir: str, batch_id: int, days: list[str]) -> DataFrame:
-    """Ids that earlier micro-batches wrote on the given days.
-
-    The current batch's own folder is left out, so a replayed batch rewrites the same rows. The
-    schema is given, so folders that a crash left without files read as empty.
-    """
-    spark = rows.sparkSession
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(facts_dir)
-    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
-        return rows.select("uuid").where("false")
-    schema = rows.select("uuid", "day", F.lit(0).alias("batch_id")).schema
-    return (spark.read.schema(schema).parquet(facts_dir)
-            .where((F.col("batch_id") != batch_id) & F.col("day").isin(days)).select("uuid"))
+def _facts_schema(correct_channel: bool) -> str:
+    return ", ".join(f"{name} string" for name in facts_columns(correct_channel)) + ", day int, batch_id int"
 
 
 def attribution_facts(spark: SparkSession, paths: StreamPaths, correct_channel: bool = True):
     """Facts written by the attribution query."""
-    return spark.read.parquet(f"{paths.output}/facts").select(*facts_columns(correct_channel))
+    facts = spark.read.schema(_facts_schema(correct_channel)).parquet(f"{paths.output}/facts")
+    return facts.select(*facts_columns(correct_channel))
 
 
-def archive(messages: DataFrame, paths: StreamPaths, trigger_once: bool = True):
+def archive(messages: DataFrame, paths: StreamPaths, interval: str | None = None):
     """Start the archive query: messages by topic and UTC day, key decoded as text.
 
     The Parquet file sink records committed files in its own log, so a restart neither loses
@@ -166,7 +158,7 @@ def archive(messages: DataFrame, paths: StreamPaths, trigger_once: bool = True):
         "value", utc_day_int(epoch_seconds(F.col("timestamp"))).alias("day"))
     writer = (rows.writeStream.format("parquet").partitionBy("topic", "day")
               .option("path", paths.output).option("checkpointLocation", paths.checkpoint))
-    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    return triggered(writer, interval).start()
 
 
 # --- jobs over a folder of warehouse tables ---------------------------------------------------
@@ -178,18 +170,11 @@ def log_stream_landing_job(spark: SparkSession, folder: str) -> DataFrame:
     return landed_rows(spark, paths)
 
 
-def channel_attribution_job(spark: SparkSession, folder: str,
-                            max_files_per_trigger: int | None = None) -> DataFrame:
-    """Acquisition facts of the binary log stream.
-
-    All stored messages are one micro-batch unless a limit is given: files of a table are in no
-    order, and a device's first record must not wait behind a later one.
-    """
+def channel_attribution_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Acquisition facts of the binary log stream, read in its order in rate-limited micro-batches."""
     paths = StreamPaths.fresh(spark, "channel_attribution")
-    query = attribution(table_stream(spark, folder, "log_messages", max_files_per_trigger),
-                        paths, correct_channel=True)
-    run_available(query)
-    return attribution_facts(spark, paths, True)
+    run_available(attribution(ordered_stream(spark, folder, "log_messages", MESSAGE_ORDER), paths))
+    return attribution_facts(spark, paths)
 
 
 def stream_first_seen_job(spark: SparkSession, folder: str) -> DataFrame:

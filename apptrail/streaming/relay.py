@@ -19,7 +19,7 @@ import socket
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .sources import StreamPaths, run_available, table_stream
+from .sources import StreamPaths, run_available, table_stream, triggered
 
 STATS_COLUMNS = ["topic", "time", "count", "bytes", "borngap", "storegap"]
 
@@ -72,7 +72,7 @@ def traffic_stats(partials: DataFrame, interval_ms: int = 10_000) -> DataFrame:
 
 
 def stats_query(messages: DataFrame, paths: StreamPaths, interval_ms: int = 10_000,
-                trigger_once: bool = True):
+                interval: str | None = None):
     """Start the statistics query: partial aggregates per micro-batch under ``<out>/partials``."""
     def write(batch: DataFrame, batch_id: int) -> None:
         (traffic_partials(batch, interval_ms).write.mode("overwrite")
@@ -81,7 +81,7 @@ def stats_query(messages: DataFrame, paths: StreamPaths, interval_ms: int = 10_0
     writer = (messages.select("topic", "arrival_ts", "queue_id", "queue_offset", "body",
                               "born_ms", "store_ms")
               .writeStream.foreachBatch(write).option("checkpointLocation", paths.checkpoint))
-    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    return triggered(writer, interval).start()
 
 
 def stats_table(spark: SparkSession, paths: StreamPaths, interval_ms: int = 10_000,
@@ -99,7 +99,7 @@ def append_stats_jdbc(stats: DataFrame, url: str, table: str, properties: dict)
 
 
 def forward_query(messages: DataFrame, paths: StreamPaths, partitions: int = 3,
-                  sink_format: str = "parquet", trigger_once: bool = True, **options: str):
+                  sink_format: str = "parquet", interval: str | None = None, **options: str):
     """Start the forwarding query. With ``sink_format='kafka'`` rows go to the bus (the
     ``topic`` column names each row's target); the Parquet file sink is exactly-once."""
     writer = (forward_rows(messages, partitions).writeStream.format(sink_format)
@@ -108,7 +108,7 @@ def forward_query(messages: DataFrame, paths: StreamPaths, partitions: int = 3,
         writer = writer.option("path", paths.output)
     for k, v in options.items():
         writer = writer.option(k, v)
-    return (writer.trigger(availableNow=True) if trigger_once else writer).start()
+    return triggered(writer, interval).start()
 
 
 # --- jobs ---------------------------------------------------------------------------------------
