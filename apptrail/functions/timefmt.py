@@ -44,4 +44,4 @@ def utc_minute_key_from_millis(millis: Column) -> Column:
 
 def int_day_to_date(day: Column) -> Column:
     """Date of a ``yyyyMMdd`` int column (null when it is not a real day)."""
-    return F.try_to_date(day.cast("string"), F.lit("yyyyMMdd"))
+    return F.try_to_date(day.cast("string"), "yyyyMMdd")

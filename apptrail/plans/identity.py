@@ -5,16 +5,21 @@ excluded) or a shared account are one person for push purposes; every device get
 smallest device id of its connected group, so audiences can be deduplicated by group.
 
 ``screen_ids``: keep the ids found on a blacklist, with the blacklist's level and score.
+
+``linked_account_risk``: per account its own blacklist level and the worst one among the accounts
+that share its group of devices.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import TRACKING_OFF_ADID, RunConfig
 from ..operators.components import min_label_components
+from ..sources.sinks import materialize
 from ..sources.tables import read_table, scan_days, valid_id
+from .metrics import USER_RISK_BACKFILL_SQL, user_risk
 from .validation import validate_answers
 
 
@@ -45,6 +50,37 @@ def screen_ids(ids: DataFrame, blacklist: DataFrame) -> DataFrame:
     return ids.select("id").distinct().join(blacklist, "id")
 
 
+def user_levels(risk: DataFrame) -> DataFrame:
+    """``(userid, black_level)``: each user's greatest level that is written in digits, if any."""
+    level = F.when(F.col("black_level").rlike(r"^[0-9]+\z"), F.col("black_level").try_cast("int"))
+    return risk.groupBy("userid").agg(F.max(level).alias("black_level"))
+
+
+def linked_account_risk(account_devices: DataFrame, groups: DataFrame, levels: DataFrame) -> DataFrame:
+    """Each account with a usable device, its group, and the worst level among the group's other accounts.
+
+    ``groups`` gives every device's group and ``levels`` every user's level. Accounts are never
+    paired. A group's two greatest levels tell what is the worst among the others: the second, for
+    the only account that has the first. Levels are counted before they are ranked, so a group
+    shared by very many accounts needs few rows.
+    """
+    bound = account_devices.where(valid_id(F.col("did"))).select("userid", "did")
+    users = (bound.join(groups, "did").groupBy("userid").agg(F.min("group_id").alias("group_id"))
+             .join(levels, "userid", "left"))
+    users = materialize(users, "account_groups")
+    per_level = users.groupBy("group_id", "black_level").agg(F.count("*").alias("n"))
+    rank = F.row_number().over(Window.partitionBy("group_id").orderBy(F.desc_nulls_last("black_level")))
+    best = per_level.withColumn("rank", rank).where("rank <= 2").groupBy("group_id").agg(
+        F.max(F.when(F.col("rank") == 1, F.struct("black_level", "n"))).alias("first"),
+        F.max(F.when(F.col("rank") == 2, F.col("black_level"))).alias("second"))
+    totals = (per_level.groupBy("group_id").agg(F.sum("n").alias("users"))
+              .join(groups.groupBy("group_id").agg(F.count("*").alias("devices")), "group_id").join(best, "group_id"))
+    alone = (F.col("black_level") == F.col("first.black_level")) & (F.col("first.n") == 1)
+    return users.join(totals, "group_id").select(
+        "userid", "group_id", "black_level", "devices", (F.col("users") - 1).alias("linked_users"),
+        F.when(alone, F.col("second")).otherwise(F.col("first.black_level")).alias("linked_level"))
+
+
 def identity_groups_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every device with the smallest device id of its group of devices linked by advertising ids
     or accounts.
@@ -62,6 +98,14 @@ def screen_blacklist_job(spark: SparkSession, folder: str, config: RunConfig = R
     return screen_ids(ids, blacklist)
 
 
+def linked_account_risk_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
+    """Every account's blacklist level, and the worst among accounts linked to it by devices."""
+    risk = user_risk(read_table(spark, folder, "user_daily"), read_table(spark, folder, "risk_results"),
+                     config.run_day, active_only=False)
+    return linked_account_risk(read_table(spark, folder, "account_devices"), identity_groups_job(spark, folder),
+                               user_levels(risk))
+
+
 IDENTITY_GROUPS_SQL = """
 WITH RECURSIVE nodes AS (
   SELECT DISTINCT did FROM (SELECT uid.did AS did FROM app_log UNION ALL SELECT did FROM account_devices)
@@ -101,3 +145,15 @@ bl AS (SELECT u.userid AS id, max(lv.black_level) AS black_level, max(lv.risk_sc
        WHERE u.dt = 20240314 AND lv.black_level > 0 GROUP BY u.userid)
 SELECT ids.id, bl.black_level, bl.risk_score FROM ids JOIN bl USING (id)
 """
+
+LINKED_ACCOUNT_RISK_SQL = f"""
+WITH g AS MATERIALIZED ({IDENTITY_GROUPS_SQL}),
+lv AS (SELECT userid, max(CASE WHEN regexp_full_match(black_level, '[0-9]+') THEN TRY_CAST(black_level AS INTEGER) END)
+              AS black_level FROM ({USER_RISK_BACKFILL_SQL}) GROUP BY userid),
+u AS MATERIALIZED (SELECT a.userid, g.group_id, any_value(lv.black_level) AS black_level
+      FROM account_devices a JOIN g USING (did) LEFT JOIN lv ON lv.userid = a.userid GROUP BY a.userid, g.group_id)
+SELECT userid, group_id, black_level, (SELECT count(*) FROM g WHERE g.group_id = u.group_id) AS devices,
+       (SELECT count(*) FROM u o WHERE o.group_id = u.group_id AND o.userid <> u.userid) AS linked_users,
+       (SELECT max(o.black_level) FROM u o WHERE o.group_id = u.group_id AND o.userid <> u.userid) AS linked_level
+FROM u
+"""

@@ -49,14 +49,16 @@ def user_risk(user_daily: DataFrame, risk_results: DataFrame, run_day: int,
 
     With ``active_only`` only users active on the day (``last_date = dt``) are kept; without it
     every user of the snapshot is (the backfill). Phones match exactly; several answers for one
-    phone fan out, as do repeated snapshot rows.
+    phone fan out, as do repeated snapshot rows. Users without a phone can have no answer; they stay
+    out of the join, which would gather them all in one task.
     """
     users = scan_days(user_daily, run_day)
     if active_only:
         users = users.where(F.col("last_date") == F.col("dt"))
     users = users.select("userid", F.col("phone_number").alias("phone"))
     risks = risk_results.select(F.col("mobile").alias("phone"), "callresult")
-    joined = users.join(risks, "phone", "left")
+    unknown = users.where("phone is null").select("phone", "userid", F.lit(None).cast("string").alias("callresult"))
+    joined = users.where("phone is not null").join(risks, "phone", "left").unionByName(unknown)
     return joined.select(
         cells.metric_key(F.col("userid"), run_day).alias("row_key"),
         "userid",

@@ -31,6 +31,21 @@ def netflow_records(relay_messages: DataFrame) -> DataFrame:
     return unpack_avro(relay_messages, keys=("msg_id", "topic"))
 
 
+def area_traffic(records: DataFrame) -> DataFrame:
+    """Records, clients, servers, nodes and domains per day, area code and protocol.
+
+    ``records`` are those of `netflow_records`; rows with an error are left out. Domains that differ
+    only in the case of A to Z are one. Distinct values are reduced before the shuffle.
+    """
+    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
+    good = records.where("error is null")
+    return good.groupBy(F.substring("C_TIME", 1, 10).alias("day"), F.col("C_PCODE").alias("pcode"),
+                        F.col("C_PROTOCOL").alias("protocol")).agg(
+        F.count("*").alias("records"), F.count_distinct("C_SIP").alias("clients"),
+        F.count_distinct("C_DIP").alias("servers"), F.count_distinct("C_NODEIP").alias("nodes"),
+        F.count_distinct(F.translate("C_DOMAIN", upper, lower)).alias("domains"))
+
+
 def pack_batches(records: DataFrame, order: Sequence[str] = ORDER, max_records: int = 50,
                  max_bytes: int = 5_000_000,
                  schema: Sequence[tuple[str, str]] = NETFLOW_SCHEMA,
@@ -156,6 +171,11 @@ def _greedy_batches(encoded: DataFrame, order: list[str], max_records: int,
         number, "topic string, batch_no long, pos long, record binary")
 
 
+def netflow_area_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Daily traffic per area code and protocol, from the relayed network records."""
+    return area_traffic(netflow_records(read_table(spark, folder, "relay_messages")))
+
+
 def unpack_avro_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every network record packed in the relay bodies, one row each, with an error row where a
     body stops decoding.
