@@ -5,8 +5,8 @@
   group is reduced before the shuffle).
 - ``user_risk``: phone, risk score and blacklist level for the day's users, a left join of the
   user snapshot to the screening answers on the phone number.
-- ``user_metric_puts`` / ``user_metrics``: both results as cells of family ``user`` under
-  ``<userid>_<day>``, merged into the store so that the newest put of each cell wins.
+- ``user_metric_puts`` / ``merge_user_metrics``: both results as cells of family ``user`` under
+  ``<userid>_<day>``, merged into the day's part of the store so that the newest put of a cell wins.
 - ``metric_rows``: the typed row view of the metric cells.
 """
 
@@ -19,7 +19,7 @@ from ..config import AD_CLICK_EVENT, AD_EXPOSURE_EVENT, RunConfig
 from ..functions.json_fields import top_level_text
 from ..operators import cells
 from ..session import new_work_dir
-from ..sources.sinks import write_parquet
+from ..sources.cell_store import create_store, merge_puts, read_store
 from ..sources.tables import read_table, scan_days
 
 METRIC_FAMILY = "user"
@@ -83,17 +83,17 @@ def user_metric_puts(risk: DataFrame, ads: DataFrame, run_day: int, version) ->
     return risk_cells.unionByName(ad_cells)
 
 
-def user_metrics(user_daily: DataFrame, risk_results: DataFrame, app_log: DataFrame,
-                 store: DataFrame, run_day: int) -> DataFrame:
-    """The metrics store after merging the day's puts, one row per cell.
+def merge_user_metrics(spark: SparkSession, store: str, user_daily: DataFrame, risk_results: DataFrame,
+                       app_log: DataFrame, run_day: int) -> list[str]:
+    """Merge one day's risk and ad cells into the store at a path; returns the folders it rewrote.
 
     New puts are versioned one above the greatest stored version, so they win over every
-    earlier put of the same cell; cells the day does not touch keep their values.
+    earlier put of the same cell; cells the day does not touch keep their values and files.
     """
-    next_version = F.coalesce(store.agg(F.max("version") + 1).scalar(), F.lit(0)).cast("bigint")
-    puts = user_metric_puts(user_risk(user_daily, risk_results, run_day),
-                            ad_click_rate(app_log, run_day), run_day, next_version)
-    return cells.put(store, puts)
+    latest = read_store(spark, store).agg(F.max("version")).first()[0]
+    puts = user_metric_puts(user_risk(user_daily, risk_results, run_day), ad_click_rate(app_log, run_day),
+                            run_day, F.lit(0 if latest is None else latest + 1).cast("bigint"))
+    return merge_puts(spark, store, puts)
 
 
 def metric_rows(store: DataFrame) -> DataFrame:
@@ -146,12 +146,12 @@ def user_risk_backfill_job(spark: SparkSession, folder: str,
 
 
 def user_metrics_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
-    """The metrics store after merging the run day's risk and ad cells, written as a new table."""
-    merged = user_metrics(read_table(spark, folder, "user_daily"),
-                          read_table(spark, folder, "risk_results"),
-                          read_table(spark, folder, "app_log"),
-                          read_table(spark, folder, "user_cells"), config.run_day)
-    return write_parquet(merged, new_work_dir(spark, "user_metrics_store"))
+    """The metrics store after merging the run day's risk and ad cells."""
+    store = new_work_dir(spark, "user_metrics_store")
+    create_store(read_table(spark, folder, "user_cells"), store)
+    merge_user_metrics(spark, store, read_table(spark, folder, "user_daily"),
+                       read_table(spark, folder, "risk_results"), read_table(spark, folder, "app_log"), config.run_day)
+    return read_store(spark, store).select(*cells.STORE_COLUMNS)
 
 
 def ad_daily_summary_job(spark: SparkSession, folder: str) -> DataFrame:

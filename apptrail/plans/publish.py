@@ -11,6 +11,8 @@ trust only runs listed in the ledger never see a half-written run.
 
 from __future__ import annotations
 
+import re
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import datetime, timezone
 
@@ -59,12 +61,26 @@ def _remove_own_folder(spark: SparkSession, path: str) -> None:
     fs.delete(hpath, True)
 
 
+def create_run_table(spark: SparkSession, folder: str, name: str, columns: str) -> str:
+    """A managed table ``name`` for numbered runs, one partition each; returns its full name.
+
+    Its files lie in ``<folder>/<name>``, in a database of the folder's own. As the catalog manages
+    them, dropping a run's partition deletes its files.
+    """
+    database = f"runs_{re.sub('[^0-9a-zA-Z]', '_', folder.rstrip('/').rsplit('/', 1)[-1])}"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION '{folder}'")
+    spark.sql(f"CREATE TABLE IF NOT EXISTS {database}.{name} ({columns}, task_id string) USING parquet "
+              "PARTITIONED BY (task_id)")
+    return f"{database}.{name}"
+
+
 def write_run(result: DataFrame, *, ledger: DataFrame, table_path: str, service_id: int,
-              run_day: int, style: str = "padded") -> dict:
+              run_day: int, style: str = "padded", table: str | None = None) -> dict:
     """Write ``result`` as partition ``task_id=<next id>`` (replacing only that partition).
 
     The row count is observed while writing, so the result is computed once. An empty result
-    leaves no partition behind. Returns the run's ``task_id``, ``rows`` and ``start_time``.
+    leaves no partition behind; any other is registered in the catalog table ``table``, if one is
+    named. Returns the run's ``task_id``, ``rows`` and ``start_time``.
     """
     spark = result.sparkSession
     task_id = next_run_id(ledger, service_id, run_day, style)
@@ -75,6 +91,8 @@ def write_run(result: DataFrame, *, ledger: DataFrame, table_path: str, service_
     rows = obs.get["rows"]
     if rows == 0:
         _remove_own_folder(spark, partition)
+    elif table is not None:
+        register_partition(spark, table, task_id, partition)
     return {"task_id": task_id, "rows": rows, "start_time": start}
 
 
@@ -127,24 +145,31 @@ def expired_runs(ledger: DataFrame, run_day: int, keep_days: int = 3) -> DataFra
 def drop_expired_partitions(spark: SparkSession, table: str, expired: DataFrame) -> int:
     """Remove expired runs of a catalog table with ``ALTER TABLE … DROP PARTITION``.
 
-    Only partitions the catalog lists are touched; the list of expired ids is small (one per
-    run) and is read on the driver to issue the statements.
+    Only partitions the catalog lists are touched; a managed table loses their files as well. The
+    list of expired ids is small (one per run) and is read on the driver to issue the statement.
     """
     name = table.rsplit(".", 1)[-1].strip("`")
     ids = [r.task_id for r in expired.where(F.col("expired") & (F.col("table_name") == name))
            .select("task_id").distinct().collect()]
-    for task_id in ids:
-        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS PARTITION (task_id='{task_id}')")
+    if ids:
+        runs = ", ".join(f"PARTITION (task_id='{task_id}')" for task_id in sorted(ids))
+        spark.sql(f"ALTER TABLE {table} DROP IF EXISTS {runs}")
     return len(ids)
 
 
 # --- jobs ---------------------------------------------------------------------------------------
 
-def retain_runs_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
-    """Every ledger row with its expiry flag: runs dated three days before the run day or earlier
-    expire.
+def retain_runs_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig(),
+                    tables: Sequence[str] = ()) -> DataFrame:
+    """Every ledger row with its expiry flag; expired runs are removed from the given catalog tables.
+
+    Runs dated three days before the run day or earlier expire. A table holds the runs that the
+    ledger lists under its name.
     """
-    return expired_runs(read_table(spark, folder, "run_ledger"), config.run_day)
+    flagged = expired_runs(read_table(spark, folder, "run_ledger"), config.run_day)
+    for table in tables:
+        drop_expired_partitions(spark, table, flagged)
+    return flagged
 
 
 def publish_push_labels(spark: SparkSession, folder: str, ledger_path: str, table_path: str,
@@ -158,24 +183,20 @@ def publish_push_labels(spark: SparkSession, folder: str, ledger_path: str, tabl
     labels = push_audience.push_labels(push_audience.device_cohort_flags_job(spark, folder, config),
                                        rules)
     run = write_run(labels, ledger=spark.read.parquet(ledger_path), table_path=table_path,
-                    service_id=1, run_day=config.run_day, style="padded")
+                    service_id=1, run_day=config.run_day, style="padded", table=table)
     if run["rows"]:
-        if table is not None:
-            register_partition(spark, table, run["task_id"],
-                               f"{table_path.rstrip('/')}/task_id={run['task_id']}")
         record_run(spark, ledger_path, 1, "push_labels", run)
     return run_outcome(spark, 1, "push_labels", run)
 
 
 def _labels_of_new_run(spark: SparkSession, folder: str, config: RunConfig, rules) -> DataFrame:
-    """Publish a run over a copy of the ledger and read its partition back."""
+    """Publish a run over a copy of the ledger and read it back from the catalog table."""
     work = new_work_dir(spark, "push_labels_run")
     read_table(spark, folder, "run_ledger").write.parquet(f"{work}/run_ledger")
+    table = create_run_table(spark, work, "push_labels", "did string, label int")
     run = publish_push_labels(spark, folder, f"{work}/run_ledger", f"{work}/push_labels", config,
-                              rules=rules).first()
-    if run.status == "empty":
-        return spark.createDataFrame([], "did string, label int")
-    return spark.read.parquet(f"{work}/push_labels/task_id={run.task_id}")
+                              table, rules).first()
+    return spark.table(table).where(F.col("task_id") == run.task_id).select("did", "label")
 
 
 def push_labels_run_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:

@@ -12,12 +12,18 @@ map side instead of being sorted into one window partition.
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
 from ..session import new_work_dir
 from ..sources.tables import read_table, scan_days
+from .publish import (create_run_table, drop_expired_partitions, expired_runs, record_run, run_outcome,
+                      write_run)
+
+log = logging.getLogger(__name__)
 
 
 def first_located(app_log: DataFrame, day: int) -> DataFrame:
@@ -77,16 +83,40 @@ def region_targets_job(spark: SparkSession, folder: str, config: RunConfig = Run
     return region_targets(*_inputs(spark, folder), config)
 
 
+def publish_region_targets(spark: SparkSession, folder: str, ledger_path: str, table_path: str,
+                           config: RunConfig = RunConfig(), table: str | None = None) -> DataFrame:
+    """Run the regional job as a numbered run of service 2 (unpadded ids).
+
+    The run's rows are counted while written; an empty run is reported with status ``'empty'``
+    and a warning, and then neither expires old runs nor adds a ledger row. A published run
+    is registered in the catalog table ``table``, if one is named, from which every run dated three
+    days back or earlier is removed, and appends its ledger row last.
+    """
+    service, name = 2, "region_targets"
+    ledger = spark.read.parquet(ledger_path)
+    run = write_run(region_targets_job(spark, folder, config), ledger=ledger,
+                    table_path=table_path, service_id=service, run_day=config.run_day,
+                    style="plain", table=table)
+    if not run["rows"]:
+        log.warning("region targets for %s are empty; run skipped",
+                                            config.run_day)
+    else:
+        if table is not None:
+            drop_expired_partitions(spark, table, expired_runs(ledger, config.run_day))
+        record_run(spark, ledger_path, service, name, run)
+    return run_outcome(spark, service, name, run)
+
+
 def region_targets_run_job(spark: SparkSession, folder: str,
                            config: RunConfig = RunConfig()) -> DataFrame:
     """The regional job as a numbered run over a copy of the ledger: the rows that it wrote."""
     work = new_work_dir(spark, "region_targets_run")
     read_table(spark, folder, "run_ledger").write.parquet(f"{work}/run_ledger")
+    columns = ["cid", "cid_type", "os", "tag"]
+    table = create_run_table(spark, work, "region_targets", ", ".join(f"{name} string" for name in columns))
     run = publish_region_targets(spark, folder, f"{work}/run_ledger", f"{work}/region_targets",
-                                 config).first()
-    if run.status == "empty":
-        return region_targets(*_inputs(spark, folder), config).limit(0)
-    return spark.read.parquet(f"{work}/region_targets/task_id={run.task_id}")
+                                 config, table).first()
+    return spark.table(table).where(F.col("task_id") == run.task_id).select(*columns)
 
 
 def region_audience_sizes_job(spark: SparkSession, folder: str,
@@ -119,31 +149,3 @@ REGION_TARGETS_SQL = f"SELECT cid, cid_type, os, tag FROM ({REGION_ROWS_SQL})"
 REGION_AUDIENCE_SIZES_SQL = f"""
 SELECT tag, count(DISTINCT cid) AS clients, count(*) AS rows FROM ({REGION_ROWS_SQL}) GROUP BY tag
 """
-
-
-def publish_region_targets(spark: SparkSession, folder: str, ledger_path: str, table_path: str,
-                           config: RunConfig = RunConfig(), table: str | None = None) -> DataFrame:
-    """Run the regional job as a numbered run of service 2 (unpadded ids).
-
-    The run's rows are counted while written; an empty run is reported with status ``'empty'``
-    and a warning, and then neither expires old runs nor adds a ledger row. A published run
-    expires every run dated three days back or earlier (dropping their catalog partitions when
-    ``table`` names a catalog table) and appends its ledger row last.
-    """
-    import logging
-
-    from .publish import (drop_expired_partitions, expired_runs, record_run, run_outcome,
-                          write_run)
-    service, name = 2, "region_targets"
-    ledger = spark.read.parquet(ledger_path)
-    run = write_run(region_targets_job(spark, folder, config), ledger=ledger,
-                    table_path=table_path, service_id=service, run_day=config.run_day,
-                    style="plain")
-    if not run["rows"]:
-        logging.getLogger(__name__).warning("region targets for %s are empty; run skipped",
-                                            config.run_day)
-    else:
-        if table is not None:
-            drop_expired_partitions(spark, table, expired_runs(ledger, config.run_day))
-        record_run(spark, ledger_path, service, name, run)
-    return run_outcome(spark, service, name, run)

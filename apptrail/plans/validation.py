@@ -102,10 +102,15 @@ def cast_text(text: Column, type_name: str, time_format: str = "yyyy-MM-dd HH:mm
 
 def replace_table(spark: SparkSession, df: DataFrame, table: str,
                   schema: Sequence[tuple[str, str]], fmt: str = "parquet") -> DataFrame:
-    """Drop ``table`` if present and recreate it from ``df`` cast to the given columns."""
+    """Recreate ``table``, if present or not, from ``df`` cast to the given columns.
+
+    The rows are first written to a table beside it, ``<table>_new``, which then takes its place. A
+    failed write leaves the old table as it was, and ``df`` may read from it.
+    """
     typed = df.select(*[cast_text(F.col(n), t).alias(n) for n, t in schema])
+    typed.write.format(fmt).mode("overwrite").saveAsTable(f"{table}_new")
     spark.sql(f"DROP TABLE IF EXISTS {table}")
-    typed.write.format(fmt).mode("overwrite").saveAsTable(table)
+    spark.sql(f"ALTER TABLE {table}_new RENAME TO {table}")
     return spark.table(table)
 
 

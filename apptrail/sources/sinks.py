@@ -19,9 +19,10 @@ def write_parquet(df: DataFrame, path: str, partition_by: Sequence[str] = (),
 
     Reading the written files back, instead of returning ``df``, keeps a caller from recomputing
     the whole plan and shows exactly what a downstream reader sees. ``sort_by`` orders rows inside
-    each file so Parquet min/max statistics can skip files on key lookups.
+    each file so Parquet min/max statistics can skip files on key lookups. With ``partition_by``,
+    rows are first rebalanced by those columns, so that each folder gets few files of even size.
     """
-    out = df
+    out = df.hint("rebalance", *partition_by) if partition_by else df
     if sort_by:
         out = out.sortWithinPartitions(*sort_by)
     writer = out.write.mode(mode)

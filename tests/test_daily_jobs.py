@@ -1,3 +1,5 @@
+import os
+
 import pytest
 
 from apptrail.plans import devices, log_reports, publish, regions, validation
@@ -169,3 +171,34 @@ def test_first_located_with_hot_adid_matches_brute_force(spark):
         if adid not in best or key < best[adid][0]:
             best[adid] = (key, did, city[:4])
     assert got == sorted((d or "", c) for _, d, c in best.values())
+
+
+@pytest.mark.parametrize("job, name", [(publish.publish_push_labels, "push_labels"),
+                                       (regions.publish_region_targets, "region_targets")])
+def test_a_run_is_registered_and_old_regional_runs_expire(spark, sf_small, scratch, job, name):
+    columns = {"push_labels": "did string, label int", "region_targets": "cid string, cid_type string, os string, tag string"}
+    table = publish.create_run_table(spark, scratch, name, columns[name])
+    ledger = spark.createDataFrame([(2, name, day, "s", "e") for day in ("202403112", "202403121")], publish.LEDGER_SCHEMA)
+    ledger.write.parquet(f"{scratch}/ledger")
+    for run in ledger.collect():
+        spark.createDataFrame([(run.task_id,)], "cid string").write.parquet(f"{scratch}/{name}/task_id={run.task_id}")
+        publish.register_partition(spark, table, run.task_id, f"{scratch}/{name}/task_id={run.task_id}")
+    run = job(spark, sf_small, f"{scratch}/ledger", f"{scratch}/{name}", table=table).first()
+    listed = {row.partition.removeprefix("task_id=") for row in spark.sql(f"SHOW PARTITIONS {table}").collect()}
+    assert listed == {"202403121", run.task_id} | ({"202403112"} if name == "push_labels" else set())
+    assert {entry.removeprefix("task_id=") for entry in os.listdir(f"{scratch}/{name}") if "=" in entry} == listed
+    assert spark.table(table).where(f"task_id = '{run.task_id}'").count() == run.rows > 0
+
+
+def test_a_failed_write_leaves_the_old_table(spark, scratch):
+    from pyspark.errors import PySparkException
+    from pyspark.sql import functions as F
+    spark.sql(f"CREATE DATABASE replaced LOCATION '{scratch}'")
+    schema = [("n", "int")]
+    rows = spark.createDataFrame([("1",), (" 2",), ("x",)], "n string")
+    assert sorted(row.n or 0 for row in validation.replace_table(spark, rows, "replaced.t", schema).collect()) == [0, 1, 2]
+    with pytest.raises(PySparkException):
+        validation.replace_table(spark, rows.select(F.raise_error(F.lit("broken")).cast("string").alias("n")), "replaced.t", schema)
+    assert spark.table("replaced.t").count() == 3
+    own = spark.table("replaced.t").where("n is not null").select(F.col("n").cast("string"))
+    assert validation.replace_table(spark, own, "replaced.t", schema).count() == 2

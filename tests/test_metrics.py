@@ -1,6 +1,10 @@
+import os
+
 import pytest
 
 from apptrail.plans import metrics
+from apptrail.sources import cell_store
+from apptrail.sources.tables import read_table
 from tests.compare import assert_same
 
 
@@ -27,3 +31,18 @@ def test_click_rate_rounding(spark):
         F.struct(F.col("uuid")).alias("uid"), "event", F.lit(20240314).alias("dt"))
     got = {r.userid: r.ad_click_rate for r in metrics.ad_click_rate(df, 20240314).collect()}
     assert got == {"a": 0.333, "b": 0.0, "c": 2.0, "e": 0.503, None: 0.0}
+
+
+def test_a_day_rewrites_only_its_own_part_of_the_store(spark, sf_small, scratch):
+    tables = {name: read_table(spark, sf_small, name) for name in ("user_daily", "risk_results", "app_log", "user_cells")}
+    cell_store.create_store(tables.pop("user_cells"), scratch)
+    files = lambda: {(part, name) for part in os.listdir(scratch) if "=" in part for name in os.listdir(f"{scratch}/{part}")}
+    before = files()
+    assert metrics.merge_user_metrics(spark, scratch, **tables, run_day=20240314) == ["20240314"]
+    merged = {tuple(row)[:4] for row in cell_store.read_store(spark, scratch).collect()}
+    assert before < files() and {part for part, _ in files() - before} == {"part=20240314"}
+    # A rerun of the day wins over the first run with the same values; an earlier day replaces its own part.
+    metrics.merge_user_metrics(spark, scratch, **tables, run_day=20240314)
+    assert {tuple(row)[:4] for row in cell_store.read_store(spark, scratch).collect()} == merged
+    assert metrics.merge_user_metrics(spark, scratch, **tables, run_day=20240313) == ["20240313"]
+    assert cell_store.merge_puts(spark, scratch, cell_store.read_store(spark, scratch).limit(0)) == []
