@@ -3,11 +3,9 @@ publishable multi-record messages.
 
 Packing cuts each topic's records, in ``(queue_id, queue_offset, record_index)`` order, into
 consecutive batches of at most ``max_records`` records and ``max_bytes`` body bytes, keeping
-the last partial batch. Positions come from a distributed ranking (``operators.ranking``).
-When every record is at most ``max_bytes / max_records`` bytes, which one aggregate checks,
-the byte cap can never end a batch early and the batch of a record is its position divided by
-``max_records``; otherwise the exact greedy cut is computed chunk by chunk (see
-``_greedy_batches``).
+the last partial batch. Positions come from a distributed ranking (``operators.ranking``). The cut
+is found from the records' sizes alone, chunk by chunk (see ``_batch_starts``), and joined back to
+the records, whose bytes never leave the JVM.
 """
 
 from __future__ import annotations
@@ -51,16 +49,15 @@ def pack_batches(records: DataFrame, order: Sequence[str] = ORDER, max_records:
                  schema: Sequence[tuple[str, str]] = NETFLOW_SCHEMA,
                  chunk: int = 8192) -> DataFrame:
     """Pack records into bodies per topic: ``topic, batch_no, records, body``."""
-    encoded = materialize(
-        encode_avro(records, schema).withColumn("size", F.octet_length("record"))
-        .select("topic", *order, "record", "size"), "encoded_records")
-    biggest = encoded.agg(F.max("size")).first()[0] or 0
-    if biggest * max_records <= max_bytes:
-        ranked = row_positions(encoded, list(order), partition_by=["topic"])
-        numbered = ranked.withColumn("batch_no", F.floor(F.col("pos") / max_records))
-    else:
-        numbered = _greedy_batches(encoded, list(order), max_records, max_bytes, chunk)
-    grouped = numbered.groupBy("topic", "batch_no").agg(
+    encoded = encode_avro(records, schema).select("topic", *order, "record")
+    ranked = materialize(row_positions(encoded, list(order), partition_by=["topic"]).select(
+        "topic", "pos", "record", F.octet_length("record").alias("size"),
+        F.floor(F.col("pos") / max(chunk, max_records)).alias("chunk")), "encoded_records")
+    starts = _batch_starts(ranked.drop("record"), max_records, max_bytes, max(chunk, max_records))
+    # A record is in the last batch that starts at its position or before; the batch may have
+    # started in the chunk before.
+    batch_no = F.col("first") - 1 + F.size(F.filter("starts", lambda start: start <= F.col("pos")))
+    grouped = ranked.join(starts, ["topic", "chunk"]).groupBy("topic", batch_no.alias("batch_no")).agg(
         F.array_sort(F.collect_list(F.struct("pos", "record"))).alias("rs"))
     body = F.aggregate(F.col("rs"), F.lit(b"").cast("binary"),
                        lambda acc, r: F.concat(acc, r["record"]))
@@ -84,21 +81,20 @@ def _next_starts(sizes, own: int, max_records: int, max_bytes: int):
     return nxt
 
 
-def _chunk_frames(encoded: DataFrame, order: list[str], chunk: int, halo: int) -> DataFrame:
+def _with_halo(sizes: DataFrame, chunk: int, halo: int) -> DataFrame:
     """Each record in its chunk, plus the first ``halo`` records of every chunk again as the
     previous chunk's halo, so batches crossing a chunk end can be measured."""
-    ranked = row_positions(encoded, order, partition_by=["topic"])
-    c = F.floor(F.col("pos") / chunk)
+    c = F.col("chunk")
     homes = F.array(F.struct(c.alias("chunk"), F.lit(False).alias("halo")))
     with_halo = F.when((F.pmod(F.col("pos"), F.lit(chunk)) < halo) & (c > 0), F.array_union(
         homes, F.array(F.struct((c - 1).alias("chunk"), F.lit(True).alias("halo"))))).otherwise(homes)
-    return ranked.select("topic", "pos", "record", "size", F.explode(with_halo).alias("h")) \
-        .select("topic", "pos", "record", "size", "h.chunk", "h.halo")
+    return sizes.select("topic", "pos", "size", F.explode(with_halo).alias("h")).select(
+        "topic", "pos", "size", "h.chunk", "h.halo")
 
 
-def _greedy_batches(encoded: DataFrame, order: list[str], max_records: int,
-                    max_bytes: int, chunk: int = 8192) -> DataFrame:
-    """Exact greedy cut in order, distributed.
+def _batch_starts(sizes: DataFrame, max_records: int, max_bytes: int, chunk: int) -> DataFrame:
+    """``(topic, chunk, first, starts)``: where the greedy cut's batches start in each chunk, and
+    the number of the first of them.
 
     Each topic's records are split into chunks of ``chunk`` positions. Whatever happened
     before it, the first batch starting in a chunk starts at one of its first ``max_records``
@@ -106,12 +102,10 @@ def _greedy_batches(encoded: DataFrame, order: list[str], max_records: int,
     chunk and how many batches it starts (a transfer table of ``max_records`` entries). The
     tables are composed across chunks by doubling (``log2`` rounds of a self-join), which gives
     every chunk its true starting offset and the number of batches before it; a second pass
-    over the chunks then numbers the records. No step holds more than one chunk per group.
+    over the chunks then lists the batches. No step holds more than one chunk's sizes per group.
     """
-    spark = encoded.sparkSession
     R = max_records
-    chunk = max(chunk, R)
-    framed = materialize(_chunk_frames(encoded, order, chunk, R - 1), "packing_chunks")
+    framed = materialize(_with_halo(sizes, chunk, R - 1), "packing_chunks")
 
     def transfer(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pos", kind="mergesort")
@@ -151,24 +145,18 @@ def _greedy_batches(encoded: DataFrame, order: list[str], max_records: int,
                            F.element_at("n", 1).alias("before"))
     located = framed.join(starts, ["topic", "chunk"], "left").fillna(0, ["start", "before"])
 
-    def number(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("pos", kind="mergesort").reset_index(drop=True)
-        own_mask = ~pdf["halo"]
-        own = int(own_mask.sum())
+    def listed(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("pos", kind="mergesort")
+        own, at, positions = int((~pdf["halo"]).sum()), int(pdf["start"].iloc[0]), []
         nxt = _next_starts(pdf["size"].tolist(), own, R, max_bytes)
-        start, before = int(pdf["start"].iloc[0]), int(pdf["before"].iloc[0])
-        batch = [before - 1] * own
-        i, b = start, before
-        while i < own:
-            for k in range(i, min(nxt[i], own)):
-                batch[k] = b
-            i, b = nxt[i], b + 1
-        mine = pdf[own_mask].copy()
-        mine["batch_no"] = batch
-        return mine[["topic", "batch_no", "pos", "record"]]
+        while at < own:
+            positions.append(int(pdf["pos"].iloc[at]))
+            at = nxt[at]
+        return pd.DataFrame({"topic": [pdf["topic"].iloc[0]], "chunk": [pdf["chunk"].iloc[0]],
+                             "first": [pdf["before"].iloc[0]], "starts": [positions]})
 
     return located.groupBy("topic", "chunk").applyInPandas(
-        number, "topic string, batch_no long, pos long, record binary")
+        listed, "topic string, chunk long, first long, starts array<long>")
 
 
 def netflow_area_traffic_job(spark: SparkSession, folder: str) -> DataFrame:

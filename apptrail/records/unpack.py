@@ -43,31 +43,32 @@ _SPARK_TYPES = {"string": "string", "bytes": "binary", "int": "int", "long": "bi
                 "boolean": "boolean", "float": "float", "double": "double"}
 
 
+#: Records in one output batch at most, however many a message holds.
+BATCH_RECORDS = 4096
+
+
 def _expand(batches: Iterator[pa.RecordBatch], keys: Sequence[str], value_col: str,
             decode, field_names: Sequence[str], out_schema: pa.Schema):
+    """Decode values record by record, so that memory follows one message's bytes, not its rows."""
+    out = {name: [] for name in out_schema.names}
     for batch in batches:
-        cols = {k: batch.column(k).to_pylist() for k in keys}
-        values = batch.column(value_col).to_pylist()
-        out = {name: [] for name in out_schema.names}
-        for i, value in enumerate(values):
-            if not value:
+        columns = [batch.column(k) for k in keys]
+        for i, value in enumerate(batch.column(value_col)):
+            data = value.as_py()
+            if not data:
                 continue
-            records, err = decode(value)
-            for idx, rec in enumerate(records):
-                for k in keys:
-                    out[k].append(cols[k][i])
-                out["record_index"].append(idx)
-                for f in field_names:
-                    out[f].append(rec[f])
-                out["error"].append(None)
-            if err is not None:
-                for k in keys:
-                    out[k].append(cols[k][i])
-                out["record_index"].append(err[0])
+            key = [column[i].as_py() for column in columns]
+            for index, (record, reason) in enumerate(decode(data)):
+                for k, v in zip(keys, key):
+                    out[k].append(v)
+                out["record_index"].append(index)
                 for f in field_names:
-                    out[f].append(None)
-                out["error"].append(err[1])
-        yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+                    out[f].append(None if record is None else record[f])
+                out["error"].append(reason)
+                if len(out["error"]) == BATCH_RECORDS:
+                    yield pa.RecordBatch.from_pydict(out, schema=out_schema)
+                    out = {name: [] for name in out_schema.names}
+    yield pa.RecordBatch.from_pydict(out, schema=out_schema)
 
 
 def spread_for_decoding(messages: DataFrame) -> DataFrame:
@@ -103,7 +104,7 @@ def unpack_log_messages(messages: DataFrame, keys: Sequence[str] = (
     fields = list(wire.LOG_COLUMNS)
 
     def run(batches):
-        return _expand(batches, keys, "value", wire.decode_log_value, fields, arrow_schema)
+        return _expand(batches, keys, "value", wire.iter_log_value, fields, arrow_schema)
 
     return src.mapInArrow(run, out_schema)
 
@@ -122,7 +123,7 @@ def unpack_avro(messages: DataFrame, keys: Sequence[str] = ("msg_id", "topic"),
     schema = list(schema)
 
     def run(batches):
-        return _expand(batches, keys, body_col, lambda b: wire.decode_avro_body(b, schema),
+        return _expand(batches, keys, body_col, lambda b: wire.iter_avro_body(b, schema),
                        names, arrow_schema)
 
     return src.mapInArrow(run, out_schema)

@@ -11,7 +11,7 @@ headerless Avro binary records concatenated back to back.
 from __future__ import annotations
 
 import struct
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 
 class Malformed(Exception):
@@ -156,12 +156,11 @@ LOG_DEFAULTS = {"did": "", "uuid": "", "adid": "", "event": 0, "city": "", "subm
 LOG_COLUMNS = tuple(LOG_DEFAULTS)
 
 
-def decode_log_value(value: bytes) -> tuple[list[dict], tuple[int, str] | None]:
-    """Records of one log message value, and ``(index, reason)`` of the record it stopped at."""
-    records: list[dict] = []
+def iter_log_value(value: bytes) -> Iterator[tuple[dict | None, str | None]]:
+    """Records of one log message value, one by one; the last may be ``(None, reason)`` instead,
+    when decoding stops on a malformed record."""
     pos, end = 0, len(value)
     while pos < end:
-        index = len(records)
         try:
             n, body = read_varint(value, pos, end)
             if body + n > end:
@@ -169,12 +168,26 @@ def decode_log_value(value: bytes) -> tuple[list[dict], tuple[int, str] | None]:
             rec = dict(LOG_DEFAULTS)
             parse_message(value, body, body + n, LOG_RECORD_FIELDS, rec)
         except Malformed as exc:
-            return records, (index, str(exc))
-        records.append(rec)
+            yield None, str(exc)
+            return
+        yield rec, None
         pos = body + n
+
+
+def _gathered(decoded: Iterator[tuple[dict | None, str | None]]) -> tuple[list[dict], tuple[int, str] | None]:
+    records = []
+    for record, reason in decoded:
+        if reason is not None:
+            return records, (len(records), reason)
+        records.append(record)
     return records, None
 
 
+def decode_log_value(value: bytes) -> tuple[list[dict], tuple[int, str] | None]:
+    """Records of one log message value, and ``(index, reason)`` of the record it stopped at."""
+    return _gathered(iter_log_value(value))
+
+
 # --- Avro binary --------------------------------------------------------------------------------
 
 INT_MIN, INT_MAX = -(1 << 31), (1 << 31) - 1
@@ -222,16 +235,21 @@ def decode_avro_record(buf: bytes, pos: int, end: int,
     return rec, pos
 
 
-def decode_avro_body(body: bytes, schema: Sequence[tuple[str, str]]):
-    """Records of one headerless Avro body, and ``(index, reason)`` of the record it stopped at."""
-    records, pos, end = [], 0, len(body)
+def iter_avro_body(body: bytes, schema: Sequence[tuple[str, str]]) -> Iterator[tuple[dict | None, str | None]]:
+    """Records of one headerless Avro body, one by one; the last may be ``(None, reason)``."""
+    pos, end = 0, len(body)
     while pos < end:
         try:
             rec, pos = decode_avro_record(body, pos, end, schema)
         except Malformed as exc:
-            return records, (len(records), str(exc))
-        records.append(rec)
-    return records, None
+            yield None, str(exc)
+            return
+        yield rec, None
+
+
+def decode_avro_body(body: bytes, schema: Sequence[tuple[str, str]]):
+    """Records of one headerless Avro body, and ``(index, reason)`` of the record it stopped at."""
+    return _gathered(iter_avro_body(body, schema))
 
 
 def encode_avro_record(rec: dict, schema: Sequence[tuple[str, str]]) -> bytes:

@@ -320,3 +320,23 @@ def test_positions_with_a_hot_key(spark):
     rows = ranked.where(F.col("g") == "0").orderBy("pos").select("k").collect()
     keys = [r.k for r in rows]
     assert keys == sorted(keys)
+
+
+def test_many_records_in_few_messages_come_in_small_batches():
+    import tracemalloc
+
+    import pyarrow as pa
+
+    from apptrail.records import unpack
+    # Made-up bodies: two messages of 500,000 one-byte records and a third that breaks off.
+    batch = pa.record_batch({"id": [1, 2, 3], "body": [b"\x02" * 500_000, b"\x04" * 500_000, b"\x02\x80"]})
+    schema = pa.schema([("id", pa.int64()), ("record_index", pa.int32()), ("n", pa.int64()), ("error", pa.string())])
+    tracemalloc.start()
+    rows = errors = 0
+    for part in unpack._expand(iter([batch]), ["id"], "body", lambda body: wire.iter_avro_body(body, [("n", "long")]), ["n"], schema):
+        assert part.num_rows <= unpack.BATCH_RECORDS
+        rows += part.num_rows
+        errors += part.num_rows - part.column("error").null_count
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert (rows, errors) == (1_000_002, 1) and peak < 8 << 20
