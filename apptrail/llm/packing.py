@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from ..sources.sinks import materialize
 from ..sources.tables import read_table
 from .token_counts import encode, load_encoding
+from .words import text_slices
 
 LENGTHS = (512, 1024, 2048, 4096)
 #: Cost of a sequence beyond its tokens, in tokens: separators, padding of the batch, scheduling.
@@ -98,16 +99,8 @@ def pack_lengths(lengths: list[int], capacities=LENGTHS, overhead: int = OVERHEA
             + [(row, 0, 0, None, None, None) for row, n in enumerate(lengths) if not n])
 
 
-def pack_documents(docs: DataFrame, tokenizer_path: str, capacities=LENGTHS, overhead: int = OVERHEAD,
-                   id_column: str = "doc_id") -> DataFrame:
-    """One row per piece of a document `(id, text)`: which of its tokens go where.
-
-    `sequence_id` and `capacity` name the training sequence, `sequence_start` the piece's place in
-    it, `doc_start` and `n_tokens` the tokens. Null and empty texts get one row without a sequence.
-    Repeated rows are packed each.
-    """
-    counted = materialize(token_lengths(docs, tokenizer_path, id_column), "token_lengths")
-
+def pack_counted(counted: DataFrame, capacities=LENGTHS, overhead: int = OVERHEAD) -> DataFrame:
+    """One row per piece of the rows `(id, n_tokens)` of a written table: which of its tokens go where."""
     def packed(batches):
         from pyspark import TaskContext
         block, base = [], TaskContext.get().partitionId() << 40
@@ -132,11 +125,47 @@ def pack_documents(docs: DataFrame, tokenizer_path: str, capacities=LENGTHS, ove
         if block:
             yield flush()
 
+    id_column = counted.columns[0]
     names = [id_column, "sequence_id", "capacity", "sequence_start", "doc_start", "n_tokens"]
-    kind = docs.schema[id_column].dataType.simpleString()
+    kind = counted.schema[id_column].dataType.simpleString()
     return counted.mapInArrow(packed, f"`{id_column}` {kind}, " + ", ".join(f"{name} long" for name in names[1:]))
 
 
+def pack_documents(docs: DataFrame, tokenizer_path: str, capacities=LENGTHS, overhead: int = OVERHEAD,
+                   id_column: str = "doc_id") -> DataFrame:
+    """One row per piece of a document `(id, text)`: which of its tokens go where.
+
+    `sequence_id` and `capacity` name the training sequence, `sequence_start` the piece's place in
+    it, `doc_start` and `n_tokens` the tokens. Null and empty texts get one row without a sequence.
+    Repeated rows are packed each.
+    """
+    return pack_counted(materialize(token_lengths(docs, tokenizer_path, id_column), "token_lengths"), capacities, overhead)
+
+
+def pack_token_ids(docs: DataFrame, tokenizer_path: str, capacities=LENGTHS, overhead: int = OVERHEAD,
+                   id_column: str = "doc_id") -> DataFrame:
+    """The pieces of `pack_documents`, each with its token ids in `tokens`: a ready training set.
+
+    A sequence is its pieces' tokens in order of `sequence_start`. Null and empty texts have one row
+    with no tokens.
+    """
+    def encoded(batches):
+        encoding = load_encoding(tokenizer_path)
+        for batch in text_slices(batches, max_bytes=1 << 20):
+            tokens = pa.array([encode(encoding, text.as_py() or "") for text in batch.column("text")], pa.list_(pa.int32()))
+            yield pa.RecordBatch.from_arrays([*batch.columns[:2], tokens.value_lengths().cast(pa.int64()), tokens],
+                                             ["row", id_column, "n_tokens", "tokens"])
+
+    # Numbers of rows are written with them, so they are the same for every later reader.
+    numbered = docs.select(F.monotonically_increasing_id().alias("row"), id_column, "text")
+    kind = docs.schema[id_column].dataType.simpleString()
+    rows = materialize(numbered.mapInArrow(
+        encoded, f"row long, `{id_column}` {kind}, n_tokens long, tokens array<int>"), "token_ids")
+    pieces = pack_counted(rows.select("row", "n_tokens"), capacities, overhead)
+    return pieces.join(rows.drop("n_tokens"), "row").select(
+        id_column, *pieces.columns[1:], F.slice("tokens", F.col("doc_start").cast("int") + 1, F.col("n_tokens").cast("int")).alias("tokens"))
+
+
 def packed_documents(spark: SparkSession, folder: str, tokenizer: str | None = None) -> DataFrame:
     """Training sequences of all documents."""
     tokenizer = tokenizer or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")

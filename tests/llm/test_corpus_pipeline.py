@@ -10,6 +10,7 @@ def test_stages_keep_the_columns_and_pass_on_fewer_documents(spark, sf_small):
         assert out.count() <= left
     packed = corpus_pipeline.run(spark, sf_small)
     assert 0 < packed.select("doc_id").distinct().count() < left
+    assert packed.where("size(tokens) != n_tokens").count() == 0 < packed.where("n_tokens > 0").count()
 
 
 def test_empty_documents(spark, sf_small):

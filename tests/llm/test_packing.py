@@ -5,8 +5,8 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from apptrail.llm.packing import pack_documents, pack_lengths, token_lengths
-from apptrail.llm.token_counts import count_tokens
+from apptrail.llm.packing import pack_documents, pack_lengths, pack_token_ids, token_lengths
+from apptrail.llm.token_counts import count_tokens, load_encoding
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
 
@@ -56,3 +56,15 @@ def test_documents_with_odd_rows(spark):
     assert sum(row.sequence_id is None for row in rows) == 2
     assert max(row.n_tokens for row in rows) == 4096
     assert pack_documents(docs.limit(0), PATH).count() == 0
+
+
+def test_token_ids_spell_every_text(spark):
+    # Ids repeat, as do whole rows; one text takes several sequences.
+    rows = [(1, "some words here"), (1, "other words"), (2, None), (3, ""), (4, "é long text " * 3000), (5, "same"), (5, "same")]
+    pieces = pack_token_ids(spark.createDataFrame(rows, "doc_id long, text string"), PATH).collect()
+    assert all(len(row.tokens) == row.n_tokens for row in pieces)
+    decode, texts = load_encoding(PATH).decode, defaultdict(str)
+    long = sorted((row for row in pieces if row.doc_id == 4), key=lambda row: row.doc_start)
+    assert len(long) > 1 and decode([token for row in long for token in row.tokens]) == rows[4][1]
+    assert sorted((row.doc_id, decode(row.tokens)) for row in pieces if row.doc_id != 4) == sorted(
+        (doc_id, text or "") for doc_id, text in rows if doc_id != 4)
