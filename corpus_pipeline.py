@@ -43,8 +43,8 @@ def drop_benchmark_documents(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Where each document's tokens go in training sequences of several lengths."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    """Training sequences of several lengths: the pieces of documents in them, with their token ids."""
+    return packing.pack_token_ids(docs, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
 
 
 STAGES = [
