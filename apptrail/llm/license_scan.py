@@ -5,8 +5,10 @@ documents hold, measured over the whole corpus. Only documents with an anchor ar
 every anchor there proposes the place where its template would begin, and the template's other
 words are checked at their relative positions. A short mandatory phrase that stands whole is a base
 mention; a longer template counts when enough of its words stand in place, so that licence texts
-with small changes are found too. The words that tell a licence from its relatives are mandatory:
-without them in place, no share of the others is enough. Everything runs as built-in column functions.
+with small changes are found too. One word more or less between an anchor and another word does not
+matter. The words that tell a licence from its relatives are mandatory: without them in place, all
+moved alike, no share of the others is enough. Where a template begins with another one, only the
+longer is counted. Everything runs as built-in column functions.
 """
 
 from __future__ import annotations
@@ -35,6 +37,10 @@ TEMPLATES = {
     "this is free and unencumbered! software released into the public! domain!": "unlicense",
     "creative! commons! attribution!": "cc-by",
     "creative! commons! attribution! sharealike!": "cc-by-sa",
+    "creative! commons! attribution! noderivatives!": "cc-by-nd",
+    "creative! commons! attribution! noncommercial!": "cc-by-nc",
+    "creative! commons! attribution! noncommercial! sharealike!": "cc-by-nc-sa",
+    "creative! commons! attribution! noncommercial! noderivatives!": "cc-by-nc-nd",
     "all! rights! reserved!": "all-rights-reserved",
 }
 PRESENT = 0.8
@@ -73,13 +79,19 @@ def _proposed(words: list[str], needed: list[int], label: str, base: bool, ancho
     offset = words.index(anchor)
 
     def place(spot: Column) -> Column:
-        in_place = [F.coalesce((F.get("words", spot["at"] + (i - offset)) == word).cast("int"), F.lit(0))
+        def word_at(i: int, moved: int) -> Column:
+            return F.get("words", spot["at"] + (i - offset + moved))
+
+        moves = (0,) if base else (0, 1, -1)
+        in_place = [F.coalesce(F.lit(word).isin(*(word_at(i, moved) for moved in moves)), F.lit(False)).cast("int")
                     for i, word in enumerate(words)]
         share = sum(in_place[1:], in_place[0]) / len(words)
         if needed:
-            share = F.when(sum((in_place[i] for i in needed[1:]), in_place[needed[0]]) == len(needed), share)
+            share = F.when(F.greatest(*(F.forall(
+                F.array(*(F.coalesce(word_at(i, moved) == words[i], F.lit(False)) for i in needed)), lambda held: held)
+                for moved in moves)), share)
         return F.struct((spot["at"] - offset).cast("long").alias("at"), F.lit(label).alias("label"),
-                        F.lit(base).alias("base"), share.alias("share"))
+                        F.lit(base).alias("base"), share.alias("share"), F.lit(len(words)).alias("size"))
 
     return F.transform(F.filter("anchors", lambda spot: spot["word"] == anchor), place)
 
@@ -90,7 +102,8 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
 
     `n_base`, `first_word`, `last_word` and `base_labels` tell of whole phrases; `labels` adds those
     of templates; `score` is the best share of a template's words found in place. A "!" after a
-    template's word makes it mandatory. Null and empty texts have no words, no labels and score 0. Repeated rows are scanned each.
+    template's word makes it mandatory. Null and empty texts have no words, no labels and score 0.
+    Repeated rows are scanned each.
     """
     wanted = [(phrase.split(), [], label, True) for phrase, label in phrases.items()]
     for phrase, label in templates.items():
@@ -116,7 +129,9 @@ def scan_licenses(docs: DataFrame, phrases: dict[str, str] = PHRASES,
             .withColumn("n_words", F.regexp_count("text", F.lit(WORD)).cast("long"))
             .withColumn("words", F.when(candidate, word_list(F.col("text")))
                         .otherwise(F.array().cast("array<string>")))
-            .withColumn("anchors", spots).withColumn("found", F.concat(*places))
+            .withColumn("anchors", spots).withColumn("mentions", F.concat(*places))
+            .withColumn("found", F.filter("mentions", lambda place: place["base"] | ~F.exists(
+                "mentions", lambda other: ~other["base"] & (other["size"] > place["size"]) & (F.abs(other["at"] - place["at"]) <= 1))))
             .withColumn("base", F.filter("found", lambda place: place["base"])))
 
     def labels(places: str) -> Column:

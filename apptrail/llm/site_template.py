@@ -2,10 +2,12 @@
 
 Pages are read as trees of block elements. Every subtree outside running text is hashed, and Spark
 counts on how many different pages of the same host, and of the same section of it, each hash
-occurs. Subtrees that recur on many of them are the site's template and are deleted. What a page marks itself as menu, header, footer,
-sidebar, advert, notice, form or reader comment goes as well, even when its text changes on
+occurs. Subtrees that recur on many of them are the site's template and are deleted; single headings
+and paragraphs are not, as recipes all have "Ingredients". What a page marks itself as menu, header,
+footer, sidebar, advert, notice, form or reader comment goes as well, even when its text changes on
 every page; of pages with an `article` or `main` element, only that is read. Class names such as
-`content-sidebar-wrap` also stand on wrappers of whole pages, so they never take an article along.
+`content-sidebar-wrap` also stand on wrappers of whole pages. So they never take an article along,
+those of headers leave headings, and a page that would be left without any text is read without them.
 """
 
 from __future__ import annotations
@@ -30,9 +32,12 @@ BOILERPLATE = {"nav", "menu", "footer", "aside", "dialog"}
 #: Words in a class, id or role that mark boilerplate, but not in `has-sidebar` or `no-sidebar`.
 MARKS = (r"(?:^|\s|(?<!\bhas)(?<!\bwith)(?<!\bno)[_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|cookies?|"
          r"consent|notice|popup|modal|nav\w*|menu|breadcrumbs?|footer|sidebar|widget|comments?|respond|disqus|"
-         r"related|share|social|newsletter|subscribe|login|search%s)(?:$|[\s_-])")
-#: The header of an article holds its title.
-MARKED, MARKED_IN_ARTICLE = re.compile(MARKS % "|header", re.I), re.compile(MARKS % "", re.I)
+         r"related|share|social|newsletter|subscribe|login|search)(?:$|[\s_-])")
+MARKED = re.compile(MARKS, re.I)
+#: Names of headers, whose headings may be a page's title, and the tags of headings.
+HEADER, HEADINGS = re.compile(r"(?:^|[\s_-])header(?:$|[\s_-])", re.I), {"h1", "h2", "h3", "h4", "h5", "h6"}
+#: Hashes of all templates that are sent to every executor at most, and the keys that more of them are dealt over.
+BROADCAST_HASHES, SALTS = 1_000_000, 16
 #: Names of an `article` that is a reader's comment.
 COMMENT = re.compile(r"(?:^|\s)comment(?:[_-](?:body|item|content|text|\d+))?(?:$|\s)", re.I)
 ATTRIBUTE = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
@@ -56,7 +61,7 @@ MARKUP = re.compile(
 class Element:
     """An open block element; once closed, its subtree's hash and text blocks."""
 
-    __slots__ = ("tag", "skipped", "marked", "main", "alone", "parts", "hash", "blocks")
+    __slots__ = ("tag", "skipped", "marked", "header", "main", "alone", "parts", "hash", "blocks")
 
     def __init__(self, tag: str = "", parent: Element | None = None, names: str = ""):
         self.tag, main, marked, alone = tag, 0, False, False
@@ -67,17 +72,19 @@ class Element:
         #: Skipped elements lose all their text, marked ones all but that of articles in them.
         self.skipped = (tag in BOILERPLATE or tag == "header" and not main
                         or tag == "article" and bool(main or marked) and bool(COMMENT.search(names)))
-        self.marked = tag not in MAIN and (marked or tag == "form" or bool(names) and tag not in (
-            "html", "body", "header") and bool((MARKED_IN_ARTICLE if main else MARKED).search(names)))
+        named = bool(names) and tag not in MAIN | {"html", "body", "header"}
+        self.marked = tag not in MAIN and (marked or tag == "form" or named and bool(MARKED.search(names)))
+        #: Headers by name lose all but their headings; in an article, they hold its title and date.
+        self.header = named and not main and bool(HEADER.search(names))
         #: If text outside articles goes unread; an article in a marked element may be a mere teaser.
         self.alone = alone or tag == "main" or tag == "article" and not main and not marked
         self.parts: list[str | Element] = []
-        self.blocks: list[tuple[int, bool, str]] = []
+        self.blocks: list[tuple[int, bool, str, str]] = []
 
     @property
     def can_be_template(self) -> bool:
-        """Running text of an article is content, however often it is quoted."""
-        return self.tag not in MAIN | {"", "html", "body"} and not (self.main and self.tag in TEXT_BLOCKS)
+        """A single heading or paragraph is content, however often it is used or quoted."""
+        return self.tag not in MAIN | TEXT_BLOCKS | {"", "html", "body"}
 
     def close(self, template: frozenset[int] | set[int]) -> None:
         line, content = "", [self.tag]
@@ -86,10 +93,13 @@ class Element:
                 line += part
                 continue
             if line := " ".join(line.split()):
-                self.blocks.append((self.main, self.alone, line))
+                self.blocks.append((self.main, self.alone, line, self.tag))
                 content.append(line)
             if part:
-                self.blocks += part.blocks
+                if self.blocks:
+                    self.blocks += part.blocks
+                else:
+                    self.blocks = part.blocks
                 content.append(str(part.hash))
             line = ""
         self.parts = [part for part in self.parts if isinstance(part, Element)]
@@ -98,10 +108,15 @@ class Element:
             self.blocks = []
         elif self.marked:
             self.blocks = [block for block in self.blocks if block[0] > self.main]
+        elif self.header:
+            self.blocks = [block for block in self.blocks if block[0] > self.main or block[3] in HEADINGS]
 
 
-def parse_page(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> Element:
-    """The tree of a page's block elements, its text blocks without those of the template."""
+def parse_page(page: str | None, template: frozenset[int] | set[int] = frozenset(), named: bool = True) -> Element:
+    """The tree of a page's block elements, its text blocks without those of the template.
+
+    Without `named`, class names, ids and roles tell nothing.
+    """
     stack, at, page = [Element()], 0, page or ""
 
     def close_last() -> None:
@@ -117,14 +132,14 @@ def parse_page(page: str | None, template: frozenset[int] | set[int] = frozenset
         if tag not in BLOCKS:
             continue
         if match["close"]:
-            if any(element.tag == tag for element in stack):
+            if any(element.tag == tag for element in reversed(stack)):
                 while stack[-1].tag != tag:
                     close_last()
                 close_last()
             continue
         while stack[-1].tag in ENDS.get(tag, {"p"}) or stack[-1].tag == "p":
             close_last()
-        names = " ".join(name for found in ATTRIBUTE.findall(match["rest"]) for name in found if name) if match["rest"] else ""
+        names = " ".join(name for found in ATTRIBUTE.findall(match["rest"]) for name in found if name) if named and match["rest"] else ""
         stack.append(Element(tag, stack[-1], names))
     stack[-1].parts.append(html.unescape(page[at:]))
     while len(stack) > 1:
@@ -135,9 +150,9 @@ def parse_page(page: str | None, template: frozenset[int] | set[int] = frozenset
 
 def main_text(page: str | None, template: frozenset[int] | set[int] = frozenset()) -> str:
     """Text blocks of a page in order, joined by two line breaks."""
-    blocks = parse_page(page, template).blocks
-    only_main = any(alone for _, alone, _ in blocks)
-    return "\n\n".join(text for main, _, text in blocks if main or not only_main)
+    blocks = parse_page(page, template).blocks or parse_page(page, template, named=False).blocks
+    only_main = any(alone for _, alone, *_ in blocks)
+    return "\n\n".join(text for main, _, text, _ in blocks if main or not only_main)
 
 
 def _page_hashes(batches):
@@ -196,7 +211,15 @@ def extract_main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least: in
     host = F.nullif(F.lower(F.regexp_extract("url", r"^[A-Za-z][A-Za-z0-9+.-]*://(?:[^/?#@]*@)?([^/:?#]+)", 1)), F.lit(""))
     section = F.xxhash64(F.regexp_extract("url", r"^[^:/?#]+://[^/?#]*/([^/?#]*)/", 1))
     rows = pages.select("page_id", "url", "html", host.alias("host"), section.alias("section"))
-    templates = site_templates(rows.where("host is not null"), share, least)
+    templates = materialize(site_templates(rows.where("host is not null"), share, least), "site_templates")
+    keys = ["host", "section"]
+    if (templates.agg(F.sum(F.size("template"))).first()[0] or 0) <= BROADCAST_HASHES:
+        templates = F.broadcast(templates)
+    else:
+        # One section may hold most pages: deal them over several keys, each with a copy of the template.
+        keys.append("salt")
+        rows = rows.withColumn("salt", F.pmod(F.xxhash64("page_id", "url"), F.lit(SALTS)))
+        templates = templates.withColumn("salt", F.explode(F.sequence(F.lit(0).cast("long"), F.lit(SALTS - 1).cast("long"))))
 
     def extracted(batches):
         for batch in batches:
@@ -206,7 +229,7 @@ def extract_main_text(pages: DataFrame, share: float = TEMPLATE_SHARE, least: in
                                              ["page_id", "url", "text"])
 
     kind = pages.schema["page_id"].dataType.simpleString()
-    return (rows.join(templates, ["host", "section"], "left").select("page_id", "url", "html", "template")
+    return (rows.join(templates, keys, "left").select("page_id", "url", "html", "template")
             .mapInArrow(extracted, f"page_id {kind}, url string, text string"))
 
 

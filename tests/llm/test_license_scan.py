@@ -27,3 +27,15 @@ def test_relatives_of_a_licence_are_not_taken_for_it(spark):
              "Licensed under this Apache License, Version 2.0 (a License)": "apache-2"}
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
     assert {row.doc_id: row.labels for row in scan_licenses(docs).collect()} == dict(enumerate(texts.values()))
+
+
+def test_variants_and_changed_texts(spark):
+    grant = "Permission is hereby granted, free of charge, to any{} person obtaining{} copy"
+    texts = {"Creative Commons Attribution 4.0": "cc-by", "Creative Commons Attribution-ShareAlike": "cc-by-sa",
+             "Creative Commons Attribution-NonCommercial 4.0": "cc-by-nc", "creative commons attribution-noderivatives": "cc-by-nd",
+             "Creative Commons Attribution-NonCommercial-ShareAlike": "cc-by-nc-sa",
+             "Creative Commons Attribution, then Creative Commons Attribution-NoDerivatives": "cc-by,cc-by-nd",
+             grant.format(" other", " a"): "mit", grant.format("", ""): "mit", grant.format(" other", ""): "mit",
+             "GNU or General Public License": "", "permission is hereby granted to copy free of charge": ""}
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert {row.doc_id: row.labels for row in scan_licenses(docs).collect()} == dict(enumerate(texts.values()))

@@ -1,3 +1,4 @@
+from apptrail.llm import site_template
 from apptrail.llm.site_template import extract_main_text, main_text
 
 #: Made-up pages; some are malformed or cut off on purpose.
@@ -62,3 +63,31 @@ def test_each_section_has_a_template(spark):
     got = {row.page_id: row.text for row in texts.collect()}
     assert all(got[i] == str(i) for i in range(40)) and len(got) == len(rows)
     assert got[40] == "Notice of a\n\n40"
+
+
+def test_recurring_headings_stay_in_pages_without_article(spark):
+    rows = [(i, f"http://a.example/{i}", f"<div><h2>Ingredients</h2><ul><li>Salt<li>Rice {i}</ul><h2>Method</h2><p>Stir.</p>"
+                                         f"<p>Wait {i} minutes.</p></div><div><p>About us</p></div>") for i in range(9)]
+    texts = extract_main_text(spark.createDataFrame(rows, "page_id long, url string, html string"))
+    assert {row.page_id: row.text for row in texts.collect()} == {
+        i: f"Ingredients\n\nSalt\n\nRice {i}\n\nMethod\n\nStir.\n\nWait {i} minutes." for i in range(9)}
+
+
+def test_class_names_never_take_a_title_or_all_text():
+    for names in ("search-results", "post-social-policy"):
+        assert main_text(f"<body><div class='{names}'><h1>Title</h1><p>Text</p></div></body>") == "Title\n\nText"
+    assert main_text("<div class='page-header'><h1>Title</h1><p>Menu</p></div><p>Text</p>") == "Title\n\nText"
+    assert main_text("<h1 class='header'>Title</h1><p>Text</p><div class='ad'>Buy</div>") == "Title\n\nText"
+
+
+def test_templates_too_large_to_send_give_the_same(spark, sf_small, monkeypatch):
+    pages = spark.read.parquet(f"{sf_small}/pages.parquet")
+    sent = sorted(map(tuple, extract_main_text(pages).collect()))
+    monkeypatch.setattr(site_template, "BROADCAST_HASHES", -1)
+    assert sorted(map(tuple, extract_main_text(pages).collect())) == sent
+
+
+def test_very_long_and_deep_pages():
+    assert main_text("<div>" * 20_000 + "deep") == "deep"
+    paragraphs = [f"Paragraph {i}" for i in range(50_000)]
+    assert main_text("".join(f"<p>{text}" for text in paragraphs)) == "\n\n".join(paragraphs)
