@@ -1,4 +1,4 @@
-"""Who is sent the daily push message, and on which client."""
+"""Who is sent the daily push message, on which client, and at which hour."""
 
 from __future__ import annotations
 
@@ -30,6 +30,29 @@ def push_send_list(labels: DataFrame, groups: DataFrame, app_log: DataFrame, pus
     return kept.select("group_id", "client.*").where("label != 0")
 
 
+def push_send_times(push_clients: DataFrame, app_log: DataFrame) -> DataFrame:
+    """``(cid, did, send_hour, own_habit)``: the UTC hour at which each client's device is usually in use.
+
+    An hour counts once for every day on which the device has a log row in it, so one busy day makes
+    no habit; the smallest of equal hours is taken. Clients whose device the log does not hold get the
+    hour that is most usual over all devices, which is null for an empty log.
+    """
+    slot = F.floor(F.unix_seconds("arrival_ts") / 3600)
+    used = flat_log(app_log, "did", "arrival_ts").where(F.col("did") != "").select("did", slot.alias("slot")).distinct()
+    habits = used.groupBy("did", F.pmod("slot", F.lit(24)).cast("int").alias("hour")).agg(F.count("*").alias("days"))
+    own = habits.groupBy("did").agg(F.min(F.struct(-F.col("days"), "hour"))["hour"].alias("own_hour"))
+    totals = habits.groupBy("hour").agg(F.sum("days").alias("days"))
+    usual = totals.agg(F.min(F.struct(-F.col("days"), "hour"))["hour"]).first()[0]
+    return push_clients.select("cid", "did").join(own, "did", "left").select(
+        "cid", "did", F.coalesce("own_hour", F.lit(usual).cast("int")).alias("send_hour"),
+        F.col("own_hour").isNotNull().alias("own_habit"))
+
+
+def push_send_times_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The hour at which every push client is best sent its message."""
+    return push_send_times(read_table(spark, folder, "push_clients"), read_table(spark, folder, "app_log"))
+
+
 def push_send_list_job(spark: SparkSession, folder: str, config: RunConfig = RunConfig()) -> DataFrame:
     """The day's push messages: one client per person and its label."""
     return push_send_list(push_labels_job(spark, folder, config), identity_groups_job(spark, folder),
@@ -44,3 +67,13 @@ c AS (SELECT coalesce(g.group_id, p.did) AS group_id, p.cid, p.did, p.os, p.cid_
 r AS (SELECT *, row_number() OVER (PARTITION BY group_id ORDER BY seen DESC NULLS LAST, cid) AS rn FROM c)
 SELECT group_id, cid, did, os, cid_type, label FROM r WHERE rn = 1 AND label <> 0
 """
+
+PUSH_SEND_TIMES_SQL = """
+WITH u AS (SELECT DISTINCT uid.did AS did, CAST(floor(epoch(arrival_ts) / 3600) AS BIGINT) AS slot
+           FROM app_log WHERE uid.did <> ''),
+h AS (SELECT did, CAST(slot % 24 AS INTEGER) AS hour, count(*) AS days FROM u GROUP BY ALL),
+o AS (SELECT did, hour FROM (SELECT *, row_number() OVER (PARTITION BY did ORDER BY days DESC, hour) AS rn FROM h) WHERE rn = 1),
+t AS (SELECT hour FROM h GROUP BY hour ORDER BY sum(days) DESC, hour LIMIT 1)
+SELECT p.cid, p.did, coalesce(o.hour, (SELECT hour FROM t)) AS send_hour, o.hour IS NOT NULL AS own_habit
+FROM push_clients p LEFT JOIN o USING (did)
+"""

@@ -14,6 +14,7 @@ from tests.compare import assert_same
 @pytest.mark.parametrize("job, sql", [
     (identity.linked_account_risk_job, identity.LINKED_ACCOUNT_RISK_SQL),
     (push_delivery.push_send_list_job, push_delivery.PUSH_SEND_LIST_SQL),
+    (push_delivery.push_send_times_job, push_delivery.PUSH_SEND_TIMES_SQL),
 ])
 def test_jobs_match_sql(spark, data_root, sf, job, sql):
     folder = f"{data_root}/{sf}"
@@ -60,3 +61,9 @@ def test_area_traffic_counts_every_record(spark, sf_mid):
               for key, n in counts.items()}
     got = {tuple(row)[:3]: tuple(row)[3:] for row in netflow.netflow_area_traffic_job(spark, sf_mid).collect()}
     assert got == wanted
+
+
+def test_send_times_without_a_log(spark, sf_small):
+    clients, log = (read_table(spark, sf_small, name) for name in ("push_clients", "app_log"))
+    rows = push_delivery.push_send_times(clients, log.limit(0)).collect()
+    assert rows and all(row.send_hour is None and row.own_habit is False for row in rows)
