@@ -13,7 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.ranking import row_positions
@@ -35,13 +35,33 @@ def area_traffic(records: DataFrame) -> DataFrame:
     ``records`` are those of `netflow_records`; rows with an error are left out. Domains that differ
     only in the case of A to Z are one. Distinct values are reduced before the shuffle.
     """
-    upper, lower = "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz"
     good = records.where("error is null")
     return good.groupBy(F.substring("C_TIME", 1, 10).alias("day"), F.col("C_PCODE").alias("pcode"),
                         F.col("C_PROTOCOL").alias("protocol")).agg(
         F.count("*").alias("records"), F.count_distinct("C_SIP").alias("clients"),
         F.count_distinct("C_DIP").alias("servers"), F.count_distinct("C_NODEIP").alias("nodes"),
-        F.count_distinct(F.translate("C_DOMAIN", upper, lower)).alias("domains"))
+        F.count_distinct(_domain()).alias("domains"))
+
+
+def new_domains(records: DataFrame) -> DataFrame:
+    """Every domain on the first day it was contacted, with its records, clients and areas of that day.
+
+    ``records`` are those of `netflow_records`. Days and times are compared as text. Domains of the
+    earliest day of all records are left out: nothing shows whether they were new.
+    """
+    daily = records.where("error is null").groupBy(_domain().alias("domain"), F.substring("C_TIME", 1, 10).alias("day")).agg(
+        F.min("C_TIME").alias("first_seen"), F.count("*").alias("records"),
+        F.count_distinct("C_SIP").alias("clients"), F.count_distinct("C_PCODE").alias("areas"))
+    found = ("day", "first_seen", "records", "clients", "areas")
+    first = materialize(daily.groupBy("domain").agg(F.min(F.struct(*found)).alias("first")).select("domain", "first.*"),
+                        "first_days")
+    start = first.agg(F.min("day")).first()[0]
+    return first.where((F.col("domain") != "") & (F.col("day") > F.lit(start)))
+
+
+def _domain() -> Column:
+    """A record's domain with A to Z in lower case; other letters stay as they are."""
+    return F.translate("C_DOMAIN", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
 def pack_batches(records: DataFrame, order: Sequence[str] = ORDER, max_records: int = 50,
@@ -164,6 +184,11 @@ def netflow_area_traffic_job(spark: SparkSession, folder: str) -> DataFrame:
     return area_traffic(netflow_records(read_table(spark, folder, "relay_messages")))
 
 
+def new_domains_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Domains of the relayed network records on the first day they were ever contacted."""
+    return new_domains(netflow_records(read_table(spark, folder, "relay_messages")))
+
+
 def unpack_avro_job(spark: SparkSession, folder: str) -> DataFrame:
     """Every network record packed in the relay bodies, one row each, with an error row where a
     body stops decoding.

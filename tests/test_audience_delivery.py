@@ -67,3 +67,19 @@ def test_send_times_without_a_log(spark, sf_small):
     clients, log = (read_table(spark, sf_small, name) for name in ("push_clients", "app_log"))
     rows = push_delivery.push_send_times(clients, log.limit(0)).collect()
     assert rows and all(row.send_hour is None and row.own_habit is False for row in rows)
+
+
+def test_new_domains_are_those_of_later_first_days(spark, sf_mid):
+    days = defaultdict(lambda: defaultdict(list))
+    for row in read_table(spark, sf_mid, "relay_messages").select("body").collect():
+        for record in wire.decode_avro_body(bytes(row.body), NETFLOW_SCHEMA)[0] if row.body else ():
+            days[record["C_DOMAIN"].encode().lower().decode()][record["C_TIME"][:10]].append(record)
+    start = min(min(by_day) for by_day in days.values())
+    wanted = {}
+    for domain, by_day in days.items():
+        day, records = min(by_day.items())
+        if domain and day != start:
+            wanted[domain] = (day, min(r["C_TIME"] for r in records), len(records),
+                              len({r["C_SIP"] for r in records}), len({r["C_PCODE"] for r in records}))
+    got = {tuple(row)[0]: tuple(row)[1:] for row in netflow.new_domains_job(spark, sf_mid).collect()}
+    assert got == wanted and max(n for _, _, n, _, _ in got.values()) > 1
