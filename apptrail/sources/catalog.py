@@ -21,10 +21,23 @@ CENSUS_SCHEMA = "tablename string, count bigint, quota bigint"
 
 def run_sql(spark: SparkSession, sql: str, tables: Mapping[str, DataFrame],
             args: Mapping | None = None) -> DataFrame:
-    """Register ``tables`` as temporary views and run ``sql``, returning every column."""
-    for name, df in tables.items():
-        df.createOrReplaceTempView(name)
-    return spark.sql(sql, args=dict(args) if args else None)
+    """Run ``sql`` with ``tables`` as temporary views and return every column.
+
+    Spark resolves the query at once, so the views are gone afterwards, and the caller's own
+    temporary views of these names are back.
+    """
+    own = {view.viewName: spark.table(view.viewName) for view in spark.sql("SHOW VIEWS").collect()
+           if view.isTemporary and view.viewName in tables}
+    try:
+        for name, df in tables.items():
+            df.createOrReplaceTempView(name)
+        return spark.sql(sql, args=dict(args) if args else None)
+    finally:
+        for name in tables:
+            if name in own:
+                own[name].createOrReplaceTempView(name)
+            else:
+                spark.catalog.dropTempView(name)
 
 
 def tables_with_property(spark: SparkSession, database: str, key: str, value: str) -> list[str]:

@@ -18,17 +18,15 @@ def _quote(text: str) -> str:
 
 
 def range_predicates(column: str, boundaries: Sequence[str]) -> list[str]:
-    """Predicates covering every row exactly once: ranges split at ``boundaries`` (sorted,
-    distinct), plus the null rows."""
+    """Predicates covering every row exactly once: ranges split at ``boundaries``, plus the null rows.
+
+    Databases order text in their own ways, often without regard to case. So a range is what lies
+    below its boundary and not below any earlier one, which no order can make overlap or leave gaps.
+    """
     bounds = sorted(set(boundaries))
-    if not bounds:
-        return [f"{column} IS NOT NULL", f"{column} IS NULL"]
-    preds = [f"{column} < {_quote(bounds[0])}"]
-    for lo, hi in zip(bounds, bounds[1:]):
-        preds.append(f"{column} >= {_quote(lo)} AND {column} < {_quote(hi)}")
-    preds.append(f"{column} >= {_quote(bounds[-1])}")
-    preds.append(f"{column} IS NULL")
-    return preds
+    above = [f"{column} >= {_quote(bound)}" for bound in bounds]
+    preds = [" AND ".join([*above[:i], f"{column} < {_quote(bound)}"]) for i, bound in enumerate(bounds)]
+    return [*preds, " AND ".join(above) or f"{column} IS NOT NULL", f"{column} IS NULL"]
 
 
 def import_table(spark: SparkSession, url: str, table: str, columns: Sequence[str],

@@ -1,5 +1,7 @@
 import os
+from collections import Counter
 
+import duckdb
 import pytest
 
 from apptrail.operators.components import min_label_components
@@ -84,3 +86,45 @@ def test_range_predicates_cover_every_row_once(spark, sf_mid):
             union = union.unionByName(p)
         assert union.count() == total
         assert union.exceptAll(clients).count() == 0 and clients.exceptAll(union).count() == 0
+
+
+@pytest.mark.parametrize("order", ["BINARY", "NOCASE"])
+def test_ranges_are_disjoint_in_the_database_s_own_order(order):
+    # Made-up keys; sorted by bytes, the boundaries are in another order than without regard to case.
+    keys = ["a1", "A1", "B", "b", "c", "Cc", "z", "", "'", None, "é"]
+    with duckdb.connect() as db:
+        db.execute(f"CREATE TABLE src (k VARCHAR{'' if order == 'BINARY' else ' COLLATE NOCASE'})")
+        db.executemany("INSERT INTO src VALUES (?)", [(key,) for key in keys])
+        for bounds in ([], ["B", "a"], ["B", "a", "b", "'", "C"]):
+            found = [row[0] for p in jdbc.range_predicates("k", bounds) for row in db.execute(f"SELECT k FROM src WHERE {p}").fetchall()]
+            assert Counter(found) == Counter(keys)
+
+
+def test_caller_sql_leaves_the_session_s_views_alone(spark):
+    spark.range(3).createOrReplaceTempView("mine")
+    rows = catalog.run_sql(spark, "SELECT count(*) AS n FROM mine JOIN theirs USING (id) WHERE id >= :least",
+                           {"mine": spark.range(9), "theirs": spark.range(7)}, {"least": 2})
+    assert rows.first().n == 5 and spark.table("mine").count() == 3
+    assert not spark.catalog.tableExists("theirs")
+    with pytest.raises(Exception, match="absent"):
+        catalog.run_sql(spark, "SELECT absent FROM mine", {"mine": spark.range(9)})
+    assert spark.table("mine").count() == 3
+
+
+def test_census_lists_chosen_tables(spark, scratch):
+    spark.sql(f"CREATE DATABASE census_test LOCATION '{scratch}/db'")
+    for name, rows, chosen in (("few", 3, "yes"), ("none", 0, "yes"), ("other", 5, "no"), ("broken", 4, "yes")):
+        spark.range(rows).union(spark.range(rows)).write.parquet(f"{scratch}/{name}")
+        spark.sql(f"CREATE TABLE census_test.{name} (id LONG) USING parquet LOCATION '{scratch}/{name}' "
+                  f"TBLPROPERTIES ('listed' = '{chosen}')")
+    files = {name: [f"{scratch}/{name}/{f}" for f in os.listdir(f"{scratch}/{name}") if f.startswith("part-")]
+             for name in ("few", "none", "broken")}
+    for path in files["broken"]:
+        with open(path, "wb") as f:  # made-up damage: no Parquet file, so counting fails
+            f.write(b"x" * 100)
+    stale = spark.createDataFrame([("census_test.few", 99, 99), ("elsewhere.t", 1, 2)], catalog.CENSUS_SCHEMA)
+    census = catalog.update_census(spark, stale, "census_test", f"{scratch}/census", key="listed", value="yes")
+    size = {name: sum(os.path.getsize(path) for path in paths) for name, paths in files.items()}
+    assert sorted(tuple(row) for row in census.collect()) == [
+        ("census_test.broken", -1, size["broken"]), ("census_test.few", 6, size["few"]),
+        ("census_test.none", 0, size["none"]), ("elsewhere.t", 1, 2)]
