@@ -7,8 +7,9 @@ each level counts and how tags follow each other. Forward-backward marginals of
 say which of them are toxic, and a logistic function of their sum is the document's score.
 
 Only the model fit uses a sample: at most `FIT_ROWS` labelled documents, chosen by a hash of their
-id. Scoring runs over every word of every text. Stretches without evidence share one transition
-matrix, so its power replaces a step for each word, with the same marginals.
+id, which also bounds the features. Scoring runs over every word of every text. Stretches without
+evidence share one transition matrix, so its power replaces a step for each word, with the same
+marginals.
 """
 
 from __future__ import annotations
@@ -26,8 +27,6 @@ from .words import ALPHANUMERIC, column_words, span_hashes, text_slices
 
 #: Labelled documents used for the fit, and those of them whose words train the chain.
 FIT_ROWS, CHAIN_ROWS = 20_000, 300
-#: Features kept at most, those with most evidence first.
-MAX_FEATURES = 50_000
 #: Toxic training documents a feature needs, and the least log odds of each level of evidence.
 MIN_DOCS, LEVELS = 4, (2.0, 3.0, 4.0, 5.0, 6.0)
 STEM_BYTES = 4
@@ -194,8 +193,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, rows: int = FIT_ROWS) -> To
     lexicon = (counts.groupBy("feature").agg(F.sum("toxic").alias("a"),
                                              F.sum(1 - F.col("toxic")).alias("b"))
                .where(F.col("a") >= MIN_DOCS).select("feature", odds.alias("odds"))
-               .where(F.col("odds") >= LEVELS[0]).orderBy(F.desc("odds"), "feature")
-               .limit(MAX_FEATURES).toPandas().sort_values("feature"))
+               .where(F.col("odds") >= LEVELS[0]).toPandas().sort_values("feature"))
     model = ToxicityModel(lexicon["feature"].to_numpy(np.int64),
                           np.digitize(lexicon["odds"], LEVELS).astype(np.uint8),
                           np.zeros(len(LEVELS) + 1), np.zeros((2, 2)), np.array([-3.0, 0, 0]))
