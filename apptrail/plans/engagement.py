@@ -14,7 +14,6 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -93,12 +92,14 @@ def lapse_risk(app_log: DataFrame, day: int) -> DataFrame:
     past = described(back - AWAY_DAYS)
     for earlier in range(1, LEARNED_DAYS):
         past = past.unionByName(described(back - AWAY_DAYS - earlier))
-    scored = assembler.transform(described(back))
+    scored = described(back)
     if past.isEmpty():
         return scored.select("did", F.lit(0.5).alias("score"), "lapsed")
     model = LogisticRegression(labelCol="label", regParam=1e-3, maxIter=50).fit(
         assembler.transform(past).select("features", F.col("lapsed").cast("double").alias("label")))
-    return model.transform(scored).select("did", vector_to_array("probability")[1].alias("score"), "lapsed")
+    # A trained model holds on to its session and cannot always be sent to tasks, but its numbers can.
+    odds = sum((F.col(name) * float(weight) for name, weight in zip(features, model.coefficients)), F.lit(model.intercept))
+    return scored.select("did", (1 / (1 + F.exp(-odds))).alias("score"), "lapsed")
 
 
 # --- jobs over a folder of warehouse tables ---------------------------------------------------

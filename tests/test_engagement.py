@@ -2,6 +2,7 @@ import datetime as dt
 
 import numpy as np
 import pytest
+from pyspark.sql import Observation
 from pyspark.sql import functions as F
 
 from apptrail.plans import engagement
@@ -45,3 +46,14 @@ def test_later_rows_change_no_score(spark, sf_mid):
     assert engagement.lapse_risk(log.limit(0), 20240311).count() == 0
     one = log.where("dt = 20240311")
     assert {row.score for row in engagement.lapse_risk(one, 20240311).collect()} == {0.5}
+
+
+def test_scores_in_a_session_that_observed_a_query(spark):
+    observed = Observation()
+    spark.range(3).observe(observed, F.count("*").alias("n")).collect()
+    assert observed.get == {"n": 3}
+    # Made-up activity: devices of an even number come every day, the others on the first day of each week.
+    rows = [(f"d{i}", 20240300 + day) for i in range(20) for day in range(1, 12) if i % 2 == 0 or day % 7 == 1]
+    log = spark.createDataFrame(rows, "did string, dt int").select(F.struct("did").alias("uid"), "dt")
+    scores = {row.did: row.score for row in engagement.lapse_risk(log, 20240311).collect()}
+    assert len(scores) == 20 and max(scores[f"d{i}"] for i in range(0, 20, 2)) < min(scores[f"d{i}"] for i in range(1, 20, 2))
