@@ -9,19 +9,20 @@ Batch form: two ``min_by`` aggregates per device (first record; first record wit
 channel) over an ordering struct. Spark combines them map-side, so the result is exact for
 any input order and a heavy device is reduced before the shuffle.
 
-Stream form: ``applyInPandasWithState`` keyed by device. Each micro-batch's rows of a device
-arrive in Arrow chunks in no particular order; the function keeps only the two minima across
-chunks (constant memory per device) and applies the rule against the stored channel.
+Stream form: each micro-batch is reduced to the same two records per device, and a state that
+never expires lets each of them pass once. A later first record is dropped as the device is known,
+and a later record with a channel as the device already had one.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-import pandas as pd
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from ..config import ATTRIBUTION_EVENT_CODES
 from ..functions.text import uuid_of
@@ -104,112 +105,55 @@ def device_outcome(events: DataFrame, order: Sequence[str]) -> DataFrame:
                              final.alias("channel"))
 
 
-_STATE_SCHEMA = "channel string"
-_EMIT_SCHEMA = "did string, create_time string, os string, channel string, app_name string"
+#: Rows that a task gathers before it reduces them to those that count.
+GATHERED_ROWS = 100_000
 
 
-def _first_rows(chunk: pd.DataFrame, order: Sequence[str], correct_channel: bool):
-    """``(key, row)`` of the chunk's first row and first known-channel row (or None)."""
-    keys = list(zip(*[chunk[c].tolist() for c in order]))
-    first_i = min(range(len(keys)), key=keys.__getitem__)
-    known_i = None
-    if correct_channel:
-        channels = chunk["channel"].tolist()
-        known = [i for i, ch in enumerate(channels) if ch != UNKNOWN_CHANNEL]
-        if known:
-            known_i = min(known, key=keys.__getitem__)
-    fields = {f: chunk[f].tolist() for f in FACT_FIELDS}
-
-    def row(i):
-        return None if i is None else (keys[i], {f: fields[f][i] for f in FACT_FIELDS})
-    return row(first_i), row(known_i)
-
-
-def _earlier(a, b):
-    if a is None:
-        return b
-    if b is None:
-        return a
-    return a if a[0] <= b[0] else b
-
-
-def _stateful_rule(order: Sequence[str], correct_channel: bool):
-    def apply(key, chunks, state):
-        first = known = None
-        for chunk in chunks:
-            if len(chunk):
-                f, k = _first_rows(chunk, order, correct_channel)
-                first, known = _earlier(first, f), _earlier(known, k)
-        emit = []
-        stored = state.get[0] if state.exists else None
-        if stored is None and first is not None:
-            emit.append(first[1])
-            stored = first[1]["channel"]
-        if correct_channel and stored == UNKNOWN_CHANNEL and known is not None:
-            if not emit or known[0] > first[0]:
-                emit.append(known[1])
-                stored = known[1]["channel"]
-        if stored is not None:
-            state.update((stored,))
-        if emit:
-            yield pd.DataFrame([{"did": key[0], **r} for r in emit], columns=["did"] + FACT_FIELDS)
-    return apply
-
-
-def _candidates(order: Sequence[str], correct_channel: bool):
-    """Per Arrow batch, keep each device's first row and first known-channel row.
-
-    Only those two rows can ever be emitted, so dropping the rest before the stateful
-    shuffle is exact; it bounds what a very active device sends to its state task to two rows
-    per input batch. Runs on Arrow arrays: one sort, then a comparison with the previous row.
-    """
-    import numpy as np
-    import pyarrow as pa
-    import pyarrow.compute as pc
-
-    sort_keys = [("did", "ascending")] + [(c, "ascending") for c in order]
+def _earliest(rows: pa.Table, order: Sequence[str]) -> pa.Table:
+    """The first row of each device and ``known``."""
+    keys = ["did", "known"]
+    rows = rows.take(pc.sort_indices(rows, [(name, "ascending") for name in (*keys, *order)])).combine_chunks()
+    first = np.ones(len(rows), bool)
+    for i, name in enumerate(keys):
+        column = rows.column(name)
+        other = pc.not_equal(column.slice(1), column.slice(0, max(len(rows) - 1, 0))).to_numpy()
+        first[1:] = other if i == 0 else first[1:] | other
+    return rows.filter(pa.array(first))
 
-    def firsts(did: pa.Array) -> np.ndarray:
-        values = np.asarray(did.to_pylist(), dtype=object)
-        keep = np.ones(len(values), dtype=bool)
-        keep[1:] = values[1:] != values[:-1]
-        return keep
 
+def _reduced(order: Sequence[str]):
+    """Keep the first row of each device and ``known`` among all rows of a task."""
     def reduce(batches):
+        kept, more, n = None, [], 0
         for batch in batches:
-            if batch.num_rows <= 1:
-                yield batch
-                continue
-            table = pa.Table.from_batches([batch])
-            table = table.take(pc.sort_indices(table, sort_keys=sort_keys, null_placement="at_start"))
-            keep = firsts(table.column("did").combine_chunks())
-            if correct_channel:
-                known = pc.not_equal(table.column("channel"), UNKNOWN_CHANNEL).to_numpy(
-                    zero_copy_only=False)
-                known = np.nan_to_num(known.astype(float)).astype(bool)
-                idx = np.flatnonzero(known)
-                if len(idx):
-                    sub = table.column("did").take(pa.array(idx)).combine_chunks()
-                    keep[idx[firsts(sub)]] = True
-            for b in table.filter(pa.array(keep)).to_batches():
-                yield b
+            more.append(pa.Table.from_batches([batch]))
+            n += batch.num_rows
+            # Waiting for as many new rows as are kept makes the work grow no faster than the rows.
+            if n >= max(GATHERED_ROWS, 0 if kept is None else len(kept)):
+                kept, more, n = _earliest(pa.concat_tables([*([] if kept is None else [kept]), *more]), order), [], 0
+        if more:
+            kept = _earliest(pa.concat_tables([*([] if kept is None else [kept]), *more]), order)
+        if kept is not None:
+            yield from kept.to_batches(max_chunksize=10_000)
     return reduce
 
 
 def first_touch_stateful(events: DataFrame, order: Sequence[str],
                          correct_channel: bool = True) -> DataFrame:
-    """Streaming facts: one stateful operator keyed by device, emitting in append mode.
+    """Streaming facts, in append mode.
 
-    A stateless per-batch reduction runs first (``mapInArrow``, allowed in a stream), so the
-    shuffle into the state store carries at most two rows per device and input batch.
+    Each micro-batch is reduced to a device's first record and its first record with a channel,
+    before and after the rows are dealt out by device. The state then lets each of the two pass once
+    ever. A device whose very first record has a channel passes with that record twice: both rows have
+    one id, so an insert that ignores known ids adds one fact.
     """
-    cols = ["did"] + FACT_FIELDS + list(order)
-    narrowed = events.select(*cols)
-    reduced = narrowed.mapInArrow(_candidates(order, correct_channel), narrowed.schema)
-    emitted = reduced.groupBy("did").applyInPandasWithState(
-        _stateful_rule(order, correct_channel), _EMIT_SCHEMA, _STATE_SCHEMA, "append",
-        GroupStateTimeout.NoTimeout)
-    return _finish(emitted, correct_channel)
+    kinds = F.array(F.lit(False), F.when(F.col("channel") != UNKNOWN_CHANNEL, True)) if correct_channel else F.array(F.lit(False))
+    rows = (events.select("did", *FACT_FIELDS, *order, F.explode(kinds).alias("known"))
+            .where(F.col("known").isNotNull()))
+    reduce = _reduced(order)
+    per_task = rows.mapInArrow(reduce, rows.schema)
+    per_device = per_task.repartition("did").mapInArrow(reduce, rows.schema)
+    return _finish(per_device.dropDuplicates(["did", "known"]), correct_channel)
 
 
 # --- reference SQL (DuckDB) for the batch form over app_log ----------------------------------

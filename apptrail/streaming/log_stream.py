@@ -73,8 +73,8 @@ def attribution(messages: DataFrame, paths: StreamPaths, correct_channel: bool =
     """Start the attribution query.
 
     Records are decoded (a malformed record and the rest of its value are skipped and counted),
-    filtered to eligible events dated on their arrival day, then keyed by device through a
-    stateful operator that remembers each device's stored channel forever. The emitted facts
+    filtered to eligible events dated on their arrival day, then reduced to each device's first
+    records, of which a state that never expires lets only new ones pass. The emitted facts
     are inserted into ``<out>/facts`` by day, ignoring ids already present on the same days: a
     fact's id includes its creation time. Without correction the state alone keeps a device from
     being emitted twice, so nothing is looked up. Undecodable records are logged for every batch.
@@ -96,7 +96,8 @@ def attribution(messages: DataFrame, paths: StreamPaths, correct_channel: bool =
             days = [row.day for row in rows.select("day").distinct().collect()]
             # The batch's own folders are left out, so a replayed batch writes the same rows again.
             known = read_written(batch.sparkSession, facts_dir, "day", days, _facts_schema(True))
-            new = rows.join(known.where(F.col("batch_id") != batch_id).select("uuid"), "uuid", "left_anti")
+            new = (rows.dropDuplicates(["uuid"])
+                   .join(known.where(F.col("batch_id") != batch_id).select("uuid"), "uuid", "left_anti"))
         write_batch(new, facts_dir, batch_id, "day")
         rows.unpersist()
 

@@ -63,19 +63,21 @@ def ordered_stream(spark: SparkSession, folder: str, table: str, order: Sequence
     """Replay a stored message table in order, in ``batches`` rate-limited micro-batches.
 
     The files of a stored table are in no order, but a file source reads the oldest first. So the
-    messages are written once to one file per micro-batch, each holding a range of the order, and
-    the files are dated in that order. (Object stores that cannot date files need a live source.)
+    messages are written once to files that each hold a range of the order, and the files are dated
+    in that order. (Object stores that cannot date files need a live source.) A micro-batch has a
+    file for every core, as a file is read by one task.
     """
     replay = new_work_dir(spark, f"{table}_replay")
     messages = read_table(spark, folder, table)
-    messages.repartitionByRange(batches, *order).sortWithinPartitions(*order).write.parquet(replay)
+    ranges = batches * spark.sparkContext.defaultParallelism
+    messages.repartitionByRange(ranges, *order).sortWithinPartitions(*order).write.parquet(replay)
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(replay)
     files = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     names = sorted(status.getPath().getName() for status in files.listStatus(path)
                    if status.getPath().getName().startswith("part-"))
     for i, name in enumerate(names):
         files.setTimes(spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path, name), 1_000_000_000_000 + 1000 * i, -1)
-    return file_stream(spark, replay, messages.schema, max_files_per_trigger=1)
+    return file_stream(spark, replay, messages.schema, max_files_per_trigger=max(1, -(-len(names) // batches)))
 
 
 def triggered(writer, interval: str | None = None):

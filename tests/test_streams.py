@@ -10,7 +10,7 @@ from apptrail.records import wire
 from apptrail.records.unpack import unpack_log_messages
 from apptrail.sources.tables import read_table
 from apptrail.streaming import log_stream, relay
-from apptrail.streaming.sources import StreamPaths, file_stream, run_available
+from apptrail.streaming.sources import StreamPaths, file_stream, ordered_stream, run_available
 
 
 def _split_by_time(spark, df, folder, parts):
@@ -123,6 +123,19 @@ def test_first_touch_rules_across_batches(spark, scratch):
     assert got == [("x", "-1"), ("x", "a"), ("y", "a"), ("z", "a,b")]
 
 
+def test_ordered_replay_spreads_each_batch_over_the_cores(spark, sf_mid):
+    stream = ordered_stream(spark, sf_mid, "log_messages", log_stream.MESSAGE_ORDER)
+    seen = []
+
+    def look(batch, batch_id):
+        seen.append((batch.rdd.getNumPartitions(), *batch.agg(F.min("timestamp"), F.max("timestamp"), F.count("*")).first()))
+
+    run_available(stream.writeStream.foreachBatch(look).trigger(availableNow=True).start())
+    assert len(seen) == 3 and sum(n for *_, n in seen) == read_table(spark, sf_mid, "log_messages").count()
+    assert all(parts >= min(4, spark.sparkContext.defaultParallelism) for parts, *_ in seen)
+    assert all(before[2] <= after[1] for before, after in zip(seen, seen[1:]))
+
+
 def test_batch_rule_corrects_unknown_channel_once(spark):
     import datetime as dt
     ts = dt.datetime(2024, 3, 14, 1, 0)
