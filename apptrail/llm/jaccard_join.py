@@ -109,19 +109,24 @@ def _candidates(docs: DataFrame, summaries: DataFrame, size: int, percent: int)
     if ids.count() <= BROADCAST_IDS:
         ids = F.broadcast(ids)
     texts = docs.join(ids, docs["doc_id"].eqNullSafe(ids["wanted"]), "left_semi")
-    sets = materialize(_full_sets(texts, size).join(classes.select("a", "b", "n"), ["a", "b"])
-                       .dropDuplicates(["a", "b"]), "jaccard_sets")
-    tokens = sets.select("a", F.explode("tokens").alias("token"))
-    sets = sets.join(alone(tokens), "a", "left").where(few).withColumn("own", F.coalesce("own", F.lit(0)))
+    whole = materialize(_full_sets(texts, size).join(classes.select("a", "b", "n"), ["a", "b"])
+                        .dropDuplicates(["a", "b"]), "jaccard_sets")
+    tokens = whole.select("a", F.explode("tokens").alias("token"))
+    # Few sets are left here, and they are read three times: written once, the others need no more disk.
+    sets = materialize(whole.join(alone(tokens), "a", "left").where(few)
+                       .withColumn("own", F.coalesce("own", F.lit(0))), "jaccard_sets")
+    release(whole, classes)
     shared = sets.select("a", "b", F.explode("tokens").alias("token"))
     often = shared.groupBy("token").agg(F.count("*").alias("often")).where("often > 1")
     orders = (shared.join(often, "token").groupBy("a", "b")
               .agg(F.sort_array(F.collect_list(F.struct("often", "token"))).alias("shared")))
     prefix = _spare(F.col("n"), percent) - F.col("own") + 1
     again = F.array_sort(F.transform("shared", lambda x: F.struct(x["often"], F.xxhash64(x["token"]), x["token"].alias("token"))))
-    return materialize(sets.join(orders, ["a", "b"]).select(
+    candidates = materialize(sets.join(orders, ["a", "b"]).select(
         "a", "b", "n", "own", "tokens", F.slice(F.col("shared")["token"], 1, prefix.cast("int")).alias("prefix"),
         F.slice(again["token"], 1, prefix.cast("int")).alias("other_prefix")), "jaccard_candidates")
+    release(sets)
+    return candidates
 
 
 def _verified(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:

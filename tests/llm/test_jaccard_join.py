@@ -1,3 +1,4 @@
+import os
 import random
 import re
 from collections import Counter
@@ -5,6 +6,7 @@ from collections import Counter
 import pytest
 
 from apptrail.llm.jaccard_join import keep_one_of_each, link_documents
+from apptrail.session import checkpoint_root, local_path
 
 
 def shingles(text, size):
@@ -56,3 +58,14 @@ def test_one_of_each_group_stays(spark):
     assert kept.columns == table.columns
     assert Counter(row.doc_id for row in kept.collect()) == Counter([2, 5, 5, 6, 7, None])
     assert keep_one_of_each(table.limit(0)).count() == 0
+
+
+def test_shingles_are_off_the_disk_once_documents_are_linked(spark):
+    folder = os.path.join(local_path(checkpoint_root(spark)), "apptrail")
+    before = set(os.listdir(folder)) if os.path.isdir(folder) else set()
+    text = " ".join(f"w{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (2, text + " more"), (3, "some other words stand here")], "doc_id long, text string")
+    linked = link_documents(docs)
+    left = {name.rsplit("-", 1)[0] for name in set(os.listdir(folder)) - before}
+    assert "jaccard_summaries" in left and not left & {"jaccard_classes", "jaccard_sets", "jaccard_candidates"}
+    assert {row.doc_id: row.component_id for row in linked.collect()} == {1: 1, 2: 1, 3: 3}
