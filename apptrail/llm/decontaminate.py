@@ -12,12 +12,15 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..sources.sinks import materialize
 from ..sources.tables import read_table
 from .license_scan import SEPARATORS, WORD, word_list
 
 WINDOW = 10
 #: Benchmark windows that are sent to every executor at most; more are joined by shuffling.
 BROADCAST_WINDOWS = 1_000_000
+#: Names of contaminated documents that are sent to every executor at most; more are joined by shuffling.
+BROADCAST_IDS = 1_000_000
 #: Windows scanned beside each other: a window travels with its block's words until it is confirmed.
 BLOCK = 256
 #: A row's identity: equal ids with different texts stay apart, repeated rows share one result.
@@ -88,19 +91,22 @@ def _covered(spans: str) -> Column:
         F.greatest(seen["end"], span["end"]).alias("end")), lambda seen: seen["words"].cast("long"))
 
 
-def _with_passages(docs: DataFrame, benchmark: DataFrame, window: int, how: str) -> tuple[DataFrame, DataFrame]:
+def _same_row(docs: DataFrame, found: DataFrame) -> Column:
+    return docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
+
+
+def _with_passages(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
     """The documents joined with their passages, and the passages to name columns by."""
     found = find_passages(docs, benchmark, window).select(
         F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.col("spans").alias("found_spans"),
         F.col("items").alias("found_items"))
-    return docs.join(found, docs["doc_id"].eqNullSafe(found["found_id"])
-                     & (F.xxhash64(docs["text"]) == found["found_hash"]), how), found
+    return docs.join(found, _same_row(docs, found), "left"), found
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document, its words, those in benchmark windows, and the items they come from."""
     rows = docs.select("doc_id", "text")
-    joined, _ = _with_passages(rows, benchmark, window, "left")
+    joined, _ = _with_passages(rows, benchmark, window)
     items = F.coalesce("found_items", F.array())
     return joined.select(
         "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
@@ -111,13 +117,20 @@ def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
-    """The documents without any benchmark window, with all their columns."""
-    return _with_passages(docs, benchmark, window, "left_anti")[0]
+    """The documents without any benchmark window, with all their columns.
+
+    Few documents have one, so their names go to the texts and no text is shuffled.
+    """
+    found = materialize(find_passages(docs, benchmark, window).select(
+        F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")), "benchmark_documents")
+    if found.count() <= BROADCAST_IDS:
+        found = F.broadcast(found)
+    return docs.join(found, _same_row(docs, found), "left_anti")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """All documents, without the words of benchmark windows and the separators after them."""
-    joined, found = _with_passages(docs, benchmark, window, "left")
+    joined, found = _with_passages(docs, benchmark, window)
     parts = F.regexp_extract_all("text", F.lit(f"({WORD})(?:{SEPARATORS})?"), F.lit(0))
     kept = F.filter(parts, lambda part, i: ~F.exists(
         found["found_spans"], lambda span: (span["at"] <= i) & (i < span["end"])))

@@ -192,12 +192,12 @@ def cut_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
     found = find_repeats(docs, least).select(F.col("text_hash").alias("found_hash"), F.col("spans").alias("found_spans"))
     joined = docs.join(found, F.xxhash64(docs["text"]) == found["found_hash"], "left")
     names = docs.columns
-    spare = "_" * (1 + max(map(len, names)))  # longer than any name that is taken
+    spans_name = "_" * (1 + max(map(len, names)))  # longer than any name that is taken
 
     def cut(batches):
-        for batch in text_slices(batches, f"{spare}text", SLICE_BYTES):
-            words = column_words(batch.column(f"{spare}text"), NONSPACE)
-            spans = batch.column(f"{spare}spans")
+        for batch in text_slices(batches, "text", SLICE_BYTES):
+            words = column_words(batch.column("text"), NONSPACE)
+            spans = batch.column(spans_name)
             rows = np.repeat(np.arange(batch.num_rows), np.asarray(spans.value_lengths().fill_null(0)))
             ends = spans.flatten()
             change = np.zeros(len(words.starts) + 1, np.int64)
@@ -214,14 +214,14 @@ def cut_repeats(docs: DataFrame, least: int = LEAST) -> DataFrame:
             offsets = np.concatenate([[0], np.cumsum(keep)])[words.offsets]
             text = pa.LargeStringArray.from_buffers(batch.num_rows, pa.py_buffer(offsets.astype(np.int64)),
                                                     pa.py_buffer(words.data[keep].tobytes())).cast(pa.string())
-            text = pc.if_else(batch.column(f"{spare}text").is_null(), None, text)
+            text = pc.if_else(batch.column("text").is_null(), None, text)
             out = batch.select(range(len(names)))
             yield pa.RecordBatch.from_arrays([text if name == "text" else out.column(i) for i, name in enumerate(names)],
                                              schema=pa.schema([field if field.name != "text" else pa.field("text", pa.string())
                                                                for field in out.schema]))
 
-    return joined.select(*(docs[name] for name in names), docs["text"].alias(f"{spare}text"),
-                         found["found_spans"].alias(f"{spare}spans")).mapInArrow(cut, docs.schema)
+    return joined.select(*(docs[name] for name in names),
+                         found["found_spans"].alias(spans_name)).mapInArrow(cut, docs.schema)
 
 
 def document_repeats(spark: SparkSession, folder: str) -> DataFrame:

@@ -2,6 +2,7 @@ import hashlib
 import re
 from collections import Counter
 
+from apptrail.llm import decontaminate
 from apptrail.llm.decontaminate import contamination, cut_passages, drop_contaminated
 
 WORD = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -54,3 +55,20 @@ def test_documents_or_passages_are_removed(spark):
     assert cut.count() == len(DOCS)
     assert {row.text for row in cut.where("doc_id = 1").collect()} == {"Intro, words; End"}
     assert {row.text for row in cut.where("doc_id = 7").collect()} == {"clean text"}
+
+
+def test_texts_are_not_shuffled_to_drop_a_few(spark):
+    docs, items = tables(spark)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        plan = drop_contaminated(docs, items)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "LeftAnti" in plan and "hashpartitioning" not in plan
+
+
+def test_many_contaminated_documents_are_dropped_alike(spark, monkeypatch):
+    docs, items = tables(spark)
+    monkeypatch.setattr(decontaminate, "BROADCAST_IDS", 0)
+    assert Counter(row.doc_id for row in drop_contaminated(docs, items).collect()) == Counter([2, 3, 4, 5, 7, 7])
