op4: count benchmark passages without shuffling texts

Symptom: Counting benchmark passages per document shuffled more than the documents themselves take.
Evidence: Of 121 MB shuffled for 0.10 GB of documents, 113 MB were whole texts, sent to the join with the passages only to count their words there.
Fix: Words are counted and texts hashed before the join, which now carries an id, a hash and a count per document.
Effect: at 0.6 GB of input CPU 885 -> 784 s, shuffle 0.72 -> 0.05 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 40 -> 48 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6885 -> 6631 s, shuffle 7.19 -> 0.44 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 94 -> 86 s, peak JVM execution memory of a task 101 -> 76 MB; with hot keys, at 0.6 GB of input CPU 415 -> 455 s, shuffle 0.23 -> 0.04 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 26 -> 29 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -91,26 +91,30 @@ def _covered(spans: str) -> Column:
         F.greatest(seen["end"], span["end"]).alias("end")), lambda seen: seen["words"].cast("long"))
 
 
-def _same_row(docs: DataFrame, found: DataFrame) -> Column:
-    return docs["doc_id"].eqNullSafe(found["found_id"]) & (F.xxhash64(docs["text"]) == found["found_hash"])
+def _same_row(doc_id: Column, text_hash: Column, found: DataFrame) -> Column:
+    return doc_id.eqNullSafe(found["found_id"]) & (text_hash == found["found_hash"])
 
 
-def _with_passages(docs: DataFrame, benchmark: DataFrame, window: int) -> tuple[DataFrame, DataFrame]:
-    """The documents joined with their passages, and the passages to name columns by."""
+def _with_passages(docs: DataFrame, benchmark: DataFrame, window: int,
+                   *columns: str | Column) -> tuple[DataFrame, DataFrame]:
+    """Columns of the documents, `doc_id` among them, joined with their passages; and the passages to name columns by.
+
+    Texts are hashed before the join, so they are shuffled only if they are among the columns.
+    """
     found = find_passages(docs, benchmark, window).select(
         F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash"), F.col("spans").alias("found_spans"),
         F.col("items").alias("found_items"))
-    return docs.join(found, _same_row(docs, found), "left"), found
+    rows = docs.select(*columns, F.xxhash64("text").alias("own_hash"))
+    return rows.join(found, _same_row(rows["doc_id"], rows["own_hash"], found), "left"), found
 
 
 def contamination(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """Per document, its words, those in benchmark windows, and the items they come from."""
-    rows = docs.select("doc_id", "text")
-    joined, _ = _with_passages(rows, benchmark, window)
+    n_words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words")
+    joined, _ = _with_passages(docs, benchmark, window, "doc_id", n_words)
     items = F.coalesce("found_items", F.array())
     return joined.select(
-        "doc_id", F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"),
-        F.coalesce(_covered("found_spans"), F.lit(0)).cast("long").alias("n_hit"),
+        "doc_id", "n_words", F.coalesce(_covered("found_spans"), F.lit(0)).cast("long").alias("n_hit"),
         F.size(items).cast("long").alias("n_items"),
         F.sha2(F.array_join(F.sort_array(items.cast("array<string>")), ","), 256).alias("items_sha256"),
         F.col("found_hash").isNotNull().alias("contaminated"))
@@ -125,12 +129,12 @@ def drop_contaminated(docs: DataFrame, benchmark: DataFrame, window: int = WINDO
         F.col("doc_id").alias("found_id"), F.col("text_hash").alias("found_hash")), "benchmark_documents")
     if found.count() <= BROADCAST_IDS:
         found = F.broadcast(found)
-    return docs.join(found, _same_row(docs, found), "left_anti")
+    return docs.join(found, _same_row(docs["doc_id"], F.xxhash64(docs["text"]), found), "left_anti")
 
 
 def cut_passages(docs: DataFrame, benchmark: DataFrame, window: int = WINDOW) -> DataFrame:
     """All documents, without the words of benchmark windows and the separators after them."""
-    joined, found = _with_passages(docs, benchmark, window)
+    joined, found = _with_passages(docs, benchmark, window, "*")
     parts = F.regexp_extract_all("text", F.lit(f"({WORD})(?:{SEPARATORS})?"), F.lit(0))
     kept = F.filter(parts, lambda part, i: ~F.exists(
         found["found_spans"], lambda span: (span["at"] <= i) & (i < span["end"])))

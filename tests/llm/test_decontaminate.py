@@ -68,6 +68,13 @@ def test_texts_are_not_shuffled_to_drop_a_few(spark):
     assert "LeftAnti" in plan and "hashpartitioning" not in plan
 
 
+def test_passages_are_counted_without_shuffling_texts(spark):
+    docs, items = tables(spark)
+    plan = spark._jvm.PythonSQLUtils.explainString(contamination(docs, items)._jdf.queryExecution(), "formatted")
+    shuffled = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan)
+    assert shuffled and not any(re.search(r"\btext#", columns) for columns in shuffled)
+
+
 def test_many_contaminated_documents_are_dropped_alike(spark, monkeypatch):
     docs, items = tables(spark)
     monkeypatch.setattr(decontaminate, "BROADCAST_IDS", 0)
