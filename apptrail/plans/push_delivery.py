push_send_times: read the log once and shuffle it by device alone

Symptom: Finding the usual hour of each device shuffled three times as much as the log's files take.
Evidence: Hours and days of use were counted twice, for each device and for all together, and each count shuffled the log by device and hour, then again by device and hour of the day: four shuffles of some 30 MB each of 132 MB in all.
Fix: A device's hours are gathered as a set in one shuffle by device, which also serves for counting them; the counts are written once and read for both results.
Effect: at 1 GB of input CPU 289 -> 224 s, shuffle 1.42 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.21 GB, longest task 6 -> 8 s, peak JVM execution memory of a task 201 -> 134 MB; at 6 GB of input CPU 1016 -> 562 s, shuffle 8.89 -> 1.00 GB, spill 0.00 -> 0.00 GB, read 2.11 -> 1.29 GB, longest task 12 -> 15 s, peak JVM execution memory of a task 436 -> 738 MB; with hot keys, at 1 GB of input CPU 295 -> 236 s, shuffle 1.42 -> 0.16 GB, spill 0.00 -> 0.00 GB, read 0.35 -> 0.21 GB, longest task 6 -> 14 s, peak JVM execution memory of a task 201 -> 134 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import RunConfig
+from ..sources.sinks import materialize
 from ..sources.tables import flat_log, read_table
 from .identity import IDENTITY_GROUPS_SQL, identity_groups_job
 from .push_audience import PUSH_LABELS_SQL, push_labels_job
@@ -36,10 +37,15 @@ def push_send_times(push_clients: DataFrame, app_log: DataFrame) -> DataFrame:
     An hour counts once for every day on which the device has a log row in it, so one busy day makes
     no habit; the smallest of equal hours is taken. Clients whose device the log does not hold get the
     hour that is most usual over all devices, which is null for an empty log.
+
+    A device's hours are gathered as a set, at most 24 for each day of the log however active it is, so
+    one shuffle by device does for counting them too. The counts are written once and read twice.
     """
     slot = F.floor(F.unix_seconds("arrival_ts") / 3600)
-    used = flat_log(app_log, "did", "arrival_ts").where(F.col("did") != "").select("did", slot.alias("slot")).distinct()
-    habits = used.groupBy("did", F.pmod("slot", F.lit(24)).cast("int").alias("hour")).agg(F.count("*").alias("days"))
+    used = (flat_log(app_log, "did", "arrival_ts").where(F.col("did") != "").groupBy("did")
+            .agg(F.collect_set(slot).alias("slots")).select("did", F.explode("slots").alias("slot")))
+    habits = materialize(used.groupBy("did", F.pmod("slot", F.lit(24)).cast("int").alias("hour")).agg(
+        F.count("*").alias("days")), "device_habits")
     own = habits.groupBy("did").agg(F.min(F.struct(-F.col("days"), "hour"))["hour"].alias("own_hour"))
     totals = habits.groupBy("hour").agg(F.sum("days").alias("days"))
     usual = totals.agg(F.min(F.struct(-F.col("days"), "hour"))["hour"]).first()[0]

@@ -1,3 +1,4 @@
+import datetime as dt
 from collections import Counter, defaultdict
 
 import pytest
@@ -69,6 +70,23 @@ def test_send_times_without_a_log(spark, sf_small):
     assert rows and all(row.send_hour is None and row.own_habit is False for row in rows)
 
 
+def test_send_times_read_the_log_once(spark, sf_small):
+    clients, log = (read_table(spark, sf_small, name) for name in ("push_clients", "app_log"))
+    assert not set(log.inputFiles()) & set(push_delivery.push_send_times(clients, log).inputFiles())
+
+
+def test_send_times_of_repeated_and_missing_devices(spark):
+    # Made-up rows: a is used at 9 on two days and often at 7 on one; b once at 5 and once at 3; others have no id.
+    hours = [("a", 1, 9), ("a", 2, 9), *[("a", 1, 7)] * 5, ("b", 1, 5), ("b", 2, 3), *[(None, 1, 1)] * 3, *[("", 1, 1)] * 3]
+    log = spark.createDataFrame([(did, dt.datetime(2024, 3, day, hour, 30)) for did, day, hour in hours * 2],
+                                "did string, arrival_ts timestamp").select(F.struct("did").alias("uid"), "arrival_ts")
+    clients = spark.createDataFrame([("1", "a"), ("2", "a"), ("3", "b"), ("4", "c"), ("5", None), ("6", "")],
+                                    "cid string, did string")
+    got = {row.cid: (row.did, row.send_hour, row.own_habit) for row in push_delivery.push_send_times(clients, log).collect()}
+    assert got == {"1": ("a", 9, True), "2": ("a", 9, True), "3": ("b", 3, True), "4": ("c", 9, False),
+                   "5": (None, 9, False), "6": ("", 9, False)}
+
+
 def test_new_domains_are_those_of_later_first_days(spark, sf_mid):
     days = defaultdict(lambda: defaultdict(list))
     for row in read_table(spark, sf_mid, "relay_messages").select("body").collect():
