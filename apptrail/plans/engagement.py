app_sessions: find visits in one shuffle, join only those that go on

Symptom: Splitting the log into visits shuffled some ten times as much as the log's files take.
Evidence: Of 454 MB shuffled for 0.04 GB, 81 MB went to dropping copies by record number, 73 MB to counting by device and half hour, and the rest to ordering, joining and counting these counts again, which are nearly as many as the rows where visits are short.
Fix: One shuffle by device and six hours serves for dropping copies, ordering and counting. Only visits near the edge of the six hours, and all of a device's visits in six hours with a change of user during a visit, are shuffled again to be put together.
Effect: at 1 GB of input CPU 589 -> 517 s, shuffle 4.86 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.27 GB, longest task 13 -> 20 s, peak JVM execution memory of a task 403 -> 503 MB; at 6 GB of input CPU 2045 -> 1478 s, shuffle 29.54 -> 8.59 GB, spill 0.00 -> 0.00 GB, read 8.07 -> 8.55 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 436 -> 604 MB; with hot keys, at 1 GB of input CPU 568 -> 460 s, shuffle 4.86 -> 1.43 GB, spill 0.00 -> 0.00 GB, read 1.33 -> 1.27 GB, longest task 12 -> 16 s, peak JVM execution memory of a task 403 -> 503 MB.

@@ -1,9 +1,9 @@
 """How devices use the app: visits, and the risk that they stay away.
 
-``app_sessions`` splits the raw log into visits. Two rows of a device that fall into one block of
-the gap's length are never a gap apart, so the log is first reduced to one row per device, block and
-user. Only these rows, of which a device has at most one per block and user, are put in order: a
-very active device does not gather its log in one task.
+``app_sessions`` splits the raw log into visits. The log is shuffled once, by device and span of six
+hours, and put in order within each span: a very active device does not gather its log in one task.
+Most visits are whole then. Only those near the edge of a span, which may go on in the next, and those
+of several users are shuffled again to be put together.
 
 ``lapse_risk`` scores active devices by a model of which devices stayed away before. The days on
 which a device was active are one integer per device, with a bit per day. Every input of the model
@@ -14,7 +14,7 @@ from __future__ import annotations
 
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from ..config import AD_CLICK_EVENT, AD_EXPOSURE_EVENT, days_before
@@ -24,30 +24,61 @@ from ..sources.tables import flat_log, read_table, scan_days
 
 SESSION_GAP_SECONDS = 1800
 
+#: Blocks of the gap's length in a span that is put in order by itself: six hours for 30 minutes.
+SPAN_BLOCKS = 12
+
 #: Days whose activity describes a device, days it may stay away, and past days that are learned from.
 OBSERVED_DAYS, AWAY_DAYS, LEARNED_DAYS = 7, 3, 2
 
 
+def _with_starts(rows: DataFrame, first: str, last: str, in_order: WindowSpec, gap: int) -> DataFrame:
+    """``rows`` with ``start``: the ``first`` of the latest row so far that follows a pause of ``gap`` microseconds."""
+    pause = F.unix_micros(first) - F.unix_micros(F.lag(last).over(in_order))
+    begins = F.when(F.coalesce(pause >= gap, F.lit(True)), F.col(first))
+    return rows.withColumn("begins", begins).withColumn("start", F.max("begins").over(in_order)).drop("begins")
+
+
 def app_sessions(app_log: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per visit: a device's rows without a pause of ``gap_seconds`` or more between them.
 
     Rows of equal ``seq`` are copies and count once. Rows without a device id are left out.
     """
-    rows = (flat_log(app_log, "did", "uuid", "event", "arrival_ts", "seq")
-            .where(F.col("did") != "").dropDuplicates(["seq"]))
-    block = F.floor(F.unix_micros("arrival_ts") / (gap_seconds * 1_000_000))
-    parts = materialize(rows.groupBy("did", block.alias("block"), F.nullif("uuid", F.lit("")).alias("uuid")).agg(
-        F.min("arrival_ts").alias("first"), F.max("arrival_ts").alias("last"), F.count("*").alias("events"),
-        F.count_if(F.col("event") == AD_EXPOSURE_EVENT).alias("exposures"),
-        F.count_if(F.col("event") == AD_CLICK_EVENT).alias("clicks")), "session_parts")
-    in_order = Window.partitionBy("did").orderBy("block")
-    blocks = parts.groupBy("did", "block").agg(F.min("first").alias("first"), F.max("last").alias("last"))
-    pause = F.unix_micros("first") - F.unix_micros(F.lag("last").over(in_order))
-    starts = (blocks.withColumn("start", F.when(F.coalesce(pause >= gap_seconds * 1_000_000, F.lit(True)), F.col("first")))
-              .select("did", "block", F.max("start").over(in_order).alias("session_start")))
-    return parts.join(starts, ["did", "block"]).groupBy("did", "session_start").agg(
-        F.max("last").alias("session_end"), F.sum("events").alias("events"), F.sum("exposures").alias("exposures"),
-        F.sum("clicks").alias("clicks"), F.count_distinct("uuid").alias("users"))
+    gap = gap_seconds * 1_000_000
+
+    def block(time: str | Column) -> Column:
+        return F.floor(F.unix_micros(time) / gap)
+
+    def at_edge(time: str | Column) -> Column:
+        return F.pmod(block(time), F.lit(SPAN_BLOCKS)).isin(0, SPAN_BLOCKS - 1)
+
+    span = Window.partitionBy("did", "span")
+    in_order = span.orderBy("arrival_ts", "seq")
+    rows = (flat_log(app_log, "did", "uuid", "event", "arrival_ts", "seq").where(F.col("did") != "")
+            .withColumn("uuid", F.coalesce("uuid", F.lit("")))
+            .withColumn("span", F.floor(block("arrival_ts") / SPAN_BLOCKS)))
+    # Copies agree in device and time, so they follow each other.
+    rows = rows.withColumn("seq_before", F.lag("seq").over(in_order)).where("seq_before is null or seq_before <> seq")
+    rows = _with_starts(rows, "arrival_ts", "arrival_ts", in_order, gap)
+    same_visit = F.lag("start").over(in_order).eqNullSafe(F.col("start"))
+    rows = rows.withColumn("user_changes", same_visit & (F.lag("uuid").over(in_order) != F.col("uuid")))
+    last_visit = F.col("start") == F.max("start").over(span)
+    goes_on = at_edge("start") | (last_visit & at_edge(F.max("arrival_ts").over(span)))
+    parts = materialize(
+        rows.withColumn("whole", ~(goes_on | F.max("user_changes").over(span)))
+        .groupBy("did", "span", "start", "whole", "uuid").agg(
+            F.max("arrival_ts").alias("end"), F.count("*").alias("events"),
+            F.count_if(F.col("event") == AD_EXPOSURE_EVENT).alias("exposures"),
+            F.count_if(F.col("event") == AD_CLICK_EVENT).alias("clicks")), "visit_parts")
+    whole = parts.where("whole").withColumn("users", (F.col("uuid") != "").cast("long"))
+
+    rest = parts.where("not whole").withColumnRenamed("start", "part")
+    # The order needs one row per part, not per user: a device may have very many users.
+    starts = _with_starts(rest.groupBy("did", "part").agg(F.max("end").alias("end")), "part", "end",
+                          Window.partitionBy("did").orderBy("part"), gap).select("did", "part", "start")
+    joined = rest.join(starts, ["did", "part"]).groupBy("did", "start").agg(
+        F.max("end").alias("end"), F.sum("events").alias("events"), F.sum("exposures").alias("exposures"),
+        F.sum("clicks").alias("clicks"), F.count_distinct(F.nullif("uuid", F.lit(""))).alias("users"))
+    return whole.select(*joined.columns).union(joined).withColumnsRenamed({"start": "session_start", "end": "session_end"})
 
 
 def active_days(app_log: DataFrame, first: int, last: int) -> DataFrame:

@@ -1,4 +1,6 @@
 import datetime as dt
+import random
+from collections import defaultdict
 
 import numpy as np
 import pytest
@@ -28,6 +30,44 @@ def test_a_pause_of_exactly_the_gap_starts_a_session(spark):
     assert got == [("d", times[0], times[1], 2, 1, 1, 1), ("d", times[2], times[2], 2, 0, 0, 1)]
 
 
+def session_log(spark, rows):
+    return spark.createDataFrame(rows, "seq long, did string, uuid string, event string, arrival_ts timestamp").select(
+        "seq", F.struct("did", "uuid").alias("uid"), "event", "arrival_ts")
+
+
+def test_sessions_of_any_length_and_users_are_put_together(spark):
+    # Made-up devices: rows at random over four days, from one visit of all days to many of one row; some rows twice.
+    rng, start, rows = random.Random(7), dt.datetime(2024, 3, 1), []
+    for did, n in [("a", 1500), ("b", 300), ("c", 300), ("d", 100), ("e", 20), ("f", 1), (None, 5), ("", 5)]:
+        users = rng.choice([["u"], ["u", None, ""], ["u", "v", "w", None]])
+        rows += [(len(rows) + i, did, rng.choice(users), rng.choice(["36", "37", "1"]),
+                  start + dt.timedelta(minutes=rng.randrange(4 * 24 * 60))) for i in range(n)]
+    by_device, wanted = defaultdict(list), []
+    for row in sorted(rows, key=lambda row: row[4]):
+        if row[1]:
+            by_device[row[1]].append(row)
+    for did, own in by_device.items():
+        visits = []
+        for row in own:
+            if not visits or row[4] - visits[-1][-1][4] >= dt.timedelta(minutes=30):
+                visits.append([])
+            visits[-1].append(row)
+        wanted += [(did, visit[0][4], visit[-1][4], len(visit), sum(row[3] == "36" for row in visit),
+                    sum(row[3] == "37" for row in visit), len({row[2] for row in visit} - {None, ""})) for visit in visits]
+    got = engagement.app_sessions(session_log(spark, rows + rows[::7])).collect()
+    assert sorted(map(tuple, got)) == sorted(wanted)
+    assert engagement.app_sessions(session_log(spark, rows[:0])).count() == 0
+
+
+def test_whole_sessions_are_not_shuffled_again(spark):
+    # Made-up rows: one visit at noon lies within its span, one goes on over midnight.
+    times = [dt.datetime(2024, 3, 1, 9, 0), dt.datetime(2024, 3, 1, 23, 50), dt.datetime(2024, 3, 2, 0, 10)]
+    sessions = engagement.app_sessions(session_log(spark, [(i, "d", "u", "1", at) for i, at in enumerate(times)]))
+    whole = sessions._jdf.queryExecution().optimizedPlan().children().head().toString()
+    assert "Relation" in whole and "Aggregate" not in whole and "Join" not in whole
+    assert sorted(row.events for row in sessions.collect()) == [1, 2]
+
+
 def test_scores_rank_devices_that_stay_away(spark, data_root):
     rows = engagement.lapse_risk_job(spark, f"{data_root}/sf0.1").toPandas()
     assert len(rows) == rows.did.nunique() > 1000 and not rows.isna().any().any()
